@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from duebook.operators import dimensions, loading, sales
 from duebook.operators import scope as scope_op
 from duebook.operators.params import CatalogRule, global_settings, read_catalog
-from duebook.session import checkpoint_dir, configure
+from duebook.session import bounded, checkpoint_dir, configure
 from duebook.sources import reports
 
 TABLES = (
@@ -39,22 +39,44 @@ TABLES = (
 
 @dataclass
 class Feed:
-    """The input tables of the engine."""
+    """The input tables of the engine.
+
+    ``tables`` maps a table name to a DataFrame; with ``path`` set, a table not
+    given is read from ``{path}/{name}.parquet`` the first time it is used.
+    """
 
     spark: SparkSession
     tables: dict
+    path: str | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, path: str) -> "Feed":
-        """Read each input table from ``{path}/{name}.parquet``."""
+        """Read the input tables from ``{path}/{name}.parquet`` on first use."""
         configure(spark)
-        return cls(spark, {name: spark.read.parquet(f"{path}/{name}.parquet") for name in TABLES})
+        return cls(spark, {}, path)
 
     def __getattr__(self, name: str) -> DataFrame:
-        tables = self.__dict__.get("tables", {})
-        if name in tables:
-            return tables[name]
-        raise AttributeError(name)
+        if name not in TABLES:
+            raise AttributeError(name)
+        tables = self.__dict__["tables"]
+        if name not in tables:
+            path = self.__dict__.get("path")
+            if path is None:
+                raise AttributeError(f"input table {name} was not given")
+            tables[name] = self.spark.read.parquet(f"{path}/{name}.parquet")
+        return tables[name]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the session has task
+    slots (a small table stored in a few large row groups) over all slots.
+
+    A large table has many splits already and is returned unchanged, so the
+    extra shuffle only ever moves a small input."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 class Ledger:
@@ -81,7 +103,7 @@ class Ledger:
     # -- report files ------------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
-        return self.feed.report_lines.select("file_name", "line_no", "line")
+        return spread(self.feed.report_lines.select("file_name", "line_no", "line"))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -95,7 +117,9 @@ class Ledger:
 
     @cached_property
     def bound(self) -> DataFrame:
-        return reports.bind_cells(self.lines, reports.layouts(self.inventory))
+        width = reports.header_width(self.headers)
+        layout = bounded(self.stage(reports.layouts(self.inventory), "layouts"))
+        return reports.bind_cells(self.lines, layout, width)
 
     @cached_property
     def typed(self) -> DataFrame:

@@ -23,9 +23,29 @@ def csv_cells(line: Column) -> Column:
     )
 
 
+# Every character Python's str.isspace() accepts (the set a cell is trimmed of).
+WHITESPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
+
+
 def strip_ws(c: Column) -> Column:
     """Trim white space of any kind from both ends."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
+
+
+def csv_record(line: Column, width: int) -> Column:
+    """The first ``width`` cells of a CSV line as a struct ``c0 .. c{width-1}``
+    (missing cells null).
+
+    Uses Spark's CSV parser with double-quote quoting and doubled quotes as
+    the escape, so it is fast enough for every data line.
+    """
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    return F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
+
+
+def record_cells(record: str, width: int) -> Column:
+    """The fields of a parsed CSV record column as an array."""
+    return F.array(*[F.col(f"{record}.c{i}") for i in range(width)])
 
 
 def clean_text(c: Column) -> Column:

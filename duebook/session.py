@@ -15,6 +15,10 @@ ENGINE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Each data line is parsed once into all of its cells; the rewrite that
+    # prunes from_csv to one field per extraction would parse it once per
+    # bound column instead.
+    "spark.sql.optimizer.enableCsvExpressionOptimization": "false",
 }
 
 
@@ -33,6 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .appName("duebook")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.host", "127.0.0.1")
         .config("spark.driver.bindAddress", "127.0.0.1")
         .config("spark.driver.memory", "8g")
@@ -76,3 +81,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Rows a side may have to be broadcast on a proven count (see ``bounded``).
+BROADCAST_ROWS = 200_000
+
+
+def bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count proves it has at most
+    ``max_rows`` rows; otherwise unchanged, so the join shuffles both sides
+    and AQE splits skewed partitions.  The count reads at most
+    ``max_rows + 1`` rows of ``df``."""
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

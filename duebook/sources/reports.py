@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.parse import money, report_date, utc_date, whole_number
-from duebook.functions.text import clean_text, csv_cells, normalise
+from duebook.functions.text import clean_text, csv_cells, csv_record, normalise, record_cells
 
 HEADER_SEARCH_LINES = 40
 STAMP_SEARCH_LINES = 3
@@ -71,12 +71,11 @@ def header_key(cell: Column) -> Column:
 def canonical_column(cell: Column) -> Column:
     """Canonical column name of a header cell."""
     key = header_key(cell)
-    name = F.when(key.startswith("amount"), F.lit("amount")).when(
+    names = F.create_map(*[F.lit(x) for kv in HEADER_NAMES.items() for x in kv])
+    fallback = F.when(key.startswith("amount"), F.lit("amount")).when(
         key.startswith("balance"), F.lit("balance")
     ).otherwise(key)
-    for text, column in HEADER_NAMES.items():
-        name = F.when(key == F.lit(text), F.lit(column)).otherwise(name)
-    return name
+    return F.coalesce(F.try_element_at(names, key), fallback)
 
 
 def locate_headers(lines: DataFrame) -> DataFrame:
@@ -154,23 +153,40 @@ def header_map(headers: DataFrame) -> DataFrame:
 
 def layouts(inv: DataFrame) -> DataFrame:
     """Per loadable file: header line and the 1-based cell position of each
-    canonical column (0 when the header lacks it)."""
-    return inv.filter(F.col("status") == "ok").select(
-        "file_name",
-        "header_line",
-        *[F.array_position("mapped", c).cast("int").alias(f"pos_{c}") for c in REPORT_COLUMNS],
+    canonical column (0 when the header lacks it; the first cell wins when
+    two cells map to the same column)."""
+    ok = inv.filter(F.col("status") == "ok").select("file_name", "header_line", "mapped")
+    cells = ok.select("file_name", "header_line", F.posexplode("mapped").alias("pos", "column_name"))
+    return cells.groupBy("file_name", "header_line").agg(
+        *[
+            F.coalesce(F.min(F.when(F.col("column_name") == c, F.col("pos") + 1)), F.lit(0)).cast("int").alias(f"pos_{c}")
+            for c in REPORT_COLUMNS
+        ]
     )
 
 
-def bind_cells(lines: DataFrame, layout: DataFrame) -> DataFrame:
-    """Data lines of loadable files with each canonical column's raw cell."""
+def header_width(headers: DataFrame) -> int:
+    """The largest number of header cells of any file (at least 1)."""
+    w = headers.agg(F.max(F.size("header_cells"))).first()[0]
+    return max(int(w or 1), 1)
+
+
+def bind_cells(lines: DataFrame, layout: DataFrame, width: int) -> DataFrame:
+    """Data lines of loadable files with each canonical column's raw cell.
+
+    ``width`` is the widest header: cells beyond it cannot be bound."""
     joined = lines.join(layout, "file_name").filter(F.col("line_no") > F.col("header_line"))
-    cells = csv_cells(F.col("line"))
+    # Parse once per line; the parsed cells are referenced by every bound
+    # column, and the optimizer keeps a non-trivial expression used several
+    # times in its own projection rather than inlining it.
+    split = joined.withColumn("record", csv_record(F.col("line"), width)).withColumn(
+        "cells", record_cells("record", width)
+    )
     bound = [
-        F.when(F.col(f"pos_{c}") > 0, F.try_element_at(cells, F.col(f"pos_{c}"))).alias(c)
+        F.when(F.col(f"pos_{c}") > 0, F.try_element_at("cells", F.col(f"pos_{c}"))).alias(c)
         for c in REPORT_COLUMNS
     ]
-    return joined.select("file_name", "line_no", "line", *bound)
+    return split.select("file_name", "line_no", "line", *bound)
 
 
 def typed_columns(bound: DataFrame) -> list[Column]:
@@ -200,22 +216,35 @@ def typed_columns(bound: DataFrame) -> list[Column]:
     ]
 
 
+def _keep_rows(row: Column, keep) -> Column:
+    """Rows of a one-element array of structs that pass ``keep``, for ``inline``.
+
+    Filtering inside the generator (instead of a Filter on the typed columns)
+    keeps the test from being pushed below the parse, where it would inline
+    and repeat the per-line parsing expressions."""
+    return F.filter(F.array(row), keep)
+
+
 def typed_rows(bound: DataFrame) -> DataFrame:
     """One typed row per data line that has a customer code and document number."""
-    return (
-        bound.select("file_name", "line_no", *typed_columns(bound))
-        .filter(F.col("customer_code").isNotNull() & F.col("document_no").isNotNull())
-    )
+    typed = bound.select("file_name", "line_no", F.struct(*typed_columns(bound)).alias("t"))
+
+    def has_keys(r):
+        return r["customer_code"].isNotNull() & r["document_no"].isNotNull()
+
+    return typed.select("file_name", "line_no", F.inline(_keep_rows(F.col("t"), has_keys)))
 
 
 def dropped_lines(bound: DataFrame) -> DataFrame:
     """Data lines that cannot become documents: no customer code or document number."""
-    code = clean_text(F.col("customer_code"))
-    number = clean_text(F.col("document_no"))
-    return bound.select(
-        "file_name",
-        "line_no",
-        code.alias("customer_code"),
-        number.alias("document_no"),
-        "line",
-    ).filter(F.col("customer_code").isNull() | F.col("document_no").isNull())
+    row = F.struct(
+        clean_text(F.col("customer_code")).alias("customer_code"),
+        clean_text(F.col("document_no")).alias("document_no"),
+    )
+
+    def lacks_keys(r):
+        return r["customer_code"].isNull() | r["document_no"].isNull()
+
+    return bound.select("file_name", "line_no", F.inline(_keep_rows(row, lacks_keys)), "line").select(
+        "file_name", "line_no", "customer_code", "document_no", "line"
+    )
