@@ -89,10 +89,10 @@ class Ledger:
         self._stage_root = None
 
     # -- staging ---------------------------------------------------------------
-    def stage(self, df: DataFrame, name: str) -> DataFrame:
+    def stage(self, df: DataFrame, name: str, always: bool = False) -> DataFrame:
         """Write ``df`` once to the shared folder and read it back (when
-        materialising); otherwise return it unchanged."""
-        if not self.materialize:
+        materialising, or ``always``); otherwise return it unchanged."""
+        if not (self.materialize or always):
             return df
         if self._stage_root is None:
             self._stage_root = f"{checkpoint_dir(self.spark).rstrip('/')}/duebook-stage-{uuid.uuid4().hex}"
@@ -103,7 +103,7 @@ class Ledger:
     # -- report files ------------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
-        return spread(self.feed.report_lines.select("file_name", "line_no", "line"))
+        return self.feed.report_lines.select("file_name", "line_no", "line")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -111,15 +111,19 @@ class Ledger:
 
     @cached_property
     def inventory(self) -> DataFrame:
-        """Per arrived file: header, stamp, report date, status, mapped header."""
+        """Per arrived file: header, stamp, report date, status, mapped header.
+
+        Always written once: it is one row per file, and the header search
+        over the first lines of every file is not worth repeating for each
+        reader (layout, header width, snapshot registry)."""
         inv = reports.inventory(self.feed.report_files, self.lines)
-        return self.stage(inv, "inventory")
+        return self.stage(inv, "inventory", always=True)
 
     @cached_property
     def bound(self) -> DataFrame:
-        width = reports.header_width(self.headers)
-        layout = bounded(self.stage(reports.layouts(self.inventory), "layouts"))
-        return reports.bind_cells(self.lines, layout, width)
+        width = reports.header_width(self.inventory.select(F.col("mapped").alias("header_cells")))
+        layout = bounded(reports.layouts(self.inventory))
+        return reports.bind_cells(spread(self.lines), layout, width)
 
     @cached_property
     def typed(self) -> DataFrame:

@@ -355,3 +355,45 @@ def customer_violations(spark, path, request_id=None, customer_code=None):
 
 def run_diff(spark, path, old_request=None, new_request=None):
     return _reports(spark, path).run_diff(old_request, new_request)
+
+
+# -- continuous loading, serving and replay ------------------------------------------------
+def fresh_root(spark: SparkSession, name: str) -> str:
+    """A new warehouse folder under the session's shared checkpoint folder."""
+    import uuid
+
+    from duebook.session import checkpoint_dir
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/duebook-{name}-{uuid.uuid4().hex}"
+
+
+def stream_report_loads(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Load every arrived report file as a stream; the loaded documents."""
+    from duebook.streaming.loads import stream_report_loads as run
+
+    docs = run(spark, path, root or fresh_root(spark, "report-loads"))
+    return docs.select(
+        *SNAPSHOT, "file_name", "row_no", "customer_code", "document_type", "document_no", "document_date",
+        "amount", "balance", "due_days", "overdue_days", "source_ignored",
+    )
+
+
+def stream_run_requests(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Serve every run request as a stream; the published violations."""
+    from duebook.streaming.requests import stream_run_requests as run
+
+    rows = run(spark, path, root or fresh_root(spark, "run-requests"))
+    return rows.select(
+        "request_id", "rule_code", *SNAPSHOT, "customer_code", "salesman_name", "document_type", "document_no",
+        "balance", "overdue_days", "reason",
+    )
+
+
+def load_and_run(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Replay the arrival log file by file, running the rule book on each
+    loaded snapshot as the warehouse stood then; the runs kept at the end."""
+    from duebook.plans.replay import load_and_run as replay
+    from duebook.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, root or fresh_root(spark, "load-and-run"))
+    return replay(ledger(spark, path), wh)

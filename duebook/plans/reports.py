@@ -20,11 +20,14 @@ EXPORT_COLUMNS = [
     "salesman_name", "salesman_type", "beat", "document_no", "document_date", "amount", "balance",
     "overdue_days", "reason",
 ]
-ZERO_MONEY = F.lit(0).cast("decimal(24,2)")
+
+
+def zero_money():
+    return F.lit(0).cast("decimal(24,2)")
 
 
 def money_sum(c: str = "balance"):
-    return F.coalesce(F.sum(c), ZERO_MONEY).cast("decimal(24,2)")
+    return F.coalesce(F.sum(c), zero_money()).cast("decimal(24,2)")
 
 
 class Reports:
@@ -140,7 +143,7 @@ class Reports:
                 "status", "message",
                 F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
                 F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-                F.coalesce("exposure", ZERO_MONEY).cast("decimal(24,2)").alias("exposure"),
+                F.coalesce("exposure", zero_money()).cast("decimal(24,2)").alias("exposure"),
             )
         )
 
@@ -164,7 +167,7 @@ class Reports:
             F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
             F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
             F.coalesce("salesmen", F.lit(0)).cast("bigint").alias("salesmen"),
-            F.coalesce("exposure", ZERO_MONEY).cast("decimal(24,2)").alias("exposure"),
+            F.coalesce("exposure", zero_money()).cast("decimal(24,2)").alias("exposure"),
         )
 
     def top_salesmen(self, k: int = 10) -> DataFrame:
@@ -213,7 +216,7 @@ class Reports:
         return grid.join(stats, ["request_id", "salesman_name"], "left").select(
             "request_id", "salesman_name", "salesman_type",
             F.coalesce("flags", F.lit(0)).cast("bigint").alias("flags"),
-            F.coalesce("exposure", ZERO_MONEY).cast("decimal(24,2)").alias("exposure"),
+            F.coalesce("exposure", zero_money()).cast("decimal(24,2)").alias("exposure"),
             F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
         )
 

@@ -117,12 +117,23 @@ class RuleBook:
         return reduce(DataFrame.unionByName, parts)
 
     def violations(self, scope: DataFrame | None = None, codes: list[str] | None = None) -> DataFrame:
-        """Every running rule's rows after exceptions: the backfill result."""
-        cand = self.candidates(scope, codes)
-        exempt = cand.filter(~F.col("honours_exceptions"))
-        checked = apply_exceptions(cand.filter(F.col("honours_exceptions")), self.ledger.feed.rule_exceptions)
-        cols = [c for c, _ in VIOLATION_COLUMNS]
-        return checked.select(*cols).unionByName(exempt.select(*cols))
+        """Every running rule's rows after exceptions: the backfill result.
+
+        Exceptions are applied to each rule's rows before the union, so every
+        anti join sees one rule's plan rather than the whole union."""
+        scope = self.ledger.scope if scope is None else scope
+        codes = self.running_codes() if codes is None else codes
+        exceptions = self.ledger.feed.rule_exceptions
+        parts = []
+        for c in codes:
+            spec = RULES[c]
+            rows = to_violations(self.candidates_of(c, scope), spec)
+            if spec.honours_exceptions:
+                rows = apply_exceptions(rows, exceptions.filter(F.col("rule_code") == c))
+            parts.append(rows)
+        if not parts:
+            return empty_violations(self.ledger)
+        return reduce(DataFrame.unionByName, parts)
 
 
 def empty_violations(ledger: Ledger) -> DataFrame:
