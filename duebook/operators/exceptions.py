@@ -17,24 +17,47 @@ def active_exceptions(exceptions: DataFrame) -> DataFrame:
     return exceptions.filter(F.col("is_active")).select("exception_id", "rule_code", "customer_code", "salesman_name")
 
 
+class ExceptionShapes:
+    """Active exceptions split by the columns they name, built once and
+    shared by every rule."""
+
+    def __init__(self, exceptions: DataFrame):
+        ex = active_exceptions(exceptions)
+        cust, sman = F.col("customer_code"), F.col("salesman_name")
+        self.both = ex.filter(cust.isNotNull() & sman.isNotNull()).select("rule_code", "customer_code", "salesman_name")
+        self.cust = ex.filter(cust.isNotNull() & sman.isNull()).select("rule_code", "customer_code")
+        self.sman = ex.filter(cust.isNull() & sman.isNotNull()).select("rule_code", "salesman_name")
+        self.whole = ex.filter(cust.isNull() & sman.isNull()).select("rule_code")
+
+    def apply(self, rows: DataFrame, rule_code: str | None = None) -> DataFrame:
+        """Drop ``rows`` matched by an active exception of the same rule.
+
+        With ``rule_code`` the rows are one rule's and the exceptions are first
+        narrowed to it; otherwise ``rows`` carry their own rule_code."""
+        out = rows
+        for shape, keys in (
+            (self.both, ["customer_code", "salesman_name"]),
+            (self.cust, ["customer_code"]),
+            (self.sman, ["salesman_name"]),
+            (self.whole, []),
+        ):
+            if rule_code is None:
+                out = out.join(shape.distinct(), ["rule_code", *keys], "left_anti")
+            elif keys:
+                narrowed = shape.filter(F.col("rule_code") == rule_code).select(*keys).distinct()
+                out = out.join(narrowed, keys, "left_anti")
+            else:
+                whole = shape.filter(F.col("rule_code") == rule_code).select("rule_code").distinct()
+                out = out.withColumn("_rule", F.lit(rule_code)).join(
+                    whole.withColumnRenamed("rule_code", "_rule"), "_rule", "left_anti"
+                ).drop("_rule")
+        return out
+
+
 def apply_exceptions(rows: DataFrame, exceptions: DataFrame) -> DataFrame:
     """Drop ``rows`` (with rule_code, customer_code, salesman_name) matched by
     an active exception of the same rule."""
-    ex = active_exceptions(exceptions)
-    both = ex.filter(F.col("customer_code").isNotNull() & F.col("salesman_name").isNotNull()).select(
-        "rule_code", "customer_code", "salesman_name"
-    ).distinct()
-    cust = ex.filter(F.col("customer_code").isNotNull() & F.col("salesman_name").isNull()).select(
-        "rule_code", "customer_code"
-    ).distinct()
-    sman = ex.filter(F.col("customer_code").isNull() & F.col("salesman_name").isNotNull()).select(
-        "rule_code", "salesman_name"
-    ).distinct()
-    whole = ex.filter(F.col("customer_code").isNull() & F.col("salesman_name").isNull()).select("rule_code").distinct()
-    out = rows.join(both, ["rule_code", "customer_code", "salesman_name"], "left_anti")
-    out = out.join(cust, ["rule_code", "customer_code"], "left_anti")
-    out = out.join(sman, ["rule_code", "salesman_name"], "left_anti")
-    return out.join(whole, ["rule_code"], "left_anti")
+    return ExceptionShapes(exceptions).apply(rows)
 
 
 def exception_matches(rows: DataFrame, exceptions: DataFrame) -> DataFrame:

@@ -91,15 +91,15 @@ def to_violations(df: DataFrame, spec: RuleSpec) -> DataFrame:
     for src, dst in spec.renames:
         df = df.withColumnRenamed(src, dst)
     have = set(df.columns)
-    cols = []
+    exprs = []
     for name, dtype in VIOLATION_COLUMNS:
         if name == "rule_code":
-            cols.append(F.lit(spec.code).alias(name))
+            exprs.append(f"'{spec.code}' AS rule_code")
         elif name in have:
-            cols.append(F.col(name).cast(dtype).alias(name))
+            exprs.append(f"CAST({name} AS {dtype}) AS {name}")
         else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*cols)
+            exprs.append(f"CAST(NULL AS {dtype}) AS {name}")
+    return df.selectExpr(*exprs)
 
 
 __all__ = ["RULES", "RuleContext", "RuleSpec", "SNAPSHOT", "VIOLATION_COLUMNS", "to_violations"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from duebook.functions.fmt import message, rounded
+from duebook.functions.fmt import param_text, reason
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules.filters import DOC_COLUMNS
 
@@ -44,8 +44,8 @@ def r02_same_salesman_double_bill(ctx):
         "pending_balance",
         "oldest_overdue",
         F.lit(ctx.severity).alias("severity"),
-        message(F.col("pending_bills"), " pending bills from the same salesman (oldest ", F.col("oldest_overdue"),
-                " days, total Rs.", rounded(F.col("pending_balance")), ")").alias("reason"),
+        reason("{pending_bills} pending bills from the same salesman (oldest {oldest_overdue} days, "
+               "total Rs.{round(pending_balance, 0)})").alias("reason"),
     )
 
 
@@ -83,8 +83,8 @@ def r08_chronic_default(ctx):
         "total_balance",
         "min_overdue",
         F.lit(ctx.severity).alias("severity"),
-        message("All ", F.col("salesmen"), " salesmen have exactly one stuck bill here; total Rs.",
-                rounded(F.col("total_balance")), ", all over ", p.get("overdue_days", 30), " days").alias("reason"),
+        reason("All {salesmen} salesmen have exactly one stuck bill here; total Rs.{round(total_balance, 0)}, all over "
+               + param_text(p.get("overdue_days", 30)) + " days").alias("reason"),
     )
 
 
@@ -116,8 +116,8 @@ def r14_high_uncollected_ratio(ctx):
         "worst_overdue",
         F.round(ratio, 2).cast("decimal(10,2)").alias("uncollected_pct"),
         F.lit(ctx.severity).alias("severity"),
-        message(rounded(ratio), "% of Rs.", rounded(ta), " still uncollected after ", F.col("worst_overdue"),
-                " days").alias("reason"),
+        reason("{round(try_divide(total_balance * 100, total_amount), 0)}% of Rs.{round(total_amount, 0)} "
+               "still uncollected after {worst_overdue} days").alias("reason"),
     )
 
 
@@ -139,7 +139,7 @@ def r15_dormant_customer(ctx):
         "salesman_name",
         "days_since_last_bill",
         F.lit(ctx.severity).alias("severity"),
-        message("No billing for ", F.col("days_since_last_bill"), " days at this outlet").alias("reason"),
+        reason("No billing for {days_since_last_bill} days at this outlet").alias("reason"),
     )
 
 
@@ -164,7 +164,7 @@ def r17_beat_coverage_gap(ctx):
             "days_since_bill",
             "beat_freshest_days",
             F.lit(ctx.severity).alias("severity"),
-            message("Beat ", F.col("beat"), " was served ", F.col("beat_freshest_days"),
-                    " day(s) ago but this outlet was skipped for ", F.col("days_since_bill"), " days").alias("reason"),
+            reason("Beat {beat} was served {beat_freshest_days} day(s) ago but this outlet was skipped for "
+                   "{days_since_bill} days").alias("reason"),
         )
     )

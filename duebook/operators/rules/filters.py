@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from duebook.functions.fmt import message, rounded
+from duebook.functions.fmt import param_text, reason
 from duebook.functions.text import starts_with_any
 from duebook.operators.loading import SNAPSHOT
 
@@ -30,8 +30,8 @@ def r01_dbn_overdue(ctx):
         "due_days",
         "beat",
         F.lit(ctx.severity).alias("severity"),
-        message(F.col("document_type"), " ", F.col("document_no"), " pending ", F.col("eff_overdue"),
-                " days (>= ", p.get("days", 14), "), balance Rs.", F.col("balance")).alias("reason"),
+        reason("{document_type} {document_no} pending {eff_overdue} days (>= " + param_text(p.get("days", 14))
+               + "), balance Rs.{balance}").alias("reason"),
     )
 
 
@@ -52,8 +52,8 @@ def r07_low_outstanding_ratio(ctx):
         F.col("eff_overdue").alias("overdue_days"),
         F.round(ratio, 2).cast("decimal(10,2)").alias("ratio_pct"),
         F.lit(ctx.severity).alias("severity"),
-        message("Only Rs.", rounded(F.col("balance")), " of Rs.", rounded(F.col("amount")), " left open (",
-                rounded(ratio), "%) - confirm no short/return pending").alias("reason"),
+        reason("Only Rs.{round(balance, 0)} of Rs.{round(amount, 0)} left open "
+               "({round(try_divide(balance * 100, amount), 0)}%) - confirm no short/return pending").alias("reason"),
     )
 
 
@@ -73,8 +73,7 @@ def r09_over_30_day_invoice(ctx):
         "due_days",
         "beat",
         F.lit(ctx.severity).alias("severity"),
-        message(F.col("document_type"), " overdue ", F.col("eff_overdue"), " days, Rs.",
-                rounded(F.col("balance")), " outstanding").alias("reason"),
+        reason("{document_type} overdue {eff_overdue} days, Rs.{round(balance, 0)} outstanding").alias("reason"),
     )
 
 
@@ -101,7 +100,7 @@ def r18_new_customer_risk(ctx):
             F.col("eff_overdue").alias("overdue_days"),
             "oldest_bill_age",
             F.lit(ctx.severity).alias("severity"),
-            message("New outlet (first bill ", F.col("oldest_bill_age"), " days ago) already overdue ",
-                    F.col("eff_overdue"), " days, Rs.", rounded(F.col("balance"))).alias("reason"),
+            reason("New outlet (first bill {oldest_bill_age} days ago) already overdue {eff_overdue} days, "
+                   "Rs.{round(balance, 0)}").alias("reason"),
         )
     )

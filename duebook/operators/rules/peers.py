@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from duebook.functions.fmt import message, rounded
+from duebook.functions.fmt import reason
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules.filters import DOC_COLUMNS
 
@@ -43,9 +43,8 @@ def r03_cross_salesman_credit(ctx):
             "blocking_overdue_days",
             "blocking_balance",
             F.lit(ctx.severity).alias("severity"),
-            message("Billing continues while ", F.col("blocking_salesman"), " is overdue ",
-                    F.col("blocking_overdue_days"), " days (Rs.", rounded(F.col("blocking_balance")),
-                    ") at the same shop").alias("reason"),
+            reason("Billing continues while {blocking_salesman} is overdue {blocking_overdue_days} days "
+                   "(Rs.{round(blocking_balance, 0)}) at the same shop").alias("reason"),
         )
     )
 
@@ -80,9 +79,8 @@ def r05_underperforming_salesman(ctx):
             "peer_days_since_bill",
             "peer_latest_bill",
             F.lit(ctx.severity).alias("severity"),
-            message(F.col("peer_salesman"), " billed this shop ", F.col("peer_days_since_bill"),
-                    " day(s) ago; this bill is still uncollected after ", F.col("eff_overdue"),
-                    " days").alias("reason"),
+            reason("{peer_salesman} billed this shop {peer_days_since_bill} day(s) ago; this bill is still "
+                   "uncollected after {eff_overdue} days").alias("reason"),
         )
     )
 
@@ -115,6 +113,7 @@ def r06_lost_potential_sale(ctx):
         "document_date",
         "days_ago",
         F.lit(ctx.severity).alias("severity"),
-        message(F.col("category"), " billed ", F.col("days_ago"), " day(s) ago but ", F.col("expects_category"),
-                " was not billed at this outlet").alias("reason"),
+        reason("{category} billed {days_ago} day(s) ago but {expects_category} was not billed at this outlet").alias(
+            "reason"
+        ),
     )

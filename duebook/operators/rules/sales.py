@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from duebook.functions.fmt import message, rounded
+from duebook.functions.fmt import param_text, reason
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules.filters import DOC_COLUMNS
 
@@ -58,16 +58,18 @@ def r04_stock_dumping(ctx):
     j = inv.join(hist, ["customer_code", "anchor"]).filter(
         (divisor > 0) & (F.col("hist") > 0) & (F.col("months_present") >= m) & big
     )
-    ratio = F.round(F.try_divide(F.col("amount") * F.lit(100), avg), 0).cast("bigint")
+    j = j.withColumn("avg_exact", avg).withColumn(
+        "ratio_pct", F.round(F.try_divide(F.col("amount") * F.lit(100), F.col("avg_exact")), 0).cast("bigint")
+    )
     return j.select(
         *DOC_COLUMNS,
         F.col("eff_overdue").alias("overdue_days"),
-        F.round(avg, 2).cast("decimal(24,2)").alias("avg_value"),
-        ratio.alias("ratio_pct"),
+        F.round("avg_exact", 2).cast("decimal(24,2)").alias("avg_value"),
+        "ratio_pct",
         F.col("months_present").cast("bigint").alias("months_present"),
         F.lit(ctx.severity).alias("severity"),
-        message("Bill Rs.", rounded(F.col("amount")), " is ", ratio, "% of this outlet's ", F.col("months_present"),
-                "-month average Rs.", rounded(avg)).alias("reason"),
+        reason("Bill Rs.{round(amount, 0)} is {ratio_pct}% of this outlet's {months_present}-month average "
+               "Rs.{round(avg_exact, 0)}").alias("reason"),
     )
 
 
@@ -94,7 +96,7 @@ def r16_sudden_drop(ctx):
             "current_amount",
             F.round(avg, 2).cast("decimal(24,2)").alias("avg_amount"),
             F.lit(ctx.severity).alias("severity"),
-            message("This month Rs.", rounded(F.col("current_amount")), " vs ", p.get("months", 3),
-                    "-month average Rs.", rounded(avg)).alias("reason"),
+            reason("This month Rs.{round(current_amount, 0)} vs " + param_text(p.get("months", 3))
+                   + "-month average Rs.{round(try_divide(hist, " + str(m) + "), 0)}").alias("reason"),
         )
     )

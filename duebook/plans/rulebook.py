@@ -9,13 +9,14 @@ are decided with ``limit``-bounded counts before the plan is built.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.feed import Ledger
-from duebook.operators.exceptions import apply_exceptions
+from duebook.operators.exceptions import ExceptionShapes
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.params import CatalogRule, Params
 from duebook.operators.rules import RULES, VIOLATION_COLUMNS, RuleContext, to_violations
@@ -42,6 +43,10 @@ class RuleBook:
     def __init__(self, ledger: Ledger):
         self.ledger = ledger
 
+    @cached_property
+    def exception_shapes(self) -> ExceptionShapes:
+        return ExceptionShapes(self.ledger.feed.rule_exceptions)
+
     # -- configuration ---------------------------------------------------------
     def rule(self, code: str) -> CatalogRule | None:
         for r in self.ledger.catalog:
@@ -94,8 +99,7 @@ class RuleBook:
             return rows.limit(0)
         if not RULES[code].honours_exceptions:
             return rows
-        tagged = rows.withColumn("rule_code", F.lit(code))
-        return apply_exceptions(tagged, self.ledger.feed.rule_exceptions).drop("rule_code").select(*rows.columns)
+        return self.exception_shapes.apply(rows, code)
 
     def running_codes(self) -> list[str]:
         """Enabled, implemented rules that pass their gates, in sort order."""
@@ -123,13 +127,13 @@ class RuleBook:
         anti join sees one rule's plan rather than the whole union."""
         scope = self.ledger.scope if scope is None else scope
         codes = self.running_codes() if codes is None else codes
-        exceptions = self.ledger.feed.rule_exceptions
+        shapes = self.exception_shapes
         parts = []
         for c in codes:
             spec = RULES[c]
             rows = to_violations(self.candidates_of(c, scope), spec)
             if spec.honours_exceptions:
-                rows = apply_exceptions(rows, exceptions.filter(F.col("rule_code") == c))
+                rows = shapes.apply(rows, c)
             parts.append(rows)
         if not parts:
             return empty_violations(self.ledger)
