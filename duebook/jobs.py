@@ -259,7 +259,7 @@ def rule_hits_trend(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_customer_reach(spark: SparkSession, path: str) -> DataFrame:
     lg = ledger(spark, path)
-    return audit.approx_customer_reach(RuleBook(lg).violations())
+    return audit.approx_customer_reach(lg.stage(RuleBook(lg).violations(), "violations"))
 
 
 # -- runs ---------------------------------------------------------------------------
@@ -397,3 +397,8 @@ def load_and_run(spark: SparkSession, path: str, root: str | None = None) -> Dat
 
     wh = Warehouse(spark, root or fresh_root(spark, "load-and-run"))
     return replay(ledger(spark, path), wh)
+
+
+def salesman_aging_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """Open balance per snapshot and salesman by effective-overdue bucket."""
+    return audit.salesman_aging_buckets(ledger(spark, path))

@@ -209,6 +209,15 @@ def exception_effect(lg: Ledger, book: RuleBook) -> DataFrame:
     return exception_matches(cand, lg.feed.rule_exceptions)
 
 
+# The rule catalogue with its implemented flag, as SQL over the catalogue
+# table (used as an independent check of ``rule_list``).
+RULE_LIST_SQL = """
+SELECT rule_code, title, rule_group, severity, is_enabled, needs_sales_data, needs_history, params, sort_order,
+       rule_code IN ({codes}) AS implemented
+FROM rule_catalog
+""".format(codes=", ".join(f"'{c}'" for c in RULES))
+
+
 def rule_list(lg: Ledger) -> DataFrame:
     return lg.feed.rule_catalog.select(
         "rule_code", "title", "rule_group", "severity", "is_enabled", "needs_sales_data", "needs_history",
@@ -226,3 +235,23 @@ def exception_list(lg: Ledger) -> DataFrame:
                 "note", "is_active")
         .orderBy(F.col("exception_id").desc())
     )
+
+
+# Effective-overdue buckets of the aging report: (label, lowest day, highest day).
+AGING_BUCKETS = [("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
+
+
+def salesman_aging_buckets(lg: Ledger) -> DataFrame:
+    """Open balance per snapshot and salesman in effective-overdue buckets,
+    over the scoped documents (a null salesman forms its own line)."""
+    s = lg.scope
+    aggs = [F.count(F.lit(1)).alias("documents"), F.sum("balance").cast("decimal(24,2)").alias("open_balance")]
+    for label, lo, hi in AGING_BUCKETS:
+        inside = F.col("eff_overdue") >= lo
+        if hi is not None:
+            inside = inside & (F.col("eff_overdue") <= hi)
+        aggs.append(
+            F.coalesce(F.sum(F.when(inside, F.col("balance"))), F.lit(0).cast("decimal(24,2)"))
+            .cast("decimal(24,2)").alias(f"balance_{label.replace('-', '_').replace('+', '_plus')}")
+        )
+    return s.groupBy(*SNAPSHOT, "salesman_name").agg(*aggs)

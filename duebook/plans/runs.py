@@ -57,11 +57,14 @@ class Runs:
         """Every run's violations, tagged with its request."""
         v = self.book.violations(self.scope)
         wanted = F.col("rule_codes").isNull() | F.array_contains(F.col("rule_codes"), F.col("rule_code"))
-        return (
+        rows = (
             v.join(self.runs.select("request_id", *SNAPSHOT, "rule_codes"), SNAPSHOT)
             .filter(wanted)
             .select(*RUN_COLUMNS)
         )
+        # Reports read the run rows several times (hits, totals, views):
+        # evaluate the rule book once.
+        return self.ledger.stage(rows, "run_rows")
 
     @cached_property
     def scope_rows(self) -> DataFrame:

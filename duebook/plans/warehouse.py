@@ -189,3 +189,18 @@ def write_violations_csv(rows: DataFrame, folder: str, request_id, rule_code=Non
     path = f"{folder.rstrip('/')}/{name}"
     rows.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return path
+
+
+def purge_published_runs(warehouse: Warehouse, months: int = 6, now=None) -> list[int]:
+    """Retention on a warehouse: delete the published runs requested more than
+    ``months`` calendar months before ``now`` (default: the newest request),
+    with their violations, details and notes.  Returns the purged request ids."""
+    log = warehouse.published("runs")
+    if log is None:
+        return []
+    if now is None:
+        now = log.agg(F.max("requested_at")).first()[0]
+    cutoff = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(months)} MONTHS")
+    old = [r["request_id"] for r in log.filter(F.col("requested_at") < cutoff).select("request_id").distinct().collect()]
+    warehouse.purge_runs(old)
+    return old
