@@ -341,7 +341,7 @@ def salesmen_summary(spark, path):
     return _reports(spark, path).salesmen_summary()
 
 
-def salesmen_search(spark, path, request_id=None, q: str = "van"):
+def salesmen_search(spark, path, request_id=None, q: str = ""):
     return _reports(spark, path).salesmen_search(request_id, q)
 
 

@@ -119,24 +119,32 @@ def effective_params(catalog: DataFrame, settings: DataFrame) -> DataFrame:
     """Every rule's final parameters with the layer that supplied each one.
 
     Computed in Spark: the defaults, the stored settings and each rule's params
-    are three maps of JSON text merged key by key.
+    are three maps of compact JSON text (values parsed as variants and printed
+    back), merged key by key; the last layer naming a key wins.
     """
     defaults = F.create_map(
         *[x for k, v in DEFAULT_SETTINGS.items() for x in (F.lit(k), F.lit(json.dumps(v, separators=(",", ":"))))]
     )
-    as_map = "map<string,string>"
+    as_text = "transform_values(from_json({col}, 'map<string,variant>'), (k, v) -> to_json(v))"
     stored = (
         settings.orderBy(F.col("updated_at").desc(), F.col("settings_id").desc())
         .limit(1)
-        .select(F.from_json("params", as_map).alias("settings"))
-    )
-    layers = catalog.select("rule_code", F.from_json("params", as_map).alias("rule")).crossJoin(
-        F.broadcast(stored)
+        .select(F.expr(as_text.format(col="params")).alias("settings"))
+        .first()
     )
+    stored_map = dict(stored["settings"] or {}) if stored else {}
+    settings_layer = F.create_map(*[x for k, v in stored_map.items() for x in (F.lit(k), F.lit(v))]) if stored_map \
+        else F.create_map().cast("map<string,string>")
+    layers = catalog.select("rule_code", F.expr(as_text.format(col="params")).alias("rule"))
+
+    def tagged(m, order):
+        return F.transform(F.map_entries(m), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"),
+                                                                 F.lit(order).alias("o")))
+
     entries = F.concat(
-        F.transform(F.map_entries(defaults), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"), F.lit(0).alias("o"))),
-        F.transform(F.map_entries(F.coalesce("settings", F.create_map().cast(as_map))), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"), F.lit(1).alias("o"))),
-        F.transform(F.map_entries(F.coalesce("rule", F.create_map().cast(as_map))), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"), F.lit(2).alias("o"))),
+        tagged(defaults, 0),
+        tagged(settings_layer, 1),
+        tagged(F.coalesce("rule", F.create_map().cast("map<string,string>")), 2),
     )
     exploded = layers.select("rule_code", F.explode(entries).alias("e"))
     final = exploded.groupBy("rule_code", F.col("e.k").alias("param")).agg(
