@@ -123,21 +123,22 @@ class RuleBook:
     def violations(self, scope: DataFrame | None = None, codes: list[str] | None = None) -> DataFrame:
         """Every running rule's rows after exceptions: the backfill result.
 
-        Exceptions are applied to each rule's rows before the union, so every
-        anti join sees one rule's plan rather than the whole union."""
+        The rows of all rules that honour exceptions are unioned first and
+        filtered by one set of anti joins keyed on the rule code."""
         scope = self.ledger.scope if scope is None else scope
         codes = self.running_codes() if codes is None else codes
-        shapes = self.exception_shapes
-        parts = []
+        checked, exempt = [], []
         for c in codes:
             spec = RULES[c]
             rows = to_violations(self.candidates_of(c, scope), spec)
-            if spec.honours_exceptions:
-                rows = shapes.apply(rows, c)
-            parts.append(rows)
+            (checked if spec.honours_exceptions else exempt).append(rows)
+        parts = []
+        if checked:
+            parts.append(self.exception_shapes.apply(reduce(DataFrame.union, checked)))
+        parts += exempt
         if not parts:
             return empty_violations(self.ledger)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.union, parts)
 
 
 def empty_violations(ledger: Ledger) -> DataFrame:
