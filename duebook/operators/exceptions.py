@@ -51,7 +51,8 @@ class ExceptionShapes:
                 out = out.withColumn("_rule", F.lit(rule_code)).join(
                     whole.withColumnRenamed("rule_code", "_rule"), "_rule", "left_anti"
                 ).drop("_rule")
-        return out
+        # Joins on named keys move the keys first; keep the caller's order.
+        return out.select(*rows.columns)
 
 
 def apply_exceptions(rows: DataFrame, exceptions: DataFrame) -> DataFrame:

@@ -206,3 +206,12 @@ def test_rule(world, code):
     got = got_keys(world, code)
     assert got == want
     assert len(got) == len(set(got))
+
+
+def test_backfill_is_the_union_of_rule_rows(world):
+    book = world["book"]
+    v = book.violations()
+    per_rule = {r["rule_code"]: r["n"] for r in v.groupBy("rule_code").count().withColumnRenamed("count", "n").collect()}
+    for code in book.running_codes():
+        assert per_rule.get(code, 0) == book.rule_rows(code).count(), code
+    assert v.filter("snapshot_date IS NULL OR customer_code IS NULL").count() == 0
