@@ -98,7 +98,7 @@ class Ledger:
             self._stage_root = f"{checkpoint_dir(self.spark).rstrip('/')}/duebook-stage-{uuid.uuid4().hex}"
         path = f"{self._stage_root}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return spread(self.spark.read.parquet(path))
 
     # -- report files ------------------------------------------------------------
     @cached_property
@@ -190,7 +190,10 @@ class Ledger:
 
     @cached_property
     def has_sales(self) -> bool:
-        return self.sales.limit(1).count() > 0
+        """Whether any monthly sales exist: an uploaded line, else a derived one."""
+        if self.feed.sales_uploads.limit(1).count() > 0:
+            return True
+        return self.derived_sales.limit(1).count() > 0
 
     @cached_property
     def categories(self) -> DataFrame:
