@@ -29,28 +29,33 @@ class ExceptionShapes:
         self.sman = ex.filter(cust.isNull() & sman.isNotNull()).select("rule_code", "salesman_name")
         self.whole = ex.filter(cust.isNull() & sman.isNull()).select("rule_code")
 
+    @property
+    def whole_rule_codes(self) -> list[str]:
+        """Rules silenced entirely (an exception naming neither customer nor
+        salesman).  Read to the driver: at most one row per rule code."""
+        if not hasattr(self, "_whole_codes"):
+            self._whole_codes = [r[0] for r in self.whole.distinct().limit(10_000).collect()]
+        return self._whole_codes
+
     def apply(self, rows: DataFrame, rule_code: str | None = None) -> DataFrame:
         """Drop ``rows`` matched by an active exception of the same rule.
 
         With ``rule_code`` the rows are one rule's and the exceptions are first
         narrowed to it; otherwise ``rows`` carry their own rule_code."""
         out = rows
-        for shape, keys in (
-            (self.both, ["customer_code", "salesman_name"]),
-            (self.cust, ["customer_code"]),
-            (self.sman, ["salesman_name"]),
-            (self.whole, []),
-        ):
+        for shape, keys in ((self.both, ["customer_code", "salesman_name"]), (self.cust, ["customer_code"]),
+                            (self.sman, ["salesman_name"])):
             if rule_code is None:
                 out = out.join(shape.distinct(), ["rule_code", *keys], "left_anti")
-            elif keys:
+            else:
                 narrowed = shape.filter(F.col("rule_code") == rule_code).select(*keys).distinct()
                 out = out.join(narrowed, keys, "left_anti")
-            else:
-                whole = shape.filter(F.col("rule_code") == rule_code).select("rule_code").distinct()
-                out = out.withColumn("_rule", F.lit(rule_code)).join(
-                    whole.withColumnRenamed("rule_code", "_rule"), "_rule", "left_anti"
-                ).drop("_rule")
+        silenced = self.whole_rule_codes
+        if silenced:
+            if rule_code is None:
+                out = out.filter(~F.col("rule_code").isin(silenced))
+            elif rule_code in silenced:
+                out = out.limit(0)
         # Joins on named keys move the keys first; keep the caller's order.
         return out.select(*rows.columns)
 

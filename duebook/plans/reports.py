@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from duebook.feed import Ledger
 from duebook.operators.loading import SNAPSHOT
 from duebook.plans.runs import Runs
+from duebook.session import bounded
 
 EXPORT_COLUMNS = [
     "rule_code", "rule_title", "severity", "customer_code", "customer_name", "channel_type",
@@ -212,7 +213,7 @@ class Reports:
             money_sum().alias("exposure"),
             F.countDistinct("customer_code").alias("customers"),
         )
-        grid = self.runs.runs.select("request_id").crossJoin(sm)
+        grid = self.runs.runs.select("request_id").crossJoin(bounded(sm))
         return grid.join(stats, ["request_id", "salesman_name"], "left").select(
             "request_id", "salesman_name", "salesman_type",
             F.coalesce("flags", F.lit(0)).cast("bigint").alias("flags"),
