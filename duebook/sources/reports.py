@@ -78,53 +78,49 @@ def canonical_column(cell: Column) -> Column:
     return F.coalesce(F.try_element_at(names, key), fallback)
 
 
-def locate_headers(lines: DataFrame) -> DataFrame:
-    """One row per file that has a header: header_line and its raw cells."""
+def file_heads(lines: DataFrame) -> DataFrame:
+    """One row per file with lines: its header line and raw header cells (null
+    without a header) and its print stamp, from one scan of the first
+    ``HEADER_SEARCH_LINES`` lines of every file."""
     head = lines.filter(F.col("line_no") <= HEADER_SEARCH_LINES).select(
-        "file_name", "line_no", csv_cells(F.col("line")).alias("cells")
+        "file_name", "line_no", csv_cells(F.col("line")).alias("cells"),
+        F.when(
+            F.col("line_no") <= STAMP_SEARCH_LINES,
+            F.try_to_timestamp(F.nullif(F.regexp_extract("line", STAMP_PATTERN, 1), F.lit("")), F.lit(STAMP_FORMAT)),
+        ).alias("ts"),
     )
     norm = F.transform("cells", normalise)
-    is_header = F.array_contains(norm, "customer code") & F.exists(
-        norm, lambda c: c.startswith("document type")
-    )
+    is_header = F.array_contains(norm, "customer code") & F.exists(norm, lambda c: c.startswith("document type"))
     return (
-        head.filter(is_header)
-        .groupBy("file_name")
-        .agg(F.min(F.struct("line_no", "cells")).alias("h"))
+        head.groupBy("file_name")
+        .agg(
+            F.min(F.when(is_header, F.struct("line_no", "cells"))).alias("h"),
+            F.min(F.when(F.col("ts").isNotNull(), F.struct("line_no", "ts"))).alias("p"),
+        )
         .select(
             "file_name",
             F.col("h.line_no").alias("header_line"),
             F.col("h.cells").alias("header_cells"),
+            F.col("p.ts").alias("printed_at"),
         )
     )
 
 
-def print_stamps(lines: DataFrame) -> DataFrame:
-    """One row per file with a print stamp in its first lines."""
-    stamp = F.try_to_timestamp(
-        F.nullif(F.regexp_extract("line", STAMP_PATTERN, 1), F.lit("")), F.lit(STAMP_FORMAT)
-    )
-    return (
-        lines.filter(F.col("line_no") <= STAMP_SEARCH_LINES)
-        .select("file_name", "line_no", stamp.alias("ts"))
-        .filter(F.col("ts").isNotNull())
-        .groupBy("file_name")
-        .agg(F.min_by("ts", "line_no").alias("printed_at"))
-    )
+def locate_headers(lines: DataFrame) -> DataFrame:
+    """One row per file that has a header: header_line and its raw cells."""
+    return file_heads(lines).filter(F.col("header_line").isNotNull()).drop("printed_at")
 
 
 def inventory(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per arrived file: header line, print stamp, report date, load status and
     the canonical column names of its header (``mapped``)."""
-    headers = locate_headers(lines)
-    stamps = print_stamps(lines)
+    heads = file_heads(lines)
     mapped = F.transform("header_cells", canonical_column)
     has_required = F.lit(True)
     for c in REQUIRED_COLUMNS:
         has_required = has_required & F.array_contains(F.col("mapped"), c)
     return (
-        files.join(headers, "file_name", "left")
-        .join(stamps, "file_name", "left")
+        files.join(heads, "file_name", "left")
         .withColumn("mapped", mapped)
         .withColumn(
             "as_on",
