@@ -97,7 +97,7 @@ class Ledger:
         if self._stage_root is None:
             self._stage_root = f"{checkpoint_dir(self.spark).rstrip('/')}/duebook-stage-{uuid.uuid4().hex}"
         path = f"{self._stage_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return spread(self.spark.read.parquet(path))
 
     # -- report files ------------------------------------------------------------

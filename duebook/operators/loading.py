@@ -76,6 +76,12 @@ def documents(deduped: DataFrame, winners: DataFrame) -> DataFrame:
     return deduped.join(winners.select(*SNAPSHOT, "file_name"), "file_name").select(*cols)
 
 
+def file_documents(deduped: DataFrame, inv: DataFrame) -> DataFrame:
+    """Rows of every loadable file with its snapshot identity (winning or not)."""
+    files = loadable_files(inv).select("file_name", *SNAPSHOT)
+    return deduped.join(files, "file_name")
+
+
 def superseded_files(inv: DataFrame, winners: DataFrame) -> DataFrame:
     """Every arrived file that is not current for its snapshot, and why."""
     w = winners.select(

@@ -1,11 +1,20 @@
-"""The warehouse on shared storage: loaded snapshots, the file registry,
+"""The warehouse on shared storage: loaded files, the file registry,
 quarantine, published runs and backfills.
 
-Writes follow two rules.  A snapshot or a run is replaced by a dynamic
-partition overwrite, so rewriting one never touches the others and writing the
-same content twice changes nothing.  A run is first written to a staging
-folder and then moved into place with one rename per partition, so readers
-never see half a run; if evaluation fails, nothing is moved.
+The warehouse only ever adds: every write goes to a folder that did not exist
+before, and "replacing" is a choice made when reading.
+
+* Documents are stored per snapshot *and file*; the current documents of a
+  snapshot are those of its winning file in the registry, so a newer file
+  replaces an older one without touching it, and writing a file twice is
+  skipped.
+* A run is written to a staging folder by one job and then moved into place
+  with one rename per table; a run already published is never rewritten, so
+  seeing a request twice changes nothing.  If evaluation fails nothing moves.
+* Retention appends purged request ids to a log that every reader applies.
+* A backfill writes each pass into its own folder and records the snapshots it
+  completed; readers take only completed passes, so a pass cut short by a
+  failure is ignored and its snapshots are evaluated again.
 """
 
 from __future__ import annotations
@@ -15,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators import loading
 from duebook.operators.loading import SNAPSHOT
 from duebook.plans.rulebook import RuleBook
 from duebook.plans.runs import RUN_COLUMNS, Runs
@@ -53,26 +63,23 @@ class Storage:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
-    def move(self, src: str, dst: str) -> None:
-        """Move ``src`` to ``dst``, replacing an existing ``dst``."""
+    def publish(self, src: str, dst: str) -> bool:
+        """Move ``src`` to a new ``dst``; an existing ``dst`` is kept as it is."""
         s, fs = self._fs(src)
         d, _ = self._fs(dst)
         if fs.exists(d):
-            fs.delete(d, True)
+            return False
         fs.mkdirs(d.getParent())
         if not fs.rename(s, d):
             raise OSError(f"could not move {src} to {dst}")
+        return True
 
-    def delete_own(self, path: str) -> None:
-        """Delete a folder this process created (staging, purged partitions)."""
+    def delete_staging(self, path: str) -> None:
+        """Delete a staging folder this process created in this run."""
         p, fs = self._fs(path)
         if fs.exists(p):
             fs.delete(p, True)
 
-    def touch(self, path: str) -> None:
-        p, fs = self._fs(path)
-        fs.create(p, True).close()
-
 
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a glob
@@ -97,6 +104,9 @@ class Warehouse:
             return None
         return self.spark.read.parquet(p)
 
+    def staging(self) -> str:
+        return self.path(f"_staging/{uuid.uuid4().hex}")
+
     # -- loading -----------------------------------------------------------------
     def register_files(self, inventory: DataFrame) -> None:
         """Append arrived files to the registry and refused ones to quarantine."""
@@ -109,92 +119,97 @@ class Warehouse:
         reg = self.read("files")
         return None if reg is None else reg.dropDuplicates(["file_name"])
 
-    def write_snapshots(self, documents: DataFrame) -> None:
-        """Replace exactly the snapshots present in ``documents``."""
-        documents.select(*DOCUMENT_COLUMNS).write.mode("overwrite").partitionBy(*SNAPSHOT).parquet(
+    def write_files(self, documents: DataFrame) -> None:
+        """Store the documents of loaded files, partitioned by snapshot and
+        file; files already stored are skipped."""
+        have = self.read("documents")
+        if have is not None:
+            documents = documents.join(have.select("file_name").distinct(), "file_name", "left_anti")
+        documents.select(*DOCUMENT_COLUMNS).write.mode("append").partitionBy(*SNAPSHOT, "file_name").parquet(
             self.path("documents")
         )
 
     def documents(self) -> DataFrame | None:
-        return self.read("documents")
-
-    def write_version(self, df: DataFrame, name: str) -> str:
-        """Write a new version of a small table and point ``CURRENT`` at it;
-        readers of the previous version are never disturbed."""
-        version = uuid.uuid4().hex
-        df.write.parquet(self.path(f"{name}/v={version}"))
-        self.storage.touch(self.path(f"{name}/CURRENT={version}"))
-        for child in self.storage.children(self.path(name)):
-            if child.startswith("CURRENT=") and child != f"CURRENT={version}":
-                self.storage.delete_own(self.path(f"{name}/{child}"))
-        return version
-
-    def read_version(self, name: str) -> DataFrame | None:
-        current = [c for c in self.storage.children(self.path(name)) if c.startswith("CURRENT=")]
-        if not current:
+        """The current documents: those of each snapshot's winning file."""
+        docs, reg = self.read("documents"), self.registry()
+        if docs is None or reg is None:
             return None
-        return self.spark.read.parquet(self.path(f"{name}/v={current[0].split('=', 1)[1]}"))
+        winners = loading.winning_files(reg).select("file_name")
+        return docs.join(winners, "file_name", "left_semi").select(*DOCUMENT_COLUMNS)
 
     # -- runs -------------------------------------------------------------------------
-    def publish_runs(self, runs: Runs) -> None:
-        """Write every run's violations, run row and rule details atomically.
+    def purged(self) -> DataFrame | None:
+        return self.read("purged_runs")
 
-        The violations are evaluated in one job into a staging folder; only
-        after it succeeds is each run's partition moved into place."""
-        staging = self.path(f"_staging/{uuid.uuid4().hex}")
+    def published(self, table: str = "violations") -> DataFrame | None:
+        """A published run table without purged runs."""
+        rows = self.read(table)
+        purged = self.purged()
+        if rows is None or purged is None:
+            return rows
+        return rows.join(purged.select("request_id").distinct(), "request_id", "left_anti")
+
+    def publish_runs(self, runs: Runs) -> list[int]:
+        """Write new runs' violations, run rows and rule details; returns the
+        request ids published now (runs published before are left as they are).
+
+        Everything is evaluated into a staging folder first; only after every
+        job succeeded is each run moved into place."""
+        staging = self.staging()
         runs.rows.select(*RUN_COLUMNS).write.partitionBy("request_id").parquet(f"{staging}/violations")
         runs.gate_report().write.partitionBy("request_id").parquet(f"{staging}/run_details")
-        log = runs.run_list(limit=1 << 30).drop("hits_total")
-        log.write.partitionBy("request_id").parquet(f"{staging}/runs")
-        for table in ("violations", "run_details", "runs"):
-            for part in self.storage.children(f"{staging}/{table}"):
-                if part.startswith("request_id="):
-                    self.storage.move(f"{staging}/{table}/{part}", self.path(f"{table}/{part}"))
+        runs.run_list(limit=1 << 30).drop("hits_total").write.partitionBy("request_id").parquet(f"{staging}/runs")
+        done = []
+        for part in self.storage.children(f"{staging}/runs"):
+            if not part.startswith("request_id="):
+                continue
+            if self.storage.exists(self.path(f"runs/{part}")):
+                continue
+            for table in ("violations", "run_details"):
+                if self.storage.exists(f"{staging}/{table}/{part}"):
+                    self.storage.publish(f"{staging}/{table}/{part}", self.path(f"{table}/{part}"))
+            # The run row goes last: a run is visible once its row is there.
+            self.storage.publish(f"{staging}/runs/{part}", self.path(f"runs/{part}"))
+            done.append(int(part.split("=", 1)[1]))
         unknown = runs.unknown_requests.select("request_id", *SNAPSHOT, "requested_at")
         unknown.write.mode("append").parquet(self.path("unknown_requests"))
-        self.storage.delete_own(staging)
-
-    def published(self, table: str = "violations") -> DataFrame | None:
-        return self.read(table)
+        self.storage.delete_staging(staging)
+        return done
 
     def purge_runs(self, request_ids: list[int]) -> None:
-        """Drop purged runs' violations, details and run rows (and their notes)."""
-        for table in ("violations", "run_details", "runs", "notes"):
-            for rid in request_ids:
-                self.storage.delete_own(self.path(f"{table}/request_id={int(rid)}"))
+        """Retire runs: their violations, details and notes disappear from
+        every reader of this warehouse."""
+        if request_ids:
+            ids = self.spark.createDataFrame([(int(r),) for r in request_ids], "request_id bigint")
+            ids.write.mode("append").parquet(self.path("purged_runs"))
 
     # -- backfill -------------------------------------------------------------------
     def backfill(self, book: RuleBook) -> DataFrame:
-        """Evaluate the rule book for every loaded snapshot not yet written, and
-        write it partitioned by snapshot and rule.  A snapshot is marked done only
-        after its rows are written, so a restart resumes without doubling."""
+        """Evaluate the rule book for every loaded snapshot not yet completed,
+        as one pass partitioned by snapshot and rule, and return every
+        completed pass's rows.  A snapshot counts as done only after its pass
+        is written, so a restart resumes without doubling."""
         lg = book.ledger
         done = self.read("backfill_done")
         snaps = lg.winners.select(*SNAPSHOT)
-        todo = snaps if done is None else snaps.join(done, SNAPSHOT, "left_anti")
+        todo = snaps if done is None else snaps.join(done.select(*SNAPSHOT), SNAPSHOT, "left_anti")
         if todo.limit(1).count() > 0:
+            pass_id = uuid.uuid4().hex
             docs = lg.documents.join(todo, SNAPSHOT, "left_semi")
             scope = lg.stage(lg.scope_of(docs), "backfill_scope")
-            v = book.violations(scope)
-            v.write.mode("overwrite").partitionBy(*SNAPSHOT, "rule_code").parquet(self.path("backfill"))
-            todo.write.mode("append").parquet(self.path("backfill_done"))
-        return self.spark.read.parquet(self.path("backfill"))
-
-
-def write_violations_csv(rows: DataFrame, folder: str, request_id, rule_code=None) -> str:
-    """Write one CSV file with a header line for the field team; the folder is
-    named by rule and run.  Rows keep their order (range-partitioned sort,
-    then one writer)."""
-    name = f"violations_{rule_code or 'all'}_run{request_id}"
-    path = f"{folder.rstrip('/')}/{name}"
-    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return path
+            book.violations(scope).write.partitionBy(*SNAPSHOT, "rule_code").parquet(
+                self.path(f"backfill/pass={pass_id}")
+            )
+            todo.withColumn("pass", F.lit(pass_id)).write.mode("append").parquet(self.path("backfill_done"))
+        done = self.read("backfill_done").dropDuplicates(SNAPSHOT)
+        rows = self.spark.read.parquet(self.path("backfill"))
+        return rows.join(done, [*SNAPSHOT, "pass"], "left_semi").drop("pass")
 
 
 def purge_published_runs(warehouse: Warehouse, months: int = 6, now=None) -> list[int]:
-    """Retention on a warehouse: delete the published runs requested more than
-    ``months`` calendar months before ``now`` (default: the newest request),
-    with their violations, details and notes.  Returns the purged request ids."""
+    """Retention on a warehouse: retire the published runs requested more than
+    ``months`` calendar months before ``now`` (default: the newest request).
+    Returns the retired request ids."""
     log = warehouse.published("runs")
     if log is None:
         return []
@@ -204,3 +219,13 @@ def purge_published_runs(warehouse: Warehouse, months: int = 6, now=None) -> lis
     old = [r["request_id"] for r in log.filter(F.col("requested_at") < cutoff).select("request_id").distinct().collect()]
     warehouse.purge_runs(old)
     return old
+
+
+def write_violations_csv(rows: DataFrame, folder: str, request_id, rule_code=None) -> str:
+    """Write one CSV file with a header line for the field team into a new
+    folder named by rule and run.  Rows keep their order (range-partitioned
+    sort, then one writer)."""
+    name = f"violations_{rule_code or 'all'}_run{request_id}_{uuid.uuid4().hex[:8]}"
+    path = f"{folder.rstrip('/')}/{name}"
+    rows.coalesce(1).write.option("header", True).csv(path)
+    return path

@@ -23,15 +23,10 @@ class ReportLoader:
         files = files.dropDuplicates(["file_name"])
         batch_lines = self.lines.join(files.select("file_name"), "file_name", "left_semi")
         lg = Ledger(Feed(self.spark, {"report_files": files, "report_lines": batch_lines}), materialize=True)
+        # Documents first, registry second: a file is current for readers only
+        # once it is registered, and by then its documents are in place.
+        self.warehouse.write_files(loading.file_documents(lg.file_rows, lg.inventory))
         self.warehouse.register_files(lg.inventory)
-        registry = self.warehouse.registry()
-        winners = loading.winning_files(registry)
-        # Snapshots whose current file arrived in this batch are (re)written.
-        fresh = winners.join(lg.inventory.select("file_name"), "file_name", "left_semi")
-        if fresh.limit(1).count() == 0:
-            return
-        docs = loading.documents(lg.file_rows, fresh)
-        self.warehouse.write_snapshots(docs)
 
 
 def stream_report_loads(spark: SparkSession, tables: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
