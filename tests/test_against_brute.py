@@ -215,3 +215,18 @@ def test_backfill_is_the_union_of_rule_rows(world):
     for code in book.running_codes():
         assert per_rule.get(code, 0) == book.rule_rows(code).count(), code
     assert v.filter("snapshot_date IS NULL OR customer_code IS NULL").count() == 0
+
+
+def test_one_snapshot_alone_gives_its_rows(world):
+    from pyspark.sql import functions as F
+
+    lg, book = world["lg"], world["book"]
+    snap = lg.winners.orderBy(F.col("snapshot_date").desc(), "branch_code").select(
+        "branch_code", "snapshot_date", "snapshot_type").first()
+    cond = ((F.col("branch_code") == snap[0]) & (F.col("snapshot_date") == snap[1])
+            & (F.col("snapshot_type") == snap[2]))
+    alone = book.violations(lg.scope_of(lg.documents.filter(cond)))
+    cols = ["rule_code", "customer_code", "salesman_name", "document_no", "reason"]
+    assert sorted((tuple(r) for r in alone.select(*cols).collect()), key=repr) == sorted(
+        (tuple(r) for r in book.violations().filter(cond).select(*cols).collect()), key=repr
+    )
