@@ -8,24 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_text(c) -> Column:
-    """A value as text for a message; null becomes the empty string."""
-    if not isinstance(c, Column):
-        return F.lit(param_text(c))
-    return F.coalesce(c.cast("string"), F.lit(""))
-
-
-def message(*parts) -> Column:
-    """Concatenate literal strings and columns into one message."""
-    cols = [F.lit(p) if isinstance(p, str) else as_text(p) for p in parts]
-    return F.concat(*cols)
-
-
-def rounded(c: Column) -> Column:
-    """Round half away from zero to a whole number."""
-    return F.round(c, 0).cast("decimal(38,0)")
-
-
 def param_text(value) -> str:
     """A rule parameter printed the way it is stored."""
     if isinstance(value, bool):

@@ -49,22 +49,6 @@ def winning_files(inv: DataFrame) -> DataFrame:
     )
 
 
-def last_line_per_key(typed: DataFrame) -> DataFrame:
-    """Typed rows with repeated (file, document key) resolved to the last line.
-
-    A hash aggregate keeps the last line per key; partial aggregation removes
-    duplicates before the shuffle, and the key includes the document number,
-    so one large customer does not concentrate in one task.
-    """
-    payload = [c for c in TYPED_COLUMNS if c not in DOC_KEY]
-    return (
-        typed.groupBy("file_name", *DOC_KEY)
-        .agg(F.max(F.struct("line_no", *payload)).alias("r"))
-        .select("file_name", F.col("r.line_no").alias("row_no"), *DOC_KEY,
-                *[F.col(f"r.{c}").alias(c) for c in payload])
-    )
-
-
 def documents(deduped: DataFrame, winners: DataFrame) -> DataFrame:
     """The document fact: rows of each snapshot's current file."""
     cols = [
