@@ -107,7 +107,8 @@ class Ledger:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return reports.locate_headers(self.lines)
+        """Files with a header: header line and raw header cells."""
+        return self.inventory.filter(F.col("header_line").isNotNull()).select("file_name", "header_line", "header_cells")
 
     @cached_property
     def inventory(self) -> DataFrame:
