@@ -230,3 +230,35 @@ def test_one_snapshot_alone_gives_its_rows(world):
     assert sorted((tuple(r) for r in alone.select(*cols).collect()), key=repr) == sorted(
         (tuple(r) for r in book.violations().filter(cond).select(*cols).collect()), key=repr
     )
+
+
+def test_duplicate_lines_and_superseded_files(world):
+    from duebook import jobs
+
+    spark, path = world["lg"].spark, str(world["path"])
+    groups = {}
+    for r in world["typed"]:
+        groups.setdefault((r["file_name"], r["customer_code"], r["document_type"], r["document_no"]), []).append(r)
+    want = set()
+    for k, rs in groups.items():
+        kept = max(rs, key=lambda r: r["line_no"])
+        for r in rs:
+            if r["line_no"] < kept["line_no"]:
+                same = all(r[c] == kept[c] for c in TYPED[2:])
+                want.add((r["file_name"], r["line_no"], kept["line_no"], same))
+    got = {(r["file_name"], r["line_no"], r["kept_line_no"], r["same_values"])
+           for r in jobs.duplicate_document_lines(spark, path).collect()}
+    assert got == want
+
+    winners = {f["file_name"] for f in world["win"].values()}
+    by_snap = {k: f["file_name"] for k, f in world["win"].items()}
+    want = set()
+    for name, f in world["inv"].items():
+        if name in winners:
+            continue
+        if f["status"] != "ok":
+            want.add((name, "refused", f["status"], None))
+        else:
+            want.add((name, "replaced", None, by_snap[(f["branch_code"], f["as_on"], f["snapshot_type"])]))
+    got = {(r["file_name"], r["outcome"], r["reason"], r["winner_file"]) for r in jobs.superseded_files(spark, path).collect()}
+    assert got == want
