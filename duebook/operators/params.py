@@ -157,3 +157,40 @@ def effective_params(catalog: DataFrame, settings: DataFrame) -> DataFrame:
         F.col("w.v").alias("value"),
         origin.alias("origin"),
     )
+
+
+def _defaults_values() -> str:
+    rows = ", ".join(
+        "('{}', '{}')".format(k, json.dumps(v, separators=(",", ":")).replace("'", "''"))
+        for k, v in DEFAULT_SETTINGS.items()
+    )
+    return rows
+
+
+# Every rule's merged parameters as SQL over the catalogue and settings tables
+# (an independent check of ``effective_params``).
+EFFECTIVE_PARAMS_SQL = """
+WITH defaults(param, value) AS (VALUES {defaults}),
+settings AS (
+    SELECT params FROM scope_settings ORDER BY updated_at DESC, settings_id DESC LIMIT 1
+),
+settings_kv AS (
+    SELECT k AS param, json_extract(s.params, '$."' || k || '"')::VARCHAR AS value
+    FROM settings s, unnest(json_keys(s.params)) AS t(k)
+),
+rule_kv AS (
+    SELECT c.rule_code, k AS param, json_extract(c.params, '$."' || k || '"')::VARCHAR AS value
+    FROM rule_catalog c, unnest(json_keys(c.params)) AS t(k)
+),
+layered AS (
+    SELECT c.rule_code, d.param, d.value, 0 AS layer FROM rule_catalog c, defaults d
+    UNION ALL
+    SELECT c.rule_code, s.param, s.value, 1 FROM rule_catalog c, settings_kv s
+    UNION ALL
+    SELECT rule_code, param, value, 2 FROM rule_kv
+)
+SELECT rule_code, param, arg_max(value, layer) AS value,
+       CASE max(layer) WHEN 0 THEN 'default' WHEN 1 THEN 'settings' ELSE 'rule' END AS origin
+FROM layered
+GROUP BY rule_code, param
+""".format(defaults=_defaults_values())
