@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 PART = "struct<kind:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
 #: Tokens that attachments take: one for a square of this many pixels, per second, per page.
 PIXELS, PER_SECOND, PER_PAGE = 28, 25, 1500
-TURN = re.compile(r"<turn ((?:[^<>\\]|\\.)*)>((?:[^<\\]|\\.|<(?!/turn>))*)</turn>", re.DOTALL)
+TURN = re.compile(r"<turn ((?:[^<>\\]++|\\.)*+)>((?:[^<\\]++|\\.|<(?!/turn>))*+)</turn>", re.DOTALL)
 
 
 def text_part(text: Column) -> Column:
@@ -96,7 +96,8 @@ def read_back(turns: DataFrame) -> DataFrame:
 
     Turns stream through a task in order, those of one conversation in one
     task; none of them is held longer than it takes to add it to the digests.
-    Turns of the same number are ordered by what is written.
+    Turns of the same number are ordered by what is written; those without a
+    ``conv_id`` make one conversation.
     """
     kind = dict(turns.dtypes)["conv_id"]
     fields = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_attachments", "expanded_tokens"]
@@ -123,9 +124,10 @@ def read_back(turns: DataFrame) -> DataFrame:
         if state is not None:
             yield pd.DataFrame([_closed(key, state)], columns=fields)
 
-    rows = turns.select("conv_id", "turn", "formatted", "loss_start", "loss_end", F.size("attachments").alias("attached"), "expanded_tokens")
+    rows = turns.select(F.col("conv_id").cast("string"), "turn", "formatted", "loss_start", "loss_end", F.size("attachments").alias("attached"), "expanded_tokens")
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
-    return ordered.mapInPandas(read, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_attachments long, expanded_tokens long")
+    found = ordered.mapInPandas(read, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_attachments long, expanded_tokens long")
+    return found.withColumn("conv_id", F.col("conv_id").cast(kind))
 
 
 def _closed(key: object, state: list) -> tuple:

@@ -61,7 +61,8 @@ def contaminated(
     An item counts as repeated when windows in the same order cover at least
     ``min_share`` of its words and its slots are filled consistently.  Items
     with fewer than ``width`` words, windows that are mostly placeholders, and
-    null or empty texts match nothing.  Other columns are ignored.
+    null or empty texts match nothing.  Rows of the same id, and those without
+    one, count as one document each.  Other columns are ignored.
     """
     items = staged(
         benchmark.select(F.col(item_col).alias("item"), same_text(item_text_col).alias("text")).distinct()
@@ -77,7 +78,7 @@ def contaminated(
     runs = (
         seen.join(bounded(asked), "window")
         .groupBy("id", "item", "words", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("windows"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.size(F.collect_set("at")).alias("windows"))
         .withColumn("share", F.least(F.col("windows") + width - 1, F.col("last") - F.col("first") + width) / F.col("words"))
         .filter(F.col("share") >= min_share)
     )
@@ -99,7 +100,8 @@ def contaminated(
 
 def _consistent(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """Keep stretches in which every slot value stands for one value throughout."""
-    found = bounded(staged(stretches, "open-slots")).join(texts, "id").withColumn("theirs", F.slice(slot_values(F.col("text")), F.col("shift") + F.col("first") + 1, F.col("length")))
+    found = bounded(staged(stretches.withColumnRenamed("id", "found_id"), "open-slots"))
+    found = found.join(texts, F.col("found_id").eqNullSafe(F.col("id"))).withColumn("theirs", F.slice(slot_values(F.col("text")), F.col("shift") + F.col("first") + 1, F.col("length")))
     slots = F.filter(
         F.arrays_zip("template", "filled", "theirs"),
         lambda slot: slot["template"].rlike(f"[{PLACEHOLDERS}]"),

@@ -78,44 +78,46 @@ def exact_duplicates(
 
     Texts are equal when ``normalise`` makes them equal; null counts as empty,
     and all empty texts are equal.  Of equal texts the longest original stays,
-    then the one with the smallest id.  Ids must be unique and not null.  An
-    empty table gives an empty result; other columns are ignored.
+    then the one with the smallest id; a null id comes before all others.
+    Repeated rows are one document: each gets a row, and they stay or go
+    together.  An empty table gives an empty result; other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), same_text(text_col).alias("text"), F.input_file_name().alias("file"))
-    facts = texts.select("id", digest(normalise(F.col("text"))).alias("digest"), F.length("text").alias("chars"), "file")
+    texts = texts.select("id", normalise(F.col("text")).alias("text"), F.length("text").alias("chars"), "file")
+    texts = texts.withColumn("digest", digest(F.col("text")))
+    facts = texts.drop("text")
     path = new_folder(spark, "text-digests")
     facts.write.parquet(path)
     kinds = ", ".join(f"{name} {kind}" for name, kind in facts.dtypes)
     state = staged(update_state(spark, path, kinds, new_folder(spark, "digest-state")), "digests")
 
-    found = spark.read.schema(kinds).parquet(path).join(state, "digest")
-    hits = found.filter("group_size > 1").select("id", "digest", "keep_id", "group_size", "chars")
-    same = staged(_compared(hits, texts.select("id", normalise(F.col("text")).alias("text"))), "digest-hits")
-    clashes = same.filter(~F.col("same")).select("digest").distinct()
-    sure = found.join(clashes, "digest", "left_anti")
+    hits = staged(texts.join(state.filter("group_size > 1"), "digest"), "digest-hits")
+    clashes = staged(_clashes(hits), "digest-clashes")
+    sure = spark.read.schema(kinds).parquet(path).join(clashes, "digest", "left_anti").join(state, "digest")
     return (
         sure.select("id", "digest", "keep_id", "keep_file", "group_size")
-        .unionByName(_regrouped(found.join(clashes, "digest", "left_semi"), texts, normalise))
-        .select(F.col("id").alias(id_col), "digest", "keep_id", "keep_file", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"))
+        .unionByName(_regrouped(hits.join(clashes, "digest", "left_semi")))
+        .select(F.col("id").alias(id_col), "digest", "keep_id", "keep_file", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
     )
 
 
-def _compared(hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """Whether each text that met a known digest equals the text that stays.
+def _clashes(hits: DataFrame) -> DataFrame:
+    """Digests that stand for more than one text.
 
-    Members of a large group are dealt to several copies of the text that
-    stays, one for every ``MEMBERS_PER_COPY`` members.
+    Each text that met a known digest is compared with the text that stays.
+    Members of a large group are dealt to several copies of that text, one for
+    every ``MEMBERS_PER_COPY`` members.
     """
     copies = F.ceil(F.col("group_size") / MEMBERS_PER_COPY).cast("long")
-    full = staged(hits.join(texts, "id").withColumn("part", F.pmod(F.xxhash64("id"), copies)), "hit-texts")
-    stays = full.filter("id = keep_id").select("keep_id", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)).alias("part"), F.col("text").alias("kept_text"))
-    members = full.filter("id != keep_id")
-    return members.join(stays, ["keep_id", "part"]).select("digest", (F.col("text") == F.col("kept_text")).alias("same"))
+    stays = F.col("id").eqNullSafe(F.col("keep_id"))
+    one = hits.filter(stays).groupBy("digest", copies.alias("copies")).agg(F.min("text").alias("kept_text"))
+    dealt = one.select("digest", "kept_text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("part"))
+    members = hits.filter(~stays).select("digest", "text", F.pmod(F.xxhash64("id"), copies).alias("part"))
+    return members.join(dealt, ["digest", "part"]).filter("text != kept_text").select("digest").distinct()
 
 
-def _regrouped(rows: DataFrame, texts: DataFrame, normalise: Callable[[Column], Column]) -> DataFrame:
+def _regrouped(rows: DataFrame) -> DataFrame:
     """Group rows whose digest stands for several texts by the texts themselves."""
-    full = rows.select("id", "digest", "chars", "file").join(texts.select("id", normalise(F.col("text")).alias("text")), "id")
-    best = full.groupBy("digest", "text").agg(F.count("*").alias("group_size"), F.min(F.struct((-F.col("chars")).alias("fewer"), "id", "file")).alias("best"))
-    return full.join(best, ["digest", "text"]).select("id", "digest", F.col("best.id").alias("keep_id"), F.col("best.file").alias("keep_file"), "group_size")
+    best = rows.groupBy("digest", "text").agg(F.count("*").alias("group_size"), F.min(F.struct((-F.col("chars")).alias("fewer"), "id", "file")).alias("best"))
+    return rows.drop("group_size").join(best, ["digest", "text"]).select("id", "digest", F.col("best.id").alias("keep_id"), F.col("best.file").alias("keep_file"), "group_size")

@@ -63,6 +63,10 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return out.ravel()
 
 
+def _digest(shingles: bytes) -> bytes:
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def least_overlap(n: int, percent: int) -> int:
     """Shingles that a set of n shares with any set similar enough."""
     return -(-percent * n // 100)
@@ -80,7 +84,7 @@ def signatures(texts: DataFrame, percent: int, width: int) -> DataFrame:
                 least = least_overlap(len(found), percent)
                 order = np.argsort(frequencies.value[_bucket(found)], kind="stable")
                 n.append(len(found))
-                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
+                digests.append(_digest(found.tobytes()))
                 rare.append(found[order[: len(found) - least + min(SHARED, least)]].view(np.int64))
             yield pd.DataFrame({"id": batch["id"], "n": n, "digest": digests, "rare": rare})
 
@@ -157,7 +161,8 @@ def _links(texts: DataFrame, classes: DataFrame, groups: DataFrame, opened: Data
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "digest": batch["digest"], "shingles": [shingle_set(text, width).tobytes() for text in batch["text"]]})
+            found = pd.DataFrame({"id": batch["id"], "digest": batch["digest"], "shingles": [shingle_set(text, width).tobytes() for text in batch["text"]]})
+            yield found[[_digest(x) == digest for x, digest in zip(found["shingles"], found["digest"], strict=True)]]
 
     wanted = roles.select("digest").distinct().join(classes, "digest")
     sets = staged(texts.join(wanted, "id").select("id", "digest", "text").mapInPandas(hashed, f"id {kind}, digest binary, shingles binary"), "opened-sets")
@@ -167,7 +172,7 @@ def _links(texts: DataFrame, classes: DataFrame, groups: DataFrame, opened: Data
         found = [] if asks.all() else links_of_group(frame["id"].tolist(), [np.frombuffer(x, np.uint64) for x in frame["shingles"]], asks, percent)
         return pd.DataFrame(found, columns=["a", "b"])
 
-    return roles.join(sets, "digest").groupBy("group", "part").applyInPandas(check, f"a {kind}, b {kind}")
+    return roles.join(sets.dropDuplicates(["digest"]), "digest").groupBy("group", "part").applyInPandas(check, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,8 +181,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
 
     Two documents link when they share at least ``percent`` of all the distinct
     shingles of ``width`` words that either has.  A null text, or one without
-    words, has no shingles and no links.  Ids must be unique and not null; an
-    empty table gives an empty result; other columns are ignored.
+    words, has no shingles and no links.  Repeated rows get a row each, with the
+    same result.  A row without an id belongs to the component of rows with the
+    same shingles, and to none if there is no such row with an id.  An empty
+    table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = staged(signatures(texts, percent, width), "signatures")

@@ -54,8 +54,8 @@ def repeated_runs(text: str, places: list[int], min_words: int) -> list[tuple[in
 
 
 def later_units(texts: DataFrame) -> DataFrame:
-    """``id`` and ``places`` of all units that stand elsewhere first, from the
-    columns ``rank``, ``id`` and ``text``."""
+    """``id``, ``version`` and ``places`` of all units that stand elsewhere
+    first, from the columns ``rank``, ``id``, ``version`` and ``text``."""
     kinds = dict(texts.dtypes)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,14 +63,15 @@ def later_units(texts: DataFrame) -> DataFrame:
             digests = [unit_digests(text) for text in batch["text"]]
             sizes = [len(x) for x in digests]
             yield pd.DataFrame({
-                "rank": batch["rank"].repeat(sizes), "id": batch["id"].repeat(sizes),
+                "rank": batch["rank"].repeat(sizes), "id": batch["id"].repeat(sizes), "version": batch["version"].repeat(sizes),
                 "place": np.concatenate([np.arange(n) for n in sizes]), "digest": np.concatenate(digests).astype(np.uint64).view(np.int64),
             })
 
-    found = texts.mapInPandas(hashed, f"rank {kinds['rank']}, id {kinds['id']}, place int, digest long")
-    first = found.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("rank", "id", "place")).alias("first")).filter("times > 1")
-    later = found.join(first, "digest").filter(F.struct("rank", "id", "place") != F.col("first"))
-    return later.groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    found = texts.mapInPandas(hashed, f"rank {kinds['rank']}, id {kinds['id']}, version long, place int, digest long")
+    place = F.struct("rank", "id", "version", "place")
+    first = found.groupBy("digest").agg(F.count("*").alias("times"), F.min(place).alias("first")).filter("times > 1")
+    later = found.join(first, "digest").filter(place != F.col("first"))
+    return later.groupBy("id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
 def without_repeats(docs: DataFrame, rank: Column | None = None, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -79,11 +80,12 @@ def without_repeats(docs: DataFrame, rank: Column | None = None, min_words: int
 
     ``rank`` says which occurrence counts as the first, by default that of the
     smallest id; within a document it is the first by place.  Null texts become
-    empty ones; a text of nothing but repeats becomes empty too.  Ids must be
-    unique and not null; other columns are ignored.
+    empty ones; a text of nothing but repeats becomes empty too.  Repeated rows
+    are one document and get a row each with the same text.  A null id comes
+    before all others; other columns are ignored.
     """
     key = F.col(id_col)
-    texts = docs.select(key.alias("id"), (key if rank is None else rank).alias("rank"), same_text(text_col).alias("text"))
+    texts = docs.select(key.alias("id"), (key if rank is None else rank).alias("rank"), same_text(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     places = staged(later_units(texts), "repeated-units")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,5 +98,7 @@ def without_repeats(docs: DataFrame, rank: Column | None = None, min_words: int
                 removed.append([{"start": a, "end": b} for a, b in runs])
             yield pd.DataFrame({"id": batch["id"], "text": kept, "removed": removed})
 
-    joined = texts.select("id", "text").join(places, "id", "left")
+    later = places.withColumnsRenamed({"id": "later_id", "version": "later_version"})
+    same = F.col("id").eqNullSafe(F.col("later_id")) & (F.col("version") == F.col("later_version"))
+    joined = texts.join(later, same, "left").select("id", "text", "places")
     return joined.mapInPandas(cut, f"id {dict(texts.dtypes)['id']}, text string, removed array<struct<start:long,end:long>>").withColumnRenamed("id", id_col)

@@ -52,7 +52,7 @@ def fit(labelled: DataFrame, limit: int = TRAINING_DOCS) -> tuple[dict[str, floa
     if share in (None, 0.0, 1.0):
         return {}, -math.inf if not share else math.inf
     terms = CountVectorizer(inputCol="marks", outputCol="features", binary=True, vocabSize=TERMS, minDF=2).fit(seen)
-    model = LogisticRegression(maxIter=60, regParam=0.003, standardization=False).fit(terms.transform(seen))
+    model = LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.5).fit(terms.transform(seen))
     return dict(zip(terms.vocabulary, model.coefficients.toArray().tolist(), strict=True)), model.intercept
 
 
