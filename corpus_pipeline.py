@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is written as Parquet and read again before the next one starts, so
-a run that dies loses no more than the stage it was in.
+a run that dies loses no more than the stage it was in.  Documents are told
+apart by ``doc_id``; what has none can't be told apart and passes the filters.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.llm.decontamination import contaminated
 from duebook.llm.exact_dedup import exact_duplicates
@@ -28,8 +30,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of all that are equal but for white space."""
-    return _without(docs, exact_duplicates(docs).filter("not kept"))
+    """One document of all that are equal but for white space, and one row of it."""
+    kept = _without(docs, exact_duplicates(docs).filter("not kept"))
+    ids = kept.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    repeated = bounded(staged(ids.filter("rows > 1").select("doc_id"), "repeated"))
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

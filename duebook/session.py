@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # SQL settings every plan of the engine assumes.  Timestamps and dates are read
 # and printed in UTC; AQE re-plans joins from runtime sizes and splits skewed
@@ -83,17 +84,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Rows a side may have to be broadcast on a proven count (see ``bounded``).
-BROADCAST_ROWS = 200_000
+#: Bytes that a side of a join may have to be broadcast (see ``bounded``).
+BROADCAST_BYTES = 32 << 20
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a bounded count proves it has at most
-    ``max_rows`` rows; otherwise unchanged, so the join shuffles both sides
-    and AQE splits skewed partitions.  The count reads at most
-    ``max_rows + 1`` rows of ``df``."""
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def bounded(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast if its rows take at most ``max_bytes`` as
+    text, which one pass over it tells; otherwise unchanged, so that the join
+    shuffles both sides and AQE splits skewed partitions."""
+    size = df.select(F.length(F.to_json(F.struct("*"))).alias("size")).agg(F.sum("size")).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df
