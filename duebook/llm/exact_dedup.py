@@ -20,6 +20,8 @@ from duebook.llm.staging import new_folder, same_text, staged
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
+    # A store per partition would reserve megabytes each for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 #: Members of one group that are compared with one copy of the text that stays.
 MEMBERS_PER_COPY = 1000
