@@ -3,7 +3,7 @@
 An exception names a rule and a customer, a salesman or both; a missing one
 is a wildcard.  A violation without a salesman is matched only by an
 exception without a salesman.  Instead of a theta join against the exception
-list, the three shapes of exception become three equi anti-joins, which stay
+list, the four shapes of exception become four equi anti-joins, which stay
 hash joins however long the list grows (AQE broadcasts them while small).
 """
 
@@ -27,15 +27,8 @@ class ExceptionShapes:
         self.both = ex.filter(cust.isNotNull() & sman.isNotNull()).select("rule_code", "customer_code", "salesman_name")
         self.cust = ex.filter(cust.isNotNull() & sman.isNull()).select("rule_code", "customer_code")
         self.sman = ex.filter(cust.isNull() & sman.isNotNull()).select("rule_code", "salesman_name")
-        self.whole = ex.filter(cust.isNull() & sman.isNull()).select("rule_code")
-
-    @property
-    def whole_rule_codes(self) -> list[str]:
-        """Rules silenced entirely (an exception naming neither customer nor
-        salesman).  Read to the driver: at most one row per rule code."""
-        if not hasattr(self, "_whole_codes"):
-            self._whole_codes = [r[0] for r in self.whole.distinct().limit(10_000).collect()]
-        return self._whole_codes
+        # Rules silenced entirely: at most one row per rule code.
+        self.whole = F.broadcast(ex.filter(cust.isNull() & sman.isNull()).select("rule_code").distinct())
 
     def apply(self, rows: DataFrame, rule_code: str | None = None) -> DataFrame:
         """Drop ``rows`` matched by an active exception of the same rule.
@@ -50,12 +43,8 @@ class ExceptionShapes:
             else:
                 narrowed = shape.filter(F.col("rule_code") == rule_code).select(*keys).distinct()
                 out = out.join(narrowed, keys, "left_anti")
-        silenced = self.whole_rule_codes
-        if silenced:
-            if rule_code is None:
-                out = out.filter(~F.col("rule_code").isin(silenced))
-            elif rule_code in silenced:
-                out = out.limit(0)
+        tagged = out if rule_code is None else out.withColumn("rule_code", F.lit(rule_code))
+        out = tagged.join(self.whole, "rule_code", "left_anti")
         # Joins on named keys move the keys first; keep the caller's order.
         return out.select(*rows.columns)
 

@@ -62,7 +62,7 @@ def r04_stock_dumping(ctx):
         "ratio_pct", F.round(F.try_divide(F.col("amount") * F.lit(100), F.col("avg_exact")), 0).cast("bigint")
     )
     return j.select(
-        *DOC_COLUMNS,
+        *[c for c in DOC_COLUMNS if c != "document_date"],
         F.col("eff_overdue").alias("overdue_days"),
         F.round("avg_exact", 2).cast("decimal(24,2)").alias("avg_value"),
         "ratio_pct",

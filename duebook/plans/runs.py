@@ -102,7 +102,11 @@ class Runs:
         )
 
     def run_list(self, limit: int = 20) -> DataFrame:
-        """Newest runs first with scope size and violation counts."""
+        """The newest runs, newest first."""
+        return self.run_log().orderBy(F.col("request_id").desc()).limit(limit)
+
+    def run_log(self) -> DataFrame:
+        """Every run with scope size and violation counts."""
         counts = self.rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("violations"))
         hits = self.gate_report().groupBy("request_id").agg(F.sum("hits").alias("hits_total"))
         return (
@@ -118,8 +122,6 @@ class Runs:
                 F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
                 F.coalesce("hits_total", F.lit(0)).cast("bigint").alias("hits_total"),
             )
-            .orderBy(F.col("request_id").desc())
-            .limit(limit)
         )
 
     def latest_run(self) -> DataFrame:

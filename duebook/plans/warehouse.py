@@ -6,8 +6,9 @@ before, and "replacing" is a choice made when reading.
 
 * Documents are stored per snapshot *and file*; the current documents of a
   snapshot are those of its winning file in the registry, so a newer file
-  replaces an older one without touching it, and writing a file twice is
-  skipped.
+  replaces an older one without touching it.  Each write goes to a folder of
+  its own that counts once its batch is recorded as complete, so files of a
+  write cut short are stored again, and files already stored are skipped.
 * A run is written to a staging folder by one job and then moved into place
   with one rename per table; a run already published is never rewritten, so
   seeing a request twice changes nothing.  If evaluation fails nothing moves.
@@ -34,6 +35,13 @@ DOCUMENT_COLUMNS = [
     "loyalty_program", "credit_term", "salesman_name", "salesman_type", "beat", "document_type", "document_no",
     "document_date", "amount", "balance", "due_days", "overdue_days", "invoice_status", "source_ignored",
 ]
+DOCUMENT_SCHEMA = (
+    "branch_code string, snapshot_date date, snapshot_type string, file_name string, row_no int, customer_code string, "
+    "customer_name string, channel_type string, outlet_type string, loyalty_program string, credit_term int, "
+    "salesman_name string, salesman_type string, beat string, document_type string, document_no string, "
+    "document_date date, amount decimal(14,2), balance decimal(14,2), due_days int, overdue_days int, "
+    "invoice_status string, source_ignored boolean"
+)
 REGISTRY_COLUMNS = ["file_name", "branch_code", "snapshot_type", "as_on", "received_at", "printed_at", "header_line", "status"]
 
 
@@ -115,25 +123,48 @@ class Warehouse:
         rows.filter(F.col("status") != "ok").write.mode("append").parquet(self.path("quarantine"))
 
     def registry(self) -> DataFrame | None:
-        """Every file ever registered (a file processed twice counts once)."""
+        """Every file ever registered.  A file processed twice counts once, as
+        loadable if it ever was."""
         reg = self.read("files")
-        return None if reg is None else reg.dropDuplicates(["file_name"])
+        if reg is None:
+            return None
+        best = F.max(F.struct((F.col("status") == "ok").alias("loadable"), *REGISTRY_COLUMNS[1:]))
+        return reg.groupBy("file_name").agg(best.alias("r")).select("file_name", "r.*").select(*REGISTRY_COLUMNS)
+
+    def hold_back(self, files: DataFrame) -> None:
+        """Remember arrived files whose lines are still missing."""
+        if files.limit(1).count() > 0:
+            files.write.mode("append").parquet(self.path("waiting_files"))
+
+    def waiting(self) -> DataFrame | None:
+        """Files held back that haven't been registered since."""
+        files, reg = self.read("waiting_files"), self.registry()
+        if files is None or reg is None:
+            return files
+        return files.join(reg.select("file_name"), "file_name", "left_anti").select(*files.columns)
 
     def write_files(self, documents: DataFrame) -> None:
         """Store the documents of loaded files, partitioned by snapshot and
         file; files already stored are skipped."""
-        have = self.read("documents")
-        if have is not None:
-            documents = documents.join(have.select("file_name").distinct(), "file_name", "left_anti")
-        documents.select(*DOCUMENT_COLUMNS).write.mode("append").partitionBy(*SNAPSHOT, "file_name").parquet(
-            self.path("documents")
-        )
-
-    def documents(self) -> DataFrame | None:
+        new = documents.join(self.stored().select("file_name").distinct(), "file_name", "left_anti")
+        batch = uuid.uuid4().hex
+        keys = [*SNAPSHOT, "file_name"]
+        new.select(*DOCUMENT_COLUMNS).repartition(*keys).write.partitionBy(*keys).parquet(self.path(f"documents/batch={batch}"))
+        self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.path("complete_batches"))
+
+    def stored(self) -> DataFrame:
+        """The documents of every file whose write was completed."""
+        complete = self.read("complete_batches")
+        if complete is None:
+            return self.spark.createDataFrame([], DOCUMENT_SCHEMA)
+        docs = self.spark.read.schema(f"{DOCUMENT_SCHEMA}, batch string").parquet(self.path("documents"))
+        return docs.join(complete, "batch", "left_semi").select(*DOCUMENT_COLUMNS)
+
+    def documents(self) -> DataFrame:
         """The current documents: those of each snapshot's winning file."""
-        docs, reg = self.read("documents"), self.registry()
-        if docs is None or reg is None:
-            return None
+        docs, reg = self.stored(), self.registry()
+        if reg is None:
+            return docs.limit(0)
         winners = loading.winning_files(reg).select("file_name")
         return docs.join(winners, "file_name", "left_semi").select(*DOCUMENT_COLUMNS)
 
@@ -142,10 +173,14 @@ class Warehouse:
         return self.read("purged_runs")
 
     def published(self, table: str = "violations") -> DataFrame | None:
-        """A published run table without purged runs."""
-        rows = self.read(table)
+        """A published run table without purged runs and those half moved into place."""
+        rows, runs = self.read(table), self.read("runs")
+        if rows is None or runs is None:
+            return None
+        if table != "runs":
+            rows = rows.join(runs.select("request_id").distinct(), "request_id", "left_semi")
         purged = self.purged()
-        if rows is None or purged is None:
+        if purged is None:
             return rows
         return rows.join(purged.select("request_id").distinct(), "request_id", "left_anti")
 
@@ -158,7 +193,7 @@ class Warehouse:
         staging = self.staging()
         runs.rows.select(*RUN_COLUMNS).write.partitionBy("request_id").parquet(f"{staging}/violations")
         runs.gate_report().write.partitionBy("request_id").parquet(f"{staging}/run_details")
-        runs.run_list(limit=1 << 30).drop("hits_total").write.partitionBy("request_id").parquet(f"{staging}/runs")
+        runs.run_log().drop("hits_total").write.partitionBy("request_id").parquet(f"{staging}/runs")
         done = []
         for part in self.storage.children(f"{staging}/runs"):
             if not part.startswith("request_id="):
@@ -227,5 +262,5 @@ def write_violations_csv(rows: DataFrame, folder: str, request_id, rule_code=Non
     sort, then one writer)."""
     name = f"violations_{rule_code or 'all'}_run{request_id}_{uuid.uuid4().hex[:8]}"
     path = f"{folder.rstrip('/')}/{name}"
-    rows.coalesce(1).write.option("header", True).csv(path)
+    rows.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
     return path

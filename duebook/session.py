@@ -74,16 +74,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where several branches of one plan read the same expensive input;
-    the reliable checkpoint survives the loss of the executors that made it.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 #: Bytes that a side of a join may have to be broadcast (see ``bounded``).
 BROADCAST_BYTES = 32 << 20
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebook.feed import Feed, Ledger
 from duebook.operators import loading
-from duebook.operators.loading import SNAPSHOT
-from duebook.plans.warehouse import DOCUMENT_COLUMNS, Warehouse, stream_source
+from duebook.plans.warehouse import Warehouse, stream_source
 
 
 class ReportLoader:
-    """Applies one micro-batch of arrived files to the warehouse."""
+    """Applies one micro-batch of arrived files to the warehouse.
+
+    A file whose lines haven't arrived is held back and tried again with the
+    next batch."""
 
     def __init__(self, spark: SparkSession, lines: DataFrame, warehouse: Warehouse):
         self.spark = spark
@@ -20,7 +21,11 @@ class ReportLoader:
         self.warehouse = warehouse
 
     def apply(self, files: DataFrame, epoch_id: int) -> None:
-        files = files.dropDuplicates(["file_name"])
+        late = self.warehouse.waiting()
+        files = (files if late is None else files.unionByName(late)).dropDuplicates(["file_name"])
+        there = self.lines.select("file_name").distinct()
+        self.warehouse.hold_back(files.join(there, "file_name", "left_anti").select(*files.columns))
+        files = files.join(there, "file_name", "left_semi").select(*files.columns)
         batch_lines = self.lines.join(files.select("file_name"), "file_name", "left_semi")
         lg = Ledger(Feed(self.spark, {"report_files": files, "report_lines": batch_lines}), materialize=True)
         # Documents first, registry second: a file is current for readers only
@@ -40,6 +45,9 @@ def stream_report_loads(spark: SparkSession, tables: str, root: str, max_files_p
     files = reader.parquet(stream_source(spark, f"{tables}/report_files.parquet"))
     lines = spark.read.parquet(f"{tables}/report_lines.parquet")
     loader = ReportLoader(spark, lines, wh)
+    held = wh.waiting()
+    if held is not None:
+        loader.apply(held, -1)
     query = (
         files.writeStream.foreachBatch(loader.apply)
         .option("checkpointLocation", wh.path("_checkpoints/report_loads"))
@@ -47,7 +55,4 @@ def stream_report_loads(spark: SparkSession, tables: str, root: str, max_files_p
         .start()
     )
     query.awaitTermination()
-    docs = wh.documents()
-    if docs is None:
-        return spark.createDataFrame([], lines.limit(0).select(F.lit(None).cast("string").alias("file_name")).schema)
-    return docs.select(*DOCUMENT_COLUMNS)
+    return wh.documents()

@@ -77,3 +77,53 @@ def test_replay_state_after_the_last_file_is_the_final_state(spark, tables_root)
     cols = ["rule_code", "customer_code", "salesman_name", "document_no", "reason"]
     assert sorted((tuple(r) for r in replayed.select(*cols).collect()), key=repr) == sorted(
         (tuple(r) for r in full.select(*cols).collect()), key=repr)
+
+
+def manifest(spark, path):
+    return spark.read.parquet(f"{path}/report_files.parquet"), spark.read.parquet(f"{path}/report_lines.parquet")
+
+
+def test_documents_of_a_write_cut_short_are_stored_again(spark, tables_root, tmp_path):
+    from duebook.streaming.loads import ReportLoader
+
+    path, wh = str(tables_root / "sf0.001"), Warehouse(spark, str(tmp_path / "wh"))
+    files, lines = manifest(spark, path)
+    part = jobs.load_reports(spark, path).limit(30)
+    part.write.partitionBy("branch_code", "snapshot_date", "snapshot_type", "file_name").parquet(wh.path("documents/batch=lost"))
+    ReportLoader(spark, lines, wh).apply(files, 0)
+    cols = ["file_name", "row_no", "document_no", "balance"]
+    assert rows(wh.documents(), cols) == rows(jobs.load_reports(spark, path), cols)
+
+
+def test_files_wait_for_their_lines_and_refused_files_may_come_first(spark, tables_root, tmp_path):
+    from duebook.streaming.loads import ReportLoader
+
+    path, wh = str(tables_root / "sf0.001"), Warehouse(spark, str(tmp_path / "wh"))
+    files, lines = manifest(spark, path)
+    refused = Ledger(Feed.from_dir(spark, path)).inventory.filter("status != 'ok'").select("file_name")
+    ReportLoader(spark, lines, wh).apply(files.join(refused, "file_name", "left_semi").select(*files.columns), 0)
+    assert wh.documents().count() == 0
+    ReportLoader(spark, lines.limit(0), wh).apply(files, 1)
+    assert wh.documents().count() == 0
+    ReportLoader(spark, lines, wh).apply(files.limit(0), 2)
+    cols = ["file_name", "row_no", "document_no", "balance"]
+    assert rows(wh.documents(), cols) == rows(jobs.load_reports(spark, path), cols)
+
+
+def test_csv_quotes_are_doubled(spark, tmp_path):
+    import csv
+
+    texts = [('Shop "A", North',), ("plain",), ("it's",)]
+    out = write_violations_csv(spark.createDataFrame(texts, "customer_name string"), str(tmp_path), request_id=1)
+    (file,) = (tmp_path / out.rsplit("/", 1)[1]).glob("*.csv")
+    with file.open(newline="") as lines:
+        assert list(csv.reader(lines)) == [["customer_name"], *map(list, texts)]
+
+
+def test_whole_rule_exceptions_and_sales_columns(spark, tables_root):
+    from duebook.operators.exceptions import apply_exceptions
+
+    found = spark.createDataFrame([("R1", "a", "x"), ("R2", "a", None)], "rule_code string, customer_code string, salesman_name string")
+    silent = spark.createDataFrame([(1, "R1", None, None, True)], "exception_id long, rule_code string, customer_code string, salesman_name string, is_active boolean")
+    assert [tuple(r) for r in apply_exceptions(found, silent).collect()] == [("R2", "a", None)]
+    assert "document_date" not in jobs.r04_stock_dumping(spark, str(tables_root / "sf0.001")).columns
