@@ -12,6 +12,7 @@ and lets every rule read only the columns it needs.
 from __future__ import annotations
 
 import uuid
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -67,27 +68,24 @@ class Feed:
         return tables[name]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input splits than the session has task
-    slots (a small table stored in a few large row groups) over all slots.
-
-    A large table has many splits already and is returned unchanged, so the
-    extra shuffle only ever moves a small input."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 class Ledger:
     """Derived tables of one feed."""
 
+    # Look-back sums for the rules that compare with sales, where they aren't those of ``sales``.
+    sales_history = None
+
     def __init__(self, feed: Feed, materialize: bool = False):
         self.feed = feed
         self.spark = feed.spark
         self.materialize = materialize
         self._stage_root = None
 
+    def replaced(self, **tables) -> "Ledger":
+        """A copy with some derived tables or settings replaced; it shares the others."""
+        other = copy(self)
+        vars(other).update(tables)
+        return other
+
     # -- staging ---------------------------------------------------------------
     def stage(self, df: DataFrame, name: str, always: bool = False) -> DataFrame:
         """Write ``df`` once to the shared folder and read it back (when
@@ -96,9 +94,9 @@ class Ledger:
             return df
         if self._stage_root is None:
             self._stage_root = f"{checkpoint_dir(self.spark).rstrip('/')}/duebook-stage-{uuid.uuid4().hex}"
-        path = f"{self._stage_root}/{name}"
+        path = f"{self._stage_root}/{name}-{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return spread(self.spark.read.parquet(path))
+        return self.spark.read.parquet(path)
 
     # -- report files ------------------------------------------------------------
     @cached_property
@@ -122,9 +120,11 @@ class Ledger:
 
     @cached_property
     def bound(self) -> DataFrame:
+        """Data lines with their cells.  What follows groups lines by file, so
+        one shuffle by file before parsing serves all of it."""
         width = reports.header_width(self.inventory.select(F.col("mapped").alias("header_cells")))
         layout = bounded(reports.layouts(self.inventory))
-        return reports.bind_cells(spread(self.lines), layout, width)
+        return reports.bind_cells(self.lines.repartition("file_name"), layout, width)
 
     @cached_property
     def typed(self) -> DataFrame:

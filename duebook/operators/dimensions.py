@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.beats import beat_code, beat_name, is_pp, location
+from duebook.operators.loading import side_keys
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "channel_type", "outlet_type", "loyalty_program")
 
@@ -24,11 +25,6 @@ TYPE_CATEGORIES = [("grocery", "ATTA"), ("fmcg van", "AGARBATHI"), ("convenience
 DEFAULT_CATEGORY = "PCP"
 
 
-def with_arrival(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach each file's arrival time to its rows."""
-    return rows.join(files.select("file_name", "received_at"), "file_name")
-
-
 def salesmen(rows: DataFrame) -> DataFrame:
     """One row per salesman name: latest non-null type offer and first file.
 
@@ -114,7 +110,7 @@ def salesman_categories(salesman_dim: DataFrame, overrides: DataFrame) -> DataFr
         F.max(F.struct("set_at", "category")).getField("category").alias("override")
     )
     return salesman_dim.join(latest, "salesman_name", "left").select(
-        "salesman_name",
+        *side_keys(salesman_dim, "salesman_name"),
         "salesman_type",
         F.coalesce(F.col("override"), category_from_type(F.col("salesman_type"))).alias("category"),
         F.when(F.col("override").isNotNull(), F.lit("override")).otherwise(F.lit("type")).alias("source"),

@@ -17,9 +17,9 @@ SNAPSHOT = ["branch_code", "snapshot_date", "snapshot_type"]
 DOC_KEY = ["customer_code", "document_type", "document_no"]
 
 
-def file_order():
-    """Sort key for applying files in arrival order (ties: file name)."""
-    return F.struct(F.col("received_at"), F.col("file_name"))
+def side_keys(table: DataFrame, *columns: str) -> list[str]:
+    """The columns to join a side table on: also the snapshot, if it is kept per snapshot."""
+    return [c for c in SNAPSHOT if c in table.columns] + list(columns)
 
 
 def loadable_files(inv: DataFrame) -> DataFrame:

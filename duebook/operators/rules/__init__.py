@@ -32,6 +32,8 @@ class RuleContext:
     customers: Callable[[], DataFrame]
     categories: Callable[[], DataFrame]
     pairs: Callable[[], DataFrame]
+    # Sales history by (scope, months, include_current), where it isn't that of ``sales``.
+    history: Callable[[DataFrame, int, bool], DataFrame] | None = None
 
 
 @dataclass(frozen=True)

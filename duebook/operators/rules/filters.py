@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.fmt import param_text, reason
 from duebook.functions.text import starts_with_any
-from duebook.operators.loading import SNAPSHOT
+from duebook.operators.loading import SNAPSHOT, side_keys
 
 DOC_COLUMNS = [*SNAPSHOT, "customer_code", "document_type", "document_no", "salesman_name",
                "document_date", "amount", "balance"]
@@ -84,7 +84,8 @@ def r18_new_customer_risk(ctx):
     seen for the customer (the customer dimension over all loads).
     """
     p = ctx.params
-    first = ctx.customers().select("customer_code", "first_seen_on").filter(F.col("first_seen_on").isNotNull())
+    known = side_keys(ctx.customers(), "customer_code")
+    first = ctx.customers().select(*known, "first_seen_on").filter(F.col("first_seen_on").isNotNull())
     s = ctx.scope.filter(
         (F.col("document_type") == "INV")
         & (F.col("balance") > p.dec("min_balance", 10))
@@ -92,7 +93,7 @@ def r18_new_customer_risk(ctx):
     )
     age = F.datediff("snapshot_date", "first_seen_on")
     return (
-        s.join(first, "customer_code")
+        s.join(first, known)
         .withColumn("oldest_bill_age", age.cast("int"))
         .filter(F.col("oldest_bill_age") <= p.num("new_within_days", 60))
         .select(

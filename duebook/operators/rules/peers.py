@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from duebook.functions.fmt import reason
-from duebook.operators.loading import SNAPSHOT
+from duebook.operators.loading import SNAPSHOT, side_keys
 from duebook.operators.rules.filters import DOC_COLUMNS
 
 SHOP = [*SNAPSHOT, "customer_code"]
@@ -89,10 +89,11 @@ def r06_lost_potential_sale(ctx):
     """Outlets that bought a category recently but were never billed its
     partner category (in the same snapshot)."""
     p = ctx.params
-    cats = ctx.categories().select("salesman_name", "category")
+    known = side_keys(ctx.categories(), "salesman_name")
+    cats = ctx.categories().select(*known, "category")
     inv = ctx.scope.filter((F.col("document_type") == "INV") & F.col("salesman_name").isNotNull())
     billed = (
-        inv.join(cats, "salesman_name")
+        inv.join(cats, known)
         .groupBy(*SHOP, "category")
         .agg(
             F.min("due_days").alias("days_ago"),

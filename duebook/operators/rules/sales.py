@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from duebook.functions.fmt import param_text, reason
-from duebook.operators.loading import SNAPSHOT
+from duebook.operators.loading import SNAPSHOT, side_keys
 from duebook.operators.rules.filters import DOC_COLUMNS
 
 
-def _window_sums(ctx, months: int, include_current: bool):
+def sales_history(sales, scope, months: int, include_current: bool):
     """Per (customer, anchor month): hist over the ``months`` months before the
     anchor, invoices, months present and (optionally) the anchor month's sum."""
-    anchors = ctx.scope.select(F.trunc("snapshot_date", "MM").alias("anchor")).distinct()
-    per_month = ctx.sales().groupBy("customer_code", "month_start").agg(
+    anchors = scope.select(F.trunc("snapshot_date", "MM").alias("anchor")).distinct()
+    per_month = sales.groupBy("customer_code", "month_start").agg(
         F.sum("total_amount").alias("amt"),
         F.sum("invoice_count").alias("inv"),
     )
@@ -40,13 +40,24 @@ def _window_sums(ctx, months: int, include_current: bool):
     )
 
 
+def _history(ctx, months: int, include_current: bool):
+    if ctx.history is not None:
+        return ctx.history(ctx.scope, months, include_current)
+    return sales_history(ctx.sales(), ctx.scope, months, include_current)
+
+
+def _history_keys(history) -> list[str]:
+    """History is kept per month, or per snapshot as it was known then."""
+    return side_keys(history, *(c for c in ("customer_code", "anchor") if c in history.columns))
+
+
 def r04_stock_dumping(ctx):
     """Recent invoices far above the outlet's usual monthly purchases."""
     p = ctx.params
     m = int(p.get("months", 3))
     pct = p.dec("threshold_pct", 10)
     per_invoice = p.text("average_basis", "monthly") == "per_invoice"
-    hist = _window_sums(ctx, m, include_current=False).filter(F.col("months_present") > 0)
+    hist = _history(ctx, m, include_current=False).filter(F.col("months_present") > 0)
     inv = ctx.scope.filter(
         (F.col("document_type") == "INV")
         & (F.col("amount") >= p.dec("min_invoice_amount", 1000))
@@ -55,7 +66,7 @@ def r04_stock_dumping(ctx):
     divisor = F.col("invoices") if per_invoice else F.lit(m)
     avg = F.try_divide(F.col("hist"), divisor)
     big = F.col("amount") * F.lit(100) * divisor > (F.lit(100) + pct) * F.col("hist")
-    j = inv.join(hist, ["customer_code", "anchor"]).filter(
+    j = inv.join(hist, _history_keys(hist)).filter(
         (divisor > 0) & (F.col("hist") > 0) & (F.col("months_present") >= m) & big
     )
     j = j.withColumn("avg_exact", avg).withColumn(
@@ -78,7 +89,7 @@ def r16_sudden_drop(ctx):
     p = ctx.params
     m = int(p.get("months", 3))
     pct = p.dec("drop_below_pct", 50)
-    sums = _window_sums(ctx, m, include_current=True).filter(F.col("months_present") > 0)
+    sums = _history(ctx, m, include_current=True).filter(F.col("months_present") > 0)
     shops = (
         ctx.scope.groupBy(*SNAPSHOT, "customer_code")
         .agg(F.max("salesman_name").alias("salesman_name"))
@@ -87,7 +98,7 @@ def r16_sudden_drop(ctx):
     avg = F.try_divide(F.col("hist"), F.lit(m))
     drop = F.col("current_amount") * F.lit(100 * m) < pct * F.col("hist")
     return (
-        shops.join(sums, ["customer_code", "anchor"])
+        shops.join(sums, _history_keys(sums))
         .filter(F.lit(m > 0) & (F.col("hist") > 0) & drop)
         .select(
             *SNAPSHOT,

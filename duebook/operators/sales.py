@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 SALES_KEY = ["month_start", "customer_code", "salesman_name"]
 
 
-def derive_monthly_sales(rows: DataFrame) -> DataFrame:
-    """``rows``: deduplicated rows of every loadable file, with received_at."""
+def file_sales(rows: DataFrame) -> DataFrame:
+    """Invoices per month, customer and salesman of each file.
+
+    ``rows``: deduplicated rows of every loadable file, with received_at."""
     inv = rows.filter(
         (F.col("document_type") == "INV")
         & F.col("salesman_name").isNotNull()
         & F.col("document_date").isNotNull()
     ).withColumn("month_start", F.trunc("document_date", "MM"))
-    per_file = inv.groupBy("file_name", "received_at", *SALES_KEY).agg(
+    return inv.groupBy("file_name", "received_at", *SALES_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("invoice_count"),
         F.sum("amount").alias("total_amount"),
     )
-    latest = per_file.groupBy(*SALES_KEY).agg(
+
+
+def derive_monthly_sales(rows: DataFrame) -> DataFrame:
+    """The figures of the latest file that has the key."""
+    latest = file_sales(rows).groupBy(*SALES_KEY).agg(
         F.max(F.struct("received_at", "file_name", "invoice_count", "total_amount")).alias("g")
     )
     return latest.select(

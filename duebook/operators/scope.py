@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import starts_with_any
-from duebook.operators.loading import SNAPSHOT
+from duebook.operators.loading import SNAPSHOT, side_keys
 
 SCOPE_COLUMNS = [
     *SNAPSHOT, "customer_code", "document_type", "document_no", "salesman_name",
@@ -29,9 +29,10 @@ def cigarette_salesman(name, settings: dict):
 
 def scope(docs: DataFrame, salesman_dim: DataFrame, beat_dim: DataFrame, settings: dict) -> DataFrame:
     """Documents rules may look at, with tolerance and effective overdue days."""
-    sm = salesman_dim.select("salesman_name", "salesman_type")
+    known = side_keys(salesman_dim, "salesman_name")
+    sm = salesman_dim.select(*known, "salesman_type")
     bt = beat_dim.select(F.col("raw_beat").alias("beat"), "beat_name", "location")
-    d = docs.drop("salesman_type").join(sm, "salesman_name", "left").join(bt, "beat", "left")
+    d = docs.drop("salesman_type").join(sm, known, "left").join(bt, "beat", "left")
 
     tol_days = int(settings.get("pp_tolerance_days") or 0)
     types = settings.get("pp_salesman_types")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.feed import Ledger
-from duebook.operators.exceptions import exception_matches
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules import RULES
 from duebook.operators.scope import cigarette_salesman
@@ -203,21 +202,6 @@ def approx_customer_reach(violations: DataFrame, exact_below: int = 200) -> Data
     )
 
 
-def exception_effect(lg: Ledger, book: RuleBook) -> DataFrame:
-    """Per active exception, the candidate violations it suppresses."""
-    cand = book.candidates().filter(F.col("honours_exceptions"))
-    return exception_matches(cand, lg.feed.rule_exceptions)
-
-
-# The rule catalogue with its implemented flag, as SQL over the catalogue
-# table (used as an independent check of ``rule_list``).
-RULE_LIST_SQL = """
-SELECT rule_code, title, rule_group, severity, is_enabled, needs_sales_data, needs_history, params, sort_order,
-       rule_code IN ({codes}) AS implemented
-FROM rule_catalog
-""".format(codes=", ".join(f"'{c}'" for c in RULES))
-
-
 def rule_list(lg: Ledger) -> DataFrame:
     return lg.feed.rule_catalog.select(
         "rule_code", "title", "rule_group", "severity", "is_enabled", "needs_sales_data", "needs_history",

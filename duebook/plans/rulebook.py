@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from duebook.feed import Ledger
 from duebook.operators.exceptions import ExceptionShapes
-from duebook.operators.loading import SNAPSHOT
 from duebook.operators.params import CatalogRule, Params
 from duebook.operators.rules import RULES, VIOLATION_COLUMNS, RuleContext, to_violations
 
@@ -85,6 +84,7 @@ class RuleBook:
             customers=lambda: lg.customers,
             categories=lambda: lg.categories,
             pairs=lambda: lg.feed.category_pairs,
+            history=lg.sales_history,
         )
 
     def candidates_of(self, code: str, scope: DataFrame | None = None) -> DataFrame:
@@ -144,7 +144,3 @@ class RuleBook:
 def empty_violations(ledger: Ledger) -> DataFrame:
     schema = ", ".join(f"{c} {t}" for c, t in VIOLATION_COLUMNS)
     return ledger.spark.createDataFrame([], schema)
-
-
-def snapshots_of(scope: DataFrame) -> DataFrame:
-    return scope.select(*SNAPSHOT).distinct()

@@ -21,12 +21,14 @@ before, and "replacing" is a choice made when reading.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators import loading
 from duebook.operators.loading import SNAPSHOT
+from duebook.operators.rules import VIOLATION_COLUMNS
 from duebook.plans.rulebook import RuleBook
 from duebook.plans.runs import RUN_COLUMNS, Runs
 
@@ -42,6 +44,7 @@ DOCUMENT_SCHEMA = (
     "document_date date, amount decimal(14,2), balance decimal(14,2), due_days int, overdue_days int, "
     "invoice_status string, source_ignored boolean"
 )
+VIOLATION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in VIOLATION_COLUMNS)
 REGISTRY_COLUMNS = ["file_name", "branch_code", "snapshot_type", "as_on", "received_at", "printed_at", "header_line", "status"]
 
 
@@ -218,27 +221,33 @@ class Warehouse:
             ids = self.spark.createDataFrame([(int(r),) for r in request_ids], "request_id bigint")
             ids.write.mode("append").parquet(self.path("purged_runs"))
 
-    # -- backfill -------------------------------------------------------------------
+    # -- evaluations that resume ------------------------------------------------------
+    def resume(self, name: str, todo: DataFrame, schema: str, evaluate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of ``evaluate`` for all of ``todo``, of which only what no
+        completed pass holds is evaluated now, as one new pass.
+
+        The rows carry the columns of ``todo``.  A pass counts once its units
+        are recorded after the write, so a restart neither loses nor doubles."""
+        keys = todo.columns
+        done = self.read(f"{name}_done")
+        new = todo if done is None else todo.join(done, keys, "left_anti")
+        if done is None or not new.isEmpty():
+            pass_id = f"p{uuid.uuid4().hex}"
+            evaluate(new).write.parquet(self.path(f"{name}/pass={pass_id}"))
+            new.withColumn("pass", F.lit(pass_id)).write.mode("append").parquet(self.path(f"{name}_done"))
+        done = self.read(f"{name}_done").dropDuplicates(keys)
+        rows = self.spark.read.schema(f"{schema}, pass string").parquet(self.path(name))
+        return rows.join(done, [*keys, "pass"], "left_semi").drop("pass")
+
     def backfill(self, book: RuleBook) -> DataFrame:
-        """Evaluate the rule book for every loaded snapshot not yet completed,
-        as one pass partitioned by snapshot and rule, and return every
-        completed pass's rows.  A snapshot counts as done only after its pass
-        is written, so a restart resumes without doubling."""
+        """The rule book's rows of every loaded snapshot."""
         lg = book.ledger
-        done = self.read("backfill_done")
-        snaps = lg.winners.select(*SNAPSHOT)
-        todo = snaps if done is None else snaps.join(done.select(*SNAPSHOT), SNAPSHOT, "left_anti")
-        if todo.limit(1).count() > 0:
-            pass_id = uuid.uuid4().hex
+
+        def evaluate(todo: DataFrame) -> DataFrame:
             docs = lg.documents.join(todo, SNAPSHOT, "left_semi")
-            scope = lg.stage(lg.scope_of(docs), "backfill_scope")
-            book.violations(scope).write.partitionBy(*SNAPSHOT, "rule_code").parquet(
-                self.path(f"backfill/pass={pass_id}")
-            )
-            todo.withColumn("pass", F.lit(pass_id)).write.mode("append").parquet(self.path("backfill_done"))
-        done = self.read("backfill_done").dropDuplicates(SNAPSHOT)
-        rows = self.spark.read.parquet(self.path("backfill"))
-        return rows.join(done, [*SNAPSHOT, "pass"], "left_semi").drop("pass")
+            return book.violations(lg.stage(lg.scope_of(docs), "backfill_scope"))
+
+        return self.resume("backfill", lg.winners.select(*SNAPSHOT), VIOLATION_SCHEMA, evaluate)
 
 
 def purge_published_runs(warehouse: Warehouse, months: int = 6, now=None) -> list[int]:

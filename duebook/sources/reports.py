@@ -106,11 +106,6 @@ def file_heads(lines: DataFrame) -> DataFrame:
     )
 
 
-def locate_headers(lines: DataFrame) -> DataFrame:
-    """One row per file that has a header: header_line and its raw cells."""
-    return file_heads(lines).filter(F.col("header_line").isNotNull()).drop("printed_at")
-
-
 def inventory(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per arrived file: header line, print stamp, report date, load status and
     the canonical column names of its header (``mapped``)."""

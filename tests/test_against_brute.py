@@ -262,3 +262,28 @@ def test_duplicate_lines_and_superseded_files(world):
             want.add((name, "replaced", None, by_snap[(f["branch_code"], f["as_on"], f["snapshot_type"])]))
     got = {(r["file_name"], r["outcome"], r["reason"], r["winner_file"]) for r in jobs.superseded_files(spark, path).collect()}
     assert got == want
+
+
+def as_of(world, last):
+    """The world when the file ``last`` had arrived, its scope cut to that file's snapshot."""
+    inv = {n: f for n, f in world["inv"].items() if (f["received_at"], n) <= (last["received_at"], last["file_name"])}
+    typed = [r for r in world["typed"] if r["file_name"] in inv]
+    win, docs = brute.load(inv, typed)
+    sm = brute.salesmen(inv, typed)
+    here = (last["branch_code"], last["as_on"], last["snapshot_type"])
+    scope = brute.scope([d for d in docs if brute.snap(d) == here], sm, world["bt"], world["settings"])
+    sales = brute.merged_sales(rows_of(world["path"], "sales_uploads"), brute.derived_sales(inv, typed))
+    return {**world, "inv": inv, "typed": typed, "win": win, "sm": sm, "sc": scope, "sales": sales,
+            "cust": brute.customers(inv, typed)}
+
+
+def test_each_replayed_run_knows_only_what_had_arrived(world):
+    from duebook import jobs
+
+    got = {}
+    for r in jobs.load_and_run(world["lg"].spark, str(world["path"])).collect():
+        key = doc_key(r) if r["rule_code"][:3] != "R16" else (*doc_key(r)[:3], r["customer_code"])
+        got.setdefault(r["rule_code"], []).append(key)
+    states = [as_of(world, f) for f in world["win"].values()]
+    for code in ("R04_STOCK_DUMPING", "R09_OVER_30_DAY_INVOICE", "R16_SUDDEN_DROP", "R18_NEW_CUSTOMER_RISK"):
+        assert sorted(got.get(code, [])) == sorted(k for state in states for k in expected(state, code)), code

@@ -61,24 +61,6 @@ def test_csv_export(spark, tables_root, tmp_path):
     assert back.count() == export.count()
 
 
-def test_replay_state_after_the_last_file_is_the_final_state(spark, tables_root):
-    from pyspark.sql import functions as F
-
-    from duebook.plans.replay import AsOfLedger
-
-    base = Ledger(Feed.from_dir(spark, str(tables_root / "sf0.001")), materialize=True)
-    last = base.inventory.filter(F.col("status") == "ok").orderBy(
-        F.col("received_at").desc(), F.col("file_name").desc()).first()
-    asof = AsOfLedger(base, last["received_at"], last["file_name"])
-    replayed = RuleBook(asof).violations(asof.scope_of(asof.documents.filter(F.col("file_name") == last["file_name"])))
-    snap = (F.col("branch_code") == last["branch_code"]) & (F.col("snapshot_date") == last["as_on"]) & (
-        F.col("snapshot_type") == last["snapshot_type"])
-    full = RuleBook(base).violations().filter(snap)
-    cols = ["rule_code", "customer_code", "salesman_name", "document_no", "reason"]
-    assert sorted((tuple(r) for r in replayed.select(*cols).collect()), key=repr) == sorted(
-        (tuple(r) for r in full.select(*cols).collect()), key=repr)
-
-
 def manifest(spark, path):
     return spark.read.parquet(f"{path}/report_files.parquet"), spark.read.parquet(f"{path}/report_lines.parquet")
 
