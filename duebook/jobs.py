@@ -8,6 +8,8 @@ fall back to the newest run and the busiest customer of that run.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from duebook.feed import Feed, Ledger
 from duebook.operators import dimensions, loading, params, sales
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules import RULES
-from duebook.plans import audit
+from duebook.plans import audit, followup, receivables, replay
 from duebook.plans.reports import Reports
 from duebook.plans.rulebook import RuleBook
 from duebook.plans.runs import Runs
+from duebook.plans.warehouse import Warehouse, purge_published_runs, read_violations_csv, write_violations_csv
+from duebook.session import checkpoint_dir
 from duebook.sources import reports as report_source
 
 
@@ -26,6 +30,16 @@ def ledger(spark: SparkSession, path: str, materialize: bool = True) -> Ledger:
     return Ledger(Feed.from_dir(spark, path), materialize=materialize)
 
 
+def fresh_root(spark: SparkSession, name: str) -> str:
+    """A new folder under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/duebook-{name}-{uuid4().hex}"
+
+
+def warehouse(spark: SparkSession, root: str | None, name: str) -> Warehouse:
+    """The warehouse at ``root``, or a new one for this call."""
+    return Warehouse(spark, root or fresh_root(spark, name))
+
+
 # -- report files ------------------------------------------------------------------
 def report_file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """Per arrived file: header line, print stamp, report date, status, data lines."""
@@ -65,16 +79,20 @@ def superseded_files(spark: SparkSession, path: str) -> DataFrame:
     return loading.superseded_files(lg.inventory, lg.winners)
 
 
-def load_reports(spark: SparkSession, path: str) -> DataFrame:
-    """The document fact: one row per document of each snapshot's current file."""
-    lg = ledger(spark, path, materialize=False)
-    d = lg.documents
-    return d.select(
-        *SNAPSHOT, "file_name", "row_no", "customer_code", "customer_name", "channel_type", "outlet_type",
-        "loyalty_program", "credit_term", "salesman_name", "salesman_type", "beat", "document_type",
-        "document_no", "document_date", "amount", "balance", "due_days", "overdue_days", "invoice_status",
-        "source_ignored",
-    )
+def load_reports(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Load all files into the warehouse at ``root``, dimensions and sales too.
+
+    Returns the document fact: one row per document of each snapshot's current file."""
+    wh = warehouse(spark, root, "reports")
+    wh.load(ledger(spark, path))
+    return wh.documents()
+
+
+def publish_warehouse(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Store documents, dimensions, snapshots and sales; what each stored table holds."""
+    wh = warehouse(spark, root, "reports")
+    wh.load(ledger(spark, path))
+    return wh.contents()
 
 
 # -- dimensions and sales ----------------------------------------------------------
@@ -94,8 +112,11 @@ def derive_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
     return ledger(spark, path, materialize=False).derived_sales
 
 
-def merge_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
-    return ledger(spark, path, materialize=False).sales
+def merge_monthly_sales(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Uploaded sales over derived ones, stored as a new version of the sales table."""
+    wh = warehouse(spark, root, "sales")
+    wh.store({"monthly_sales": ledger(spark, path, materialize=False).sales})
+    return wh.table("monthly_sales")
 
 
 def customer_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -232,9 +253,11 @@ def r18_new_customer_risk(spark, path):
     return rule_rows(spark, path, "R18_NEW_CUSTOMER_RISK")
 
 
-def backfill_rule_book(spark: SparkSession, path: str) -> DataFrame:
-    """The whole rule book over every loaded snapshot in one job."""
-    return RuleBook(ledger(spark, path)).violations()
+def backfill_rule_book(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """The whole rule book over every loaded snapshot in one job.
+
+    A backfill into the same ``root`` evaluates only new snapshots."""
+    return warehouse(spark, root, "backfill").backfill(RuleBook(ledger(spark, path)))
 
 
 def exception_effect(spark: SparkSession, path: str) -> DataFrame:
@@ -267,9 +290,21 @@ def runs(spark: SparkSession, path: str) -> Runs:
     return Runs(ledger(spark, path))
 
 
-def run_rule_book(spark: SparkSession, path: str) -> DataFrame:
-    """Every run request's violations, tagged with the request."""
-    return runs(spark, path).rows
+def published_runs(spark: SparkSession, path: str, root: str | None = None) -> Warehouse:
+    """A warehouse that holds the run of every request."""
+    wh = warehouse(spark, root, "runs")
+    wh.publish_runs(runs(spark, path))
+    return wh
+
+
+def run_rule_book(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Publish the run of every request; their violations, tagged with the request."""
+    return published_runs(spark, path, root).published("violations")
+
+
+def run_detail_log(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """When and with which parameters each rule of each published run ran."""
+    return published_runs(spark, path, root).run_detail_log()
 
 
 def rule_gate_report(spark: SparkSession, path: str) -> DataFrame:
@@ -288,8 +323,11 @@ def run_for_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return Runs(ledger(spark, path, materialize=False)).run_for_snapshot()
 
 
-def purge_old_runs(spark: SparkSession, path: str, now=None) -> DataFrame:
-    return runs(spark, path).purge_old_runs(now)
+def purge_old_runs(spark: SparkSession, path: str, now=None, root: str | None = None) -> DataFrame:
+    """Retire published runs older than six months; the runs that remain."""
+    wh = published_runs(spark, path, root)
+    purge_published_runs(wh, now=now)
+    return wh.published("runs").select("request_id", "requested_at", "violations")
 
 
 # -- read-side reports -----------------------------------------------------------------
@@ -309,8 +347,13 @@ def violation_totals(spark, path, **filters):
     return _reports(spark, path).violation_totals(**filters)
 
 
-def export_violations_csv(spark, path, **filters):
-    return _reports(spark, path).export_rows(**filters)
+def export_violations_csv(spark, path, folder=None, request_id=None, rule_code=None, **filters):
+    """Write one run's violations to a CSV file below ``folder``; the file's rows."""
+    page = _reports(spark, path).of(request_id)
+    rows = page.export_rows(rule_code=rule_code, **filters)
+    run = request_id or next(iter(page.runs.latest_run().first() or ()), "none")
+    file = write_violations_csv(rows, folder or fresh_root(spark, "exports"), run, rule_code)
+    return read_violations_csv(spark, file, rows.schema)
 
 
 def dashboard_run(spark, path):
@@ -358,15 +401,6 @@ def run_diff(spark, path, old_request=None, new_request=None):
 
 
 # -- continuous loading, serving and replay ------------------------------------------------
-def fresh_root(spark: SparkSession, name: str) -> str:
-    """A new warehouse folder under the session's shared checkpoint folder."""
-    import uuid
-
-    from duebook.session import checkpoint_dir
-
-    return f"{checkpoint_dir(spark).rstrip('/')}/duebook-{name}-{uuid.uuid4().hex}"
-
-
 def stream_report_loads(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Load every arrived report file as a stream; the loaded documents."""
     from duebook.streaming.loads import stream_report_loads as run
@@ -392,13 +426,46 @@ def stream_run_requests(spark: SparkSession, path: str, root: str | None = None)
 def load_and_run(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Replay the arrival log file by file, running the rule book on each
     loaded snapshot as the warehouse stood then; the runs kept at the end."""
-    from duebook.plans.replay import load_and_run as replay
-    from duebook.plans.warehouse import Warehouse
-
-    wh = Warehouse(spark, root or fresh_root(spark, "load-and-run"))
-    return replay(ledger(spark, path), wh)
+    return replay.load_and_run(ledger(spark, path), warehouse(spark, root, "load-and-run"))
 
 
 def salesman_aging_buckets(spark: SparkSession, path: str) -> DataFrame:
     """Open balance per snapshot and salesman by effective-overdue bucket."""
     return audit.salesman_aging_buckets(ledger(spark, path))
+
+
+# -- receivables over time, and what becomes of flags ------------------------------------
+def receivables_rollforward(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer's receivables from one report to the next."""
+    return receivables.receivables_rollforward(ledger(spark, path, materialize=False))
+
+
+def derived_collections(spark: SparkSession, path: str) -> DataFrame:
+    """Payments on documents, as two consecutive reports show them."""
+    return receivables.derived_collections(ledger(spark, path, materialize=False))
+
+
+def customer_credit_exposure(spark: SparkSession, path: str) -> DataFrame:
+    """Open balances against credit terms, ranked for a credit hold."""
+    return receivables.customer_credit_exposure(ledger(spark, path, materialize=False))
+
+
+def category_affinity(spark: SparkSession, path: str) -> DataFrame:
+    """Product categories that outlets buy together."""
+    lg = ledger(spark, path)
+    return sales.category_affinity(lg.stage(lg.sales, "sales"), lg.categories, lg.feed.category_pairs)
+
+
+def salesman_worklists(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """One list of flagged bills and shops per branch and salesman, written to ``folder``."""
+    return followup.salesman_worklists(ledger(spark, path), folder or fresh_root(spark, "worklists"))
+
+
+def rule_flag_persistence(spark: SparkSession, path: str) -> DataFrame:
+    """How many flags of a snapshot are still open in the next one."""
+    return followup.rule_flag_persistence(ledger(spark, path))
+
+
+def rule_what_if(spark: SparkSession, path: str, rules: dict | None = None, settings: dict | None = None) -> DataFrame:
+    """Hits and exposure under the stored thresholds and under changed ones."""
+    return followup.rule_what_if(ledger(spark, path), rules, settings)

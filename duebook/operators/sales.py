@@ -88,3 +88,41 @@ def customer_sales(sales: DataFrame, months: int = 6) -> DataFrame:
         .filter(F.col("rn") <= months)
         .drop("rn")
     )
+
+
+def category_affinity(sales: DataFrame, categories: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Which product categories the same customers buy, by sales.
+
+    A row without a category takes its salesman's.  Customers with the same set
+    of categories are counted together, so pairs are formed once per set."""
+    known = categories.select("salesman_name", F.col("category").alias("implied"))
+    baskets = (
+        sales.join(known, "salesman_name", "left")
+        .withColumn("category", F.coalesce("category", "implied"))
+        .filter(F.col("category").isNotNull())
+        .groupBy("customer_code")
+        .agg(F.array_sort(F.collect_set("category")).alias("bought"))
+        .groupBy("bought")
+        .agg(F.count("*").alias("n"))
+    )
+    bought = baskets.select("n", "bought", F.explode("bought").alias("category"))
+    buyers = bought.groupBy("category").agg(F.sum("n").alias("customers"))
+    together = (
+        bought.select("n", "category", F.explode("bought").alias("expects_category"))
+        .filter("category <> expects_category")
+        .groupBy("category", "expects_category")
+        .agg(F.sum("n").alias("customers_both"))
+    )
+    listed = pairs.select("category", "expects_category").distinct().withColumn("is_listed", F.lit(True))
+    return (
+        together.join(buyers, "category")
+        .join(buyers.select(F.col("category").alias("expects_category"), F.col("customers").alias("expected")), "expects_category")
+        .join(listed, ["category", "expects_category"], "left")
+        .crossJoin(F.broadcast(baskets.agg(F.sum("n").alias("everyone"))))
+        .select(
+            "category", "expects_category", "customers", "customers_both",
+            (F.col("customers_both") / F.col("customers")).alias("confidence"),
+            (F.col("customers_both") * F.col("everyone") / (F.col("customers") * F.col("expected"))).alias("lift"),
+            F.coalesce("is_listed", F.lit(False)).alias("is_listed"),
+        )
+    )

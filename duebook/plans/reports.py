@@ -57,15 +57,16 @@ class Reports:
             )
         )
 
-    def _request(self, request_id):
-        """A run id: the given one, else the latest run (a one-row frame)."""
-        if request_id is not None:
-            return self.ledger.spark.range(1).select(F.lit(int(request_id)).cast("bigint").alias("request_id"))
-        return self.runs.default_request()
+    def of(self, request_id=None) -> "Reports":
+        """Reports over one run alone: the given one, else the latest."""
+        if request_id is None:
+            latest = self.runs.latest_run().first()
+            return Reports(self.ledger, self.runs.only(*(latest[:1] if latest else ())))
+        return Reports(self.ledger, self.runs.only(int(request_id)))
 
     def search(self, request_id=None, rule_code=None, salesman_name=None, severity=None, q=None) -> DataFrame:
         """Rows of one run's violation view passing the search filters."""
-        v = self.violation_view().join(self._request(request_id), "request_id", "left_semi")
+        v = self.of(request_id).violation_view()
         if rule_code is not None:
             v = v.filter(F.col("rule_code") == rule_code)
         if salesman_name is not None:
@@ -222,7 +223,7 @@ class Reports:
         )
 
     def salesmen_search(self, request_id=None, q: str = "") -> DataFrame:
-        s = self.salesmen_summary().join(self._request(request_id), "request_id", "left_semi")
+        s = self.of(request_id).salesmen_summary()
         if q:
             needle = F.lit(q.lower())
             s = s.filter(
@@ -235,7 +236,7 @@ class Reports:
     def busiest_customer(self, request_id=None) -> DataFrame:
         """The customer with the most documents in a run's snapshot (ties:
         smallest code), as a one-row frame; the default customer page."""
-        snap = self.runs.runs.join(self._request(request_id), "request_id", "left_semi").select(*SNAPSHOT)
+        snap = self.of(request_id).runs.runs.select(*SNAPSHOT)
         return (
             self.ledger.documents.join(snap, SNAPSHOT, "left_semi")
             .groupBy("customer_code").agg(F.count(F.lit(1)).alias("n"))
@@ -247,7 +248,7 @@ class Reports:
     def customer_documents(self, request_id=None, customer_code=None) -> DataFrame:
         """A customer's documents in a run's snapshot (scope not applied),
         newest first with undated documents first."""
-        snap = self.runs.runs.join(self._request(request_id), "request_id", "left_semi").select(*SNAPSHOT)
+        snap = self.of(request_id).runs.runs.select(*SNAPSHOT)
         who = (
             self.ledger.spark.range(1).select(F.lit(customer_code).alias("customer_code"))
             if customer_code is not None
@@ -263,7 +264,7 @@ class Reports:
         )
 
     def customer_violations(self, request_id=None, customer_code=None) -> DataFrame:
-        v = self.violation_view().join(self._request(request_id), "request_id", "left_semi")
+        v = self.of(request_id).violation_view()
         who = (
             self.ledger.spark.range(1).select(F.lit(customer_code).alias("customer_code"))
             if customer_code is not None
@@ -300,7 +301,7 @@ class Reports:
         if old_request is None or new_request is None:
             old_request, new_request = self.default_diff_pair()
         key = ["rule_code", "customer_code", "salesman_name", "document_no"]
-        rows = self.runs.rows.filter(F.col("request_id").isin(old_request, new_request)).withColumn(
+        rows = self.runs.only(old_request, new_request).rows.withColumn(
             "side", F.when(F.col("request_id") == new_request, F.lit("new")).otherwise(F.lit("old"))
         )
         g = rows.groupBy(*key).agg(

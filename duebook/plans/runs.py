@@ -8,6 +8,7 @@ extra and each still gets its own rows.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -26,15 +27,21 @@ RUN_COLUMNS = [
 class Runs:
     """The runs of a ledger's run requests."""
 
-    def __init__(self, ledger: Ledger):
+    def __init__(self, ledger: Ledger, requests: DataFrame | None = None):
         self.ledger = ledger
+        self.requests = ledger.feed.run_requests if requests is None else requests
         self.book = RuleBook(ledger)
+        self.started_at = self.finished_at = None
+
+    def only(self, *request_ids: int) -> "Runs":
+        """The runs of these requests; no other run is evaluated for them."""
+        return Runs(self.ledger, self.requests.filter(F.col("request_id").isin(list(request_ids))))
 
     @cached_property
     def runs(self) -> DataFrame:
         """Requests whose snapshot is loaded (one run each)."""
         snaps = self.ledger.winners.select(*SNAPSHOT)
-        return self.ledger.feed.run_requests.join(snaps, SNAPSHOT, "left_semi").select(
+        return self.requests.join(snaps, SNAPSHOT, "left_semi").select(
             "request_id", *SNAPSHOT, "rule_codes", "requested_at"
         )
 
@@ -42,7 +49,7 @@ class Runs:
     def unknown_requests(self) -> DataFrame:
         """Requests naming a snapshot that was never loaded (they publish nothing)."""
         snaps = self.ledger.winners.select(*SNAPSHOT)
-        return self.ledger.feed.run_requests.join(snaps, SNAPSHOT, "left_anti")
+        return self.requests.join(snaps, SNAPSHOT, "left_anti")
 
     @cached_property
     def scope(self) -> DataFrame:
@@ -54,6 +61,7 @@ class Runs:
     @cached_property
     def rows(self) -> DataFrame:
         """Every run's violations, tagged with its request."""
+        self.started_at = datetime.now(timezone.utc)
         v = self.book.violations(self.scope)
         wanted = F.col("rule_codes").isNull() | F.array_contains(F.col("rule_codes"), F.col("rule_code"))
         rows = (
@@ -63,7 +71,9 @@ class Runs:
         )
         # Reports read the run rows several times (hits, totals, views):
         # evaluate the rule book once.
-        return self.ledger.stage(rows, "run_rows")
+        rows = self.ledger.stage(rows, "run_rows")
+        self.finished_at = datetime.now(timezone.utc)
+        return rows
 
     @cached_property
     def scope_rows(self) -> DataFrame:
@@ -136,7 +146,7 @@ class Runs:
         """Runs kept by a retention of ``months`` calendar months before ``now``
         (default: the latest request time), with their violation counts."""
         if now is None:
-            now = self.ledger.feed.run_requests.agg(F.max("requested_at")).first()[0]
+            now = self.requests.agg(F.max("requested_at")).first()[0]
         if now is None:
             return self.runs.limit(0).select("request_id", "requested_at", F.lit(0).cast("bigint").alias("violations"))
         cutoff = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(months)} MONTHS")
@@ -147,7 +157,3 @@ class Runs:
             "requested_at",
             F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
         )
-
-    def default_request(self) -> DataFrame:
-        """The request id dashboards show by default (the latest run), as a one-row frame."""
-        return self.latest_run().select("request_id")

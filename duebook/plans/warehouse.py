@@ -9,28 +9,32 @@ before, and "replacing" is a choice made when reading.
   replaces an older one without touching it.  Each write goes to a folder of
   its own that counts once its batch is recorded as complete, so files of a
   write cut short are stored again, and files already stored are skipped.
-* A run is written to a staging folder by one job and then moved into place
-  with one rename per table; a run already published is never rewritten, so
-  seeing a request twice changes nothing.  If evaluation fails nothing moves.
+* Runs, backfills and replays are written in passes, each into folders of its
+  own, and recorded when complete.  Readers take only completed passes: what a
+  failure cut short is evaluated again, and what is done is never done twice.
+* Dimensions, monthly sales and the snapshot list are stored as versions;
+  readers take the newest complete one.
 * Retention appends purged request ids to a log that every reader applies.
-* A backfill writes each pass into its own folder and records the snapshots it
-  completed; readers take only completed passes, so a pass cut short by a
-  failure is ignored and its snapshots are evaluated again.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.feed import Ledger
 from duebook.operators import loading
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules import VIOLATION_COLUMNS
+from duebook.plans.audit import snapshot_list
 from duebook.plans.rulebook import RuleBook
-from duebook.plans.runs import RUN_COLUMNS, Runs
+from duebook.plans.runs import Runs
 
 DOCUMENT_COLUMNS = [
     *SNAPSHOT, "file_name", "row_no", "customer_code", "customer_name", "channel_type", "outlet_type",
@@ -45,9 +49,19 @@ DOCUMENT_SCHEMA = (
     "invoice_status string, source_ignored boolean"
 )
 VIOLATION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in VIOLATION_COLUMNS)
+RUN_TABLES = {
+    "violations": f"request_id bigint, {VIOLATION_SCHEMA}",
+    "run_details": "request_id bigint, rule_code string, status string, hits bigint, message string, params string, ms bigint",
+    "runs": "request_id bigint, branch_code string, snapshot_date date, snapshot_type string, requested_at timestamp, status string, "
+            "scope_rows bigint, violations bigint, global_params string, started_at timestamp, finished_at timestamp",
+}
 REGISTRY_COLUMNS = ["file_name", "branch_code", "snapshot_type", "as_on", "received_at", "printed_at", "header_line", "status"]
 
 
+def columns_of(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
 class Storage:
     """Folder operations through the Hadoop file system of the session."""
 
@@ -85,12 +99,6 @@ class Storage:
             raise OSError(f"could not move {src} to {dst}")
         return True
 
-    def delete_staging(self, path: str) -> None:
-        """Delete a staging folder this process created in this run."""
-        p, fs = self._fs(path)
-        if fs.exists(p):
-            fs.delete(p, True)
-
 
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a glob
@@ -115,9 +123,6 @@ class Warehouse:
             return None
         return self.spark.read.parquet(p)
 
-    def staging(self) -> str:
-        return self.path(f"_staging/{uuid.uuid4().hex}")
-
     # -- loading -----------------------------------------------------------------
     def register_files(self, inventory: DataFrame) -> None:
         """Append arrived files to the registry and refused ones to quarantine."""
@@ -176,50 +181,111 @@ class Warehouse:
         return self.read("purged_runs")
 
     def published(self, table: str = "violations") -> DataFrame | None:
-        """A published run table without purged runs and those half moved into place."""
-        rows, runs = self.read(table), self.read("runs")
-        if rows is None or runs is None:
+        """A table of the published runs (see ``RUN_TABLES``), without purged ones."""
+        done, purged = self.read("published_runs"), self.purged()
+        if done is None:
+            return None
+        done = done.groupBy("request_id").agg(F.min("pass").alias("pass"))
+        if purged is not None:
+            done = done.join(purged, "request_id", "left_anti")
+        rows = self.spark.read.schema(f"{RUN_TABLES[table]}, pass string").parquet(self.path(table))
+        return rows.join(done, ["request_id", "pass"], "left_semi").drop("pass").select(*columns_of(RUN_TABLES[table]))
+
+    def publish_runs(self, runs: Runs) -> None:
+        """Store the violations, run rows and rule details of runs not yet published.
+
+        All go to folders of one new pass.  Readers see it once its requests are
+        recorded, after the last write: nothing of a run that failed shows."""
+        done = self.read("published_runs")
+        new = runs.runs.select("request_id")
+        new = new if done is None else new.join(done, "request_id", "left_anti")
+        pass_id = f"p{uuid.uuid4().hex}"
+
+        def write(rows: DataFrame, table: str, *spread: str) -> None:
+            rows = rows.join(new, "request_id", "left_semi").select(*columns_of(RUN_TABLES[table]))
+            if spread:
+                rows = rows.repartition(*spread)
+            rows.write.partitionBy("request_id").parquet(self.path(f"{table}/pass={pass_id}"))
+
+        write(runs.rows, "violations", "request_id", "rule_code")
+        times = {"started_at": F.lit(runs.started_at), "finished_at": F.lit(runs.finished_at)}
+        spent = int((runs.finished_at - runs.started_at).total_seconds() * 1000)
+        given = runs.ledger.feed.rule_catalog.select("rule_code", "params")
+        details = runs.gate_report().join(given, "rule_code", "left").withColumn("ms", F.when(F.col("status") == "success", F.lit(spent)))
+        write(details, "run_details", "request_id")
+        settings = F.lit(json.dumps(runs.ledger.settings))
+        write(runs.run_log().withColumns({**times, "global_params": settings}), "runs", "request_id")
+        runs.unknown_requests.select("request_id", *SNAPSHOT, "requested_at").write.mode("append").parquet(self.path("unknown_requests"))
+        new.withColumn("pass", F.lit(pass_id)).write.mode("append").parquet(self.path("published_runs"))
+
+    def run_detail_log(self) -> DataFrame | None:
+        """Per run and rule: status, hits, parameters and times, as stored with the run."""
+        details, runs = self.published("run_details"), self.published("runs")
+        if details is None:
             return None
-        if table != "runs":
-            rows = rows.join(runs.select("request_id").distinct(), "request_id", "left_semi")
-        purged = self.purged()
-        if purged is None:
-            return rows
-        return rows.join(purged.select("request_id").distinct(), "request_id", "left_anti")
-
-    def publish_runs(self, runs: Runs) -> list[int]:
-        """Write new runs' violations, run rows and rule details; returns the
-        request ids published now (runs published before are left as they are).
-
-        Everything is evaluated into a staging folder first; only after every
-        job succeeded is each run moved into place."""
-        staging = self.staging()
-        runs.rows.select(*RUN_COLUMNS).write.partitionBy("request_id").parquet(f"{staging}/violations")
-        runs.gate_report().write.partitionBy("request_id").parquet(f"{staging}/run_details")
-        runs.run_log().drop("hits_total").write.partitionBy("request_id").parquet(f"{staging}/runs")
-        done = []
-        for part in self.storage.children(f"{staging}/runs"):
-            if not part.startswith("request_id="):
-                continue
-            if self.storage.exists(self.path(f"runs/{part}")):
-                continue
-            for table in ("violations", "run_details"):
-                if self.storage.exists(f"{staging}/{table}/{part}"):
-                    self.storage.publish(f"{staging}/{table}/{part}", self.path(f"{table}/{part}"))
-            # The run row goes last: a run is visible once its row is there.
-            self.storage.publish(f"{staging}/runs/{part}", self.path(f"runs/{part}"))
-            done.append(int(part.split("=", 1)[1]))
-        unknown = runs.unknown_requests.select("request_id", *SNAPSHOT, "requested_at")
-        unknown.write.mode("append").parquet(self.path("unknown_requests"))
-        self.storage.delete_staging(staging)
-        return done
-
-    def purge_runs(self, request_ids: list[int]) -> None:
-        """Retire runs: their violations, details and notes disappear from
-        every reader of this warehouse."""
-        if request_ids:
-            ids = self.spark.createDataFrame([(int(r),) for r in request_ids], "request_id bigint")
-            ids.write.mode("append").parquet(self.path("purged_runs"))
+        return details.join(runs.select("request_id", "scope_rows", "global_params", "started_at", "finished_at"), "request_id")
+
+    def purge_runs(self, requests: DataFrame) -> None:
+        """Retire runs by request_id: their violations, details and run rows
+        disappear from every reader of this warehouse."""
+        requests.select("request_id").write.mode("append").parquet(self.path("purged_runs"))
+
+    # -- dimensions, sales and registry ------------------------------------------------
+    def store(self, tables: dict[str, DataFrame]) -> None:
+        """Store a new version of tables; readers see them once all are written."""
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex}"
+        for name, rows in tables.items():
+            rows.write.parquet(self.path(f"tables/{name}/{version}"))
+        names = [(name, version) for name in tables]
+        self.spark.createDataFrame(names, "name string, version string").coalesce(1).write.mode("append").parquet(self.path("versions"))
+
+    def table(self, name: str) -> DataFrame:
+        """The newest complete version of a stored table."""
+        version = self.read("versions").filter(F.col("name") == name).agg(F.max("version")).first()[0]
+        return self.spark.read.parquet(self.path(f"tables/{name}/{version}"))
+
+    def load(self, ledger: Ledger) -> None:
+        """Store all that the arrived files give: documents by snapshot and
+        file, dimensions, snapshots, monthly sales, and the file registry.
+
+        The registry comes last, since it makes documents current: readers find
+        every customer, salesman and beat of theirs in the dimensions."""
+        self.write_files(loading.file_documents(ledger.file_rows, ledger.inventory))
+        self.store({
+            "dim_salesman": ledger.salesmen,
+            "dim_beat": ledger.beats,
+            "dim_customer": ledger.customers,
+            "snapshot": snapshot_list(ledger),
+            "monthly_sales": ledger.sales,
+        })
+        self.register_files(ledger.inventory)
+
+    def contents(self) -> DataFrame:
+        """Per stored table: its rows, its total, and the rows that name a
+        customer, salesman or beat that the stored dimensions lack."""
+        none = F.lit(None)
+        dimensions = {
+            "customer_code": self.table("dim_customer").select("customer_code"),
+            "salesman_name": self.table("dim_salesman").select("salesman_name"),
+            "beat": self.table("dim_beat").select(F.col("raw_beat").alias("beat")),
+        }
+
+        def line(name: str, rows: DataFrame, total: Column = none, orphans: Column = none) -> DataFrame:
+            return rows.agg(F.count("*").alias("rows"), total.cast("decimal(38,2)").alias("total"), orphans.cast("bigint").alias("orphans")).select(
+                F.lit(name).alias("table_name"), "*")
+
+        def fact(name: str, rows: DataFrame, amount: str) -> DataFrame:
+            lacking = F.lit(False)
+            for column, known in dimensions.items():
+                if column in rows.columns:
+                    rows = rows.join(known.withColumn(f"has_{column}", F.lit(True)), column, "left")
+                    lacking = lacking | (F.col(column).isNotNull() & F.col(f"has_{column}").isNull())
+            return line(name, rows, F.coalesce(F.sum(amount), F.lit(0)), F.count_if(lacking))
+
+        lines = [line(name, self.table(name)) for name in ("dim_salesman", "dim_beat", "dim_customer", "snapshot")]
+        lines.append(fact("outstanding_document", self.documents(), "balance"))
+        lines.append(fact("monthly_sales", self.table("monthly_sales"), "total_amount"))
+        return reduce(DataFrame.unionByName, lines)
 
     # -- evaluations that resume ------------------------------------------------------
     def resume(self, name: str, todo: DataFrame, schema: str, evaluate: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -250,26 +316,31 @@ class Warehouse:
         return self.resume("backfill", lg.winners.select(*SNAPSHOT), VIOLATION_SCHEMA, evaluate)
 
 
-def purge_published_runs(warehouse: Warehouse, months: int = 6, now=None) -> list[int]:
+def purge_published_runs(warehouse: Warehouse, months: int = 6, now=None) -> None:
     """Retention on a warehouse: retire the published runs requested more than
-    ``months`` calendar months before ``now`` (default: the newest request).
-    Returns the retired request ids."""
+    ``months`` calendar months before ``now`` (default: the newest request)."""
     log = warehouse.published("runs")
     if log is None:
-        return []
+        return
     if now is None:
         now = log.agg(F.max("requested_at")).first()[0]
     cutoff = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(months)} MONTHS")
-    old = [r["request_id"] for r in log.filter(F.col("requested_at") < cutoff).select("request_id").distinct().collect()]
-    warehouse.purge_runs(old)
-    return old
+    warehouse.purge_runs(log.filter(F.col("requested_at") < cutoff))
 
 
 def write_violations_csv(rows: DataFrame, folder: str, request_id, rule_code=None) -> str:
-    """Write one CSV file with a header line for the field team into a new
-    folder named by rule and run.  Rows keep their order (range-partitioned
-    sort, then one writer)."""
-    name = f"violations_{rule_code or 'all'}_run{request_id}_{uuid.uuid4().hex[:8]}"
-    path = f"{folder.rstrip('/')}/{name}"
-    rows.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
+    """Write the rows in their order to one CSV file with a header line, named
+    by rule and run, in a new folder below ``folder``; returns its path."""
+    storage = Storage(rows.sparkSession)
+    target = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    parts = f"{target}/parts"
+    rows.coalesce(1).write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(parts)
+    path = f"{target}/violations_{rule_code or 'all'}_run{request_id}.csv"
+    (part,) = [name for name in storage.children(parts) if name.endswith(".csv")]
+    storage.publish(f"{parts}/{part}", path)
     return path
+
+
+def read_violations_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A file of ``write_violations_csv``."""
+    return spark.read.schema(schema).options(header=True, escape='"').csv(path)

@@ -41,4 +41,4 @@ def stream_run_requests(spark: SparkSession, tables: str, root: str) -> DataFram
     published = wh.published("violations")
     if published is None:
         return Runs(Ledger(Feed.from_dir(spark, tables))).rows.limit(0)
-    return published.withColumn("request_id", published["request_id"].cast("bigint")).select(*RUN_COLUMNS)
+    return published.select(*RUN_COLUMNS)

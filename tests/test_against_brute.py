@@ -287,3 +287,132 @@ def test_each_replayed_run_knows_only_what_had_arrived(world):
     states = [as_of(world, f) for f in world["win"].values()]
     for code in ("R04_STOCK_DUMPING", "R09_OVER_30_DAY_INVOICE", "R16_SUDDEN_DROP", "R18_NEW_CUSTOMER_RISK"):
         assert sorted(got.get(code, [])) == sorted(k for state in states for k in expected(state, code)), code
+
+
+def consecutive(world):
+    """Each snapshot that has a previous one: its key, that one's date, and the documents of both by key."""
+    by = {}
+    for d in world["docs"]:
+        by.setdefault(brute.snap(d), {})[(d["customer_code"], d["document_type"], d["document_no"])] = d
+    for branch, kind in {(b, t) for b, _, t in world["win"]}:
+        dates = sorted(d for b, d, t in world["win"] if (b, t) == (branch, kind))
+        for before, now in zip(dates, dates[1:]):
+            yield (branch, now, kind), before, by.get((branch, now, kind), {}), by.get((branch, before, kind), {})
+
+
+def test_receivables_between_reports(world):
+    from duebook import jobs
+
+    spark, path = world["lg"].spark, str(world["path"])
+    moves, payments, counted = {}, {}, {}
+    for at, before, now, then in sorted(consecutive(world), key=lambda c: c[0]):
+        for key in now.keys() | then.keys():
+            new, old = (side[key]["balance"] or 0 if key in side else 0 for side in (now, then))
+            m = moves.setdefault((*at, key[0]), [before, 0, 0, 0, 0, 0, 0])
+            m[1] += old
+            m[2] += new if key not in then else 0
+            m[3] += max(new - old, 0) if key in now and key in then else 0
+            m[4] += max(old - new, 0) if key in now and key in then else 0
+            m[5] += old if key not in now else 0
+            m[6] += new
+            if old > 0 and new < old:
+                series = (at[0], at[2], *key)
+                counted[series] = counted.get(series, 0) + 1
+                dated = then[key]["document_date"]
+                payments[(*at, *key)] = (before, then[key]["salesman_name"], old - new, new,
+                                         (at[1] - dated).days if dated else None, counted[series])
+    names = ["branch_code", "snapshot_date", "snapshot_type", "customer_code"]
+    sums = ["previous_date", "opening", "added", "raised", "reduced", "cleared", "closing"]
+    got = {tuple(r[c] for c in names): [r[c] for c in sums] for r in jobs.receivables_rollforward(spark, path).collect()}
+    assert got == moves
+    names += ["document_type", "document_no"]
+    paid = ["previous_date", "salesman_name", "amount", "remaining", "age_days", "payment_no"]
+    got = {tuple(r[c] for c in names): tuple(r[c] for c in paid) for r in jobs.derived_collections(spark, path).collect()}
+    assert got == payments
+
+
+def test_credit_exposure(world):
+    from duebook import jobs
+
+    shops = {}
+    for d in world["docs"]:
+        shops.setdefault((brute.snap(d), d["customer_code"]), []).append(d)
+    want = {}
+    for (at, code), docs in shops.items():
+        term = max(d["credit_term"] or 0 for d in docs)
+        late = []
+        for d in docs:
+            age = d["due_days"]
+            if age is None and d["document_date"]:
+                age = (at[1] - d["document_date"]).days
+            if (d["balance"] or 0) > 0 and age is not None and age > term:
+                late.append((d["balance"], age - term))
+        want[(*at, code)] = [term, sum(d["balance"] or 0 for d in docs), sum(b for b, _ in late), max([a for _, a in late], default=0), None]
+    for at in {k[:3] for k in want}:
+        holds = sorted((-v[2], -v[3], k[3]) for k, v in want.items() if k[:3] == at and v[3] > 0)
+        for rank, (_, _, code) in enumerate(holds, 1):
+            want[(*at, code)][4] = rank
+    rows = jobs.customer_credit_exposure(world["lg"].spark, str(world["path"])).collect()
+    assert {tuple(r[:4]): list(r[4:]) for r in rows} == want
+
+
+def test_what_becomes_of_flags(world):
+    from duebook import jobs
+
+    spark, path = world["lg"].spark, str(world["path"])
+    found = [r.asDict() for r in world["book"].violations().collect()]
+    flags = {}
+    for r in found:
+        flags.setdefault((brute.snap(r), r["rule_code"]), set()).add((r["customer_code"], r["salesman_name"], r["document_no"]))
+    want = {}
+    for at, before, _, _ in consecutive(world):
+        for (snap, code), there in flags.items():
+            if snap == (at[0], before, at[2]):
+                want[(*snap, code, at[1])] = (len(there), len(there & flags.get((at, code), set())))
+    assert {tuple(r[:5]): tuple(r[5:]) for r in jobs.rule_flag_persistence(spark, path).collect()} == want
+
+    latest = {tuple(r) for r in jobs.latest_snapshot(spark, path).collect()}
+    want = {}
+    for r in found:
+        if brute.snap(r) in latest:
+            line = tuple(r[c] for c in ("branch_code", "salesman_name", "customer_code", "document_type", "document_no"))
+            want.setdefault(line, []).append(r)
+    got = {tuple(r[:5]): r for r in jobs.salesman_worklists(spark, path).collect()}
+    assert got.keys() == want.keys()
+    for line, rows in want.items():
+        reasons = sorted({(r["rule_code"], r["reason"]) for r in rows})
+        assert got[line]["rules"] == sorted({r["rule_code"] for r in rows})
+        assert got[line]["reasons"] == [text for _, text in reasons]
+        assert got[line]["balance"] == max((r["balance"] for r in rows if r["balance"] is not None), default=None)
+
+    trial = jobs.rule_what_if(spark, path).collect()
+    assert len(trial) == len(world["win"]) * len(world["book"].running_codes())
+    for r in trial:
+        rows = [v for v in found if (*brute.snap(v), v["rule_code"]) == tuple(r[:4])]
+        assert (r["hits"], r["exposure"]) == (len(rows), sum(v["balance"] or 0 for v in rows))
+        if r["rule_code"] == "R09_OVER_30_DAY_INVOICE":
+            rows = [v for v in rows if v["overdue_days"] > 45]
+        assert (r["trial_hits"], r["trial_exposure"]) == (len(rows), sum(v["balance"] or 0 for v in rows))
+
+
+def test_categories_bought_together(world):
+    from duebook import jobs
+
+    lg = world["lg"]
+    implied = {r["salesman_name"]: r["category"] for r in lg.categories.collect()}
+    buyers = {}
+    for (_, customer, salesman), v in world["sales"].items():
+        category = v["category"] or implied.get(salesman)
+        if category is not None:
+            buyers.setdefault(category, set()).add(customer)
+    everyone = len(set().union(*buyers.values()))
+    want = {}
+    for a, mine in buyers.items():
+        for b, theirs in buyers.items():
+            if a != b and mine & theirs:
+                both = len(mine & theirs)
+                want[a, b] = (len(mine), both, both / len(mine), both / len(mine) / (len(theirs) / everyone), (a, b) in world["pairs"])
+    got = {tuple(r[:2]): tuple(r[2:]) for r in jobs.category_affinity(lg.spark, str(world["path"])).collect()}
+    assert got.keys() == want.keys()
+    for pair, figures in want.items():
+        assert got[pair] == pytest.approx(figures)

@@ -21,10 +21,10 @@ def test_publish_runs_round_trip_and_purge(spark, tables_root, tmp_path):
     assert rows(published, cols) == rows(runs.rows, cols)
     wh.publish_runs(runs)  # publishing again replaces, never doubles
     assert wh.published("violations").count() == runs.rows.count()
-    purged = purge_published_runs(wh, months=6)
+    purge_published_runs(wh, months=6)
     kept = {r["request_id"] for r in runs.purge_old_runs().collect()}
     left = {r["request_id"] for r in wh.published("runs").select("request_id").distinct().collect()}
-    assert left == kept and not (set(purged) & left)
+    assert left == kept
 
 
 def test_backfill_resumes_without_doubling(spark, tables_root, tmp_path):
@@ -97,8 +97,7 @@ def test_csv_quotes_are_doubled(spark, tmp_path):
 
     texts = [('Shop "A", North',), ("plain",), ("it's",)]
     out = write_violations_csv(spark.createDataFrame(texts, "customer_name string"), str(tmp_path), request_id=1)
-    (file,) = (tmp_path / out.rsplit("/", 1)[1]).glob("*.csv")
-    with file.open(newline="") as lines:
+    with open(out, newline="") as lines:
         assert list(csv.reader(lines)) == [["customer_name"], *map(list, texts)]
 
 
@@ -109,3 +108,30 @@ def test_whole_rule_exceptions_and_sales_columns(spark, tables_root):
     silent = spark.createDataFrame([(1, "R1", None, None, True)], "exception_id long, rule_code string, customer_code string, salesman_name string, is_active boolean")
     assert [tuple(r) for r in apply_exceptions(found, silent).collect()] == [("R2", "a", None)]
     assert "document_date" not in jobs.r04_stock_dumping(spark, str(tables_root / "sf0.001")).columns
+
+
+def test_stored_tables_are_complete_and_the_same_after_loading_again(spark, tables_root, tmp_path):
+    path, root = str(tables_root / "sf0.001"), str(tmp_path / "wh")
+    first = {r["table_name"]: tuple(r) for r in jobs.publish_warehouse(spark, path, root).collect()}
+    lg = Ledger(Feed.from_dir(spark, path), materialize=True)
+    sizes = {"dim_salesman": lg.salesmen, "dim_beat": lg.beats, "dim_customer": lg.customers, "snapshot": lg.winners,
+             "outstanding_document": lg.documents, "monthly_sales": lg.sales}
+    assert {name: line[1] for name, line in first.items()} == {name: rows.count() for name, rows in sizes.items()}
+    assert first["outstanding_document"][2:] == (lg.documents.agg({"balance": "sum"}).first()[0], 0)
+    # A version that a failure cut short.
+    lg.sales.limit(1).write.parquet(f"{root}/tables/monthly_sales/v99999999999999999999-lost")
+    assert {r["table_name"]: tuple(r) for r in jobs.publish_warehouse(spark, path, root).collect()} == first
+
+
+def test_run_log_keeps_times_settings_and_parameters(spark, tables_root, tmp_path):
+    path, root = str(tables_root / "sf0.001"), str(tmp_path / "wh")
+    log = sorted(map(tuple, jobs.run_detail_log(spark, path, root).collect()))
+    gates = {(r["request_id"], r["rule_code"]): r for r in jobs.rule_gate_report(spark, path).collect()}
+    params = {r["rule_code"]: r["params"] for r in spark.read.parquet(f"{path}/rule_catalog.parquet").collect()}
+    rows = Warehouse(spark, root).run_detail_log().collect()
+    assert {(r["request_id"], r["rule_code"]) for r in rows} == gates.keys()
+    for r in rows:
+        gate = gates[r["request_id"], r["rule_code"]]
+        assert (r["status"], r["hits"], r["message"], r["params"]) == (gate["status"], gate["hits"], gate["message"], params[r["rule_code"]])
+        assert r["started_at"] <= r["finished_at"] and (r["ms"] is None) == (r["status"] == "skipped")
+    assert sorted(map(tuple, jobs.run_detail_log(spark, path, root).collect())) == log
