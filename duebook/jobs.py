@@ -160,7 +160,7 @@ def customer_first_seen_asof(spark: SparkSession, path: str) -> DataFrame:
 # -- scope and rules ---------------------------------------------------------------
 def scope_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents rules may look at, with their effective overdue days."""
-    lg = ledger(spark, path, materialize=False)
+    lg = ledger(spark, path)
     return lg.scope_of(lg.documents)
 
 
@@ -174,7 +174,7 @@ def rule_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def exception_list(spark: SparkSession, path: str) -> DataFrame:
-    return audit.exception_list(ledger(spark, path, materialize=False))
+    return audit.exception_list(ledger(spark, path))
 
 
 def rule_rows(spark: SparkSession, path: str, code: str) -> DataFrame:

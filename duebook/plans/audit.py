@@ -202,6 +202,15 @@ def approx_customer_reach(violations: DataFrame, exact_below: int = 200) -> Data
     )
 
 
+# The rule catalogue with its implemented flag, as SQL over the catalogue
+# table (used as an independent check of ``rule_list``).
+RULE_LIST_SQL = """
+SELECT rule_code, title, rule_group, severity, is_enabled, needs_sales_data, needs_history, params, sort_order,
+       rule_code IN ({codes}) AS implemented
+FROM rule_catalog
+""".format(codes=", ".join(f"'{c}'" for c in RULES))
+
+
 def rule_list(lg: Ledger) -> DataFrame:
     return lg.feed.rule_catalog.select(
         "rule_code", "title", "rule_group", "severity", "is_enabled", "needs_sales_data", "needs_history",

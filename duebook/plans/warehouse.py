@@ -301,9 +301,9 @@ class Warehouse:
             pass_id = f"p{uuid.uuid4().hex}"
             evaluate(new).write.parquet(self.path(f"{name}/pass={pass_id}"))
             new.withColumn("pass", F.lit(pass_id)).write.mode("append").parquet(self.path(f"{name}_done"))
-        done = self.read(f"{name}_done").dropDuplicates(keys)
+        done = self.read(f"{name}_done").groupBy(*keys).agg(F.min("pass").alias("pass"))
         rows = self.spark.read.schema(f"{schema}, pass string").parquet(self.path(name))
-        return rows.join(done, [*keys, "pass"], "left_semi").drop("pass")
+        return rows.join(done, [*keys, "pass"], "left_semi").select(*columns_of(schema))
 
     def backfill(self, book: RuleBook) -> DataFrame:
         """The rule book's rows of every loaded snapshot."""

@@ -10,19 +10,17 @@ from duebook.plans.warehouse import Warehouse, stream_source
 
 
 class RunServer:
-    """Publishes the runs of one micro-batch of requests."""
+    """Publishes the runs of one micro-batch of requests.
+
+    The report files are parsed once, for the first batch that needs them; a
+    server started later sees the files that arrived since."""
 
     def __init__(self, feed: Feed, warehouse: Warehouse):
-        self.feed = feed
+        self.ledger = Ledger(feed, materialize=True)
         self.warehouse = warehouse
 
     def apply(self, requests: DataFrame, epoch_id: int) -> None:
-        requests = requests.dropDuplicates(["request_id"])
-        tables = dict(self.feed.tables)
-        tables["run_requests"] = requests
-        feed = Feed(self.feed.spark, tables, self.feed.path)
-        runs = Runs(Ledger(feed, materialize=True))
-        self.warehouse.publish_runs(runs)
+        self.warehouse.publish_runs(Runs(self.ledger, requests.dropDuplicates(["request_id"])))
 
 
 def stream_run_requests(spark: SparkSession, tables: str, root: str) -> DataFrame:

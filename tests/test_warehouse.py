@@ -135,3 +135,9 @@ def test_run_log_keeps_times_settings_and_parameters(spark, tables_root, tmp_pat
         assert (r["status"], r["hits"], r["message"], r["params"]) == (gate["status"], gate["hits"], gate["message"], params[r["rule_code"]])
         assert r["started_at"] <= r["finished_at"] and (r["ms"] is None) == (r["status"] == "skipped")
     assert sorted(map(tuple, jobs.run_detail_log(spark, path, root).collect())) == log
+
+
+def test_served_requests_give_the_runs_of_the_batch(spark, tables_root, tmp_path):
+    path = str(tables_root / "sf0.001")
+    served = jobs.stream_run_requests(spark, path, str(tmp_path / "wh"))
+    assert sorted(map(repr, served.collect())) == sorted(map(repr, jobs.run_rule_book(spark, path).select(*served.columns).collect()))
