@@ -331,73 +331,92 @@ def purge_old_runs(spark: SparkSession, path: str, now=None, root: str | None =
 
 
 # -- read-side reports -----------------------------------------------------------------
-def _reports(spark, path) -> Reports:
-    return Reports(ledger(spark, path))
+# With ``root``, a warehouse that ``load_reports`` and ``run_rule_book`` have filled,
+# they read its published runs; without it, the runs are evaluated for the call.
+def _reports(spark: SparkSession, path: str, root: str | None = None) -> Reports:
+    if root is None:
+        return Reports(ledger(spark, path))
+    published = Warehouse(spark, root).runs(Feed.from_dir(spark, path))
+    return Reports(published.ledger, published)
 
 
-def violation_view(spark, path):
-    return _reports(spark, path).violation_view()
+def violation_view(spark, path, root=None):
+    """Violations with the names and types of what they are about."""
+    return _reports(spark, path, root).violation_view()
 
 
-def violation_search(spark, path, **filters):
-    return _reports(spark, path).violation_search(**filters)
+def violation_search(spark, path, root=None, **filters):
+    """One page of a run's violations, largest balances first."""
+    return _reports(spark, path, root).violation_search(**filters)
 
 
-def violation_totals(spark, path, **filters):
-    return _reports(spark, path).violation_totals(**filters)
+def violation_totals(spark, path, root=None, **filters):
+    """Number and balance of all violations that a search finds."""
+    return _reports(spark, path, root).violation_totals(**filters)
 
 
-def export_violations_csv(spark, path, folder=None, request_id=None, rule_code=None, **filters):
+def export_violations_csv(spark, path, folder=None, request_id=None, rule_code=None, root=None, **filters):
     """Write one run's violations to a CSV file below ``folder``; the file's rows."""
-    page = _reports(spark, path).of(request_id)
+    page = _reports(spark, path, root).of(request_id)
     rows = page.export_rows(rule_code=rule_code, **filters)
     run = request_id or next(iter(page.runs.latest_run().first() or ()), "none")
     file = write_violations_csv(rows, folder or fresh_root(spark, "exports"), run, rule_code)
     return read_violations_csv(spark, file, rows.schema)
 
 
-def dashboard_run(spark, path):
-    return _reports(spark, path).dashboard_run()
+def dashboard_run(spark, path, root=None):
+    """Runs with their snapshot, its source file and the documents in scope."""
+    return _reports(spark, path, root).dashboard_run()
 
 
-def dashboard_by_rule(spark, path):
-    return _reports(spark, path).dashboard_by_rule()
+def dashboard_by_rule(spark, path, root=None):
+    """Per run and rule of the catalogue: status, hits, customers and exposure."""
+    return _reports(spark, path, root).dashboard_by_rule()
 
 
-def dashboard_risk_share(spark, path):
-    return _reports(spark, path).dashboard_risk_share()
+def dashboard_risk_share(spark, path, root=None):
+    """Each rule's exposure in percent of the run's largest."""
+    return _reports(spark, path, root).dashboard_risk_share()
 
 
-def dashboard_totals(spark, path):
-    return _reports(spark, path).dashboard_totals()
+def dashboard_totals(spark, path, root=None):
+    """Violations, customers, salesmen and exposure per run."""
+    return _reports(spark, path, root).dashboard_totals()
 
 
-def top_salesmen(spark, path):
-    return _reports(spark, path).top_salesmen()
+def top_salesmen(spark, path, root=None):
+    """The ten salesmen with the largest exposure in each run."""
+    return _reports(spark, path, root).top_salesmen()
 
 
-def top_customers(spark, path):
-    return _reports(spark, path).top_customers()
+def top_customers(spark, path, root=None):
+    """The ten customers with the largest exposure in each run."""
+    return _reports(spark, path, root).top_customers()
 
 
-def salesmen_summary(spark, path):
-    return _reports(spark, path).salesmen_summary()
+def salesmen_summary(spark, path, root=None):
+    """Flags and exposure of every salesman in every run."""
+    return _reports(spark, path, root).salesmen_summary()
 
 
-def salesmen_search(spark, path, request_id=None, q: str = ""):
-    return _reports(spark, path).salesmen_search(request_id, q)
+def salesmen_search(spark, path, request_id=None, q: str = "", root=None):
+    """Salesmen of one run whose name or type contains ``q``."""
+    return _reports(spark, path, root).salesmen_search(request_id, q)
 
 
-def customer_documents(spark, path, request_id=None, customer_code=None):
-    return _reports(spark, path).customer_documents(request_id, customer_code)
+def customer_documents(spark, path, request_id=None, customer_code=None, root=None):
+    """All documents of one customer in a run's snapshot."""
+    return _reports(spark, path, root).customer_documents(request_id, customer_code)
 
 
-def customer_violations(spark, path, request_id=None, customer_code=None):
-    return _reports(spark, path).customer_violations(request_id, customer_code)
+def customer_violations(spark, path, request_id=None, customer_code=None, root=None):
+    """All violations of one customer in a run."""
+    return _reports(spark, path, root).customer_violations(request_id, customer_code)
 
 
-def run_diff(spark, path, old_request=None, new_request=None):
-    return _reports(spark, path).run_diff(old_request, new_request)
+def run_diff(spark, path, old_request=None, new_request=None, root=None):
+    """Violations that appeared, went or stayed between two runs."""
+    return _reports(spark, path, root).run_diff(old_request, new_request)
 
 
 # -- continuous loading, serving and replay ------------------------------------------------

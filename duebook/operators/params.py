@@ -119,13 +119,16 @@ def effective_params(catalog: DataFrame, settings: DataFrame) -> DataFrame:
     """Every rule's final parameters with the layer that supplied each one.
 
     Computed in Spark: the defaults, the stored settings and each rule's params
-    are three maps of compact JSON text (values parsed as variants and printed
-    back), merged key by key; the last layer naming a key wins.
+    are three maps of compact JSON text, merged key by key; the last layer
+    naming a key wins.  Lists and objects stay as written, but for blanks
+    between tokens; single numbers lose trailing zeros.
     """
     defaults = F.create_map(
         *[x for k, v in DEFAULT_SETTINGS.items() for x in (F.lit(k), F.lit(json.dumps(v, separators=(",", ":"))))]
     )
-    as_text = "transform_values(from_json({col}, 'map<string,variant>'), (k, v) -> to_json(v))"
+    as_text = r"""transform_values(from_json({col}, 'map<string,variant>'), (k, v) ->
+        if(schema_of_variant(v) rlike '^(ARRAY|OBJECT)',
+           regexp_replace(from_json({col}, 'map<string,string>')[k], r'("(?:[^"\\]|\\.)*")|\s+', '$1'), to_json(v)))"""
     stored = (
         settings.orderBy(F.col("updated_at").desc(), F.col("settings_id").desc())
         .limit(1)

@@ -117,12 +117,8 @@ class Reports:
     def dashboard_run(self) -> DataFrame:
         files = self.ledger.winners.select(*SNAPSHOT, F.col("file_name").alias("source_file"))
         return (
-            self.runs.runs.join(files, SNAPSHOT, "left")
-            .join(self.runs.scope_rows, SNAPSHOT, "left")
-            .select(
-                "request_id", *SNAPSHOT, "source_file", "requested_at", F.lit("success").alias("status"),
-                F.coalesce("scope_rows", F.lit(0)).cast("bigint").alias("scope_rows"),
-            )
+            self.runs.sized().join(files, SNAPSHOT, "left")
+            .select("request_id", *SNAPSHOT, "source_file", "requested_at", F.lit("success").alias("status"), "scope_rows")
         )
 
     def dashboard_by_rule(self) -> DataFrame:

@@ -75,10 +75,10 @@ class Runs:
         self.finished_at = datetime.now(timezone.utc)
         return rows
 
-    @cached_property
-    def scope_rows(self) -> DataFrame:
-        """Scope size per requested snapshot."""
-        return self.scope.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("scope_rows"))
+    def sized(self) -> DataFrame:
+        """Each run with the number of documents in its scope."""
+        sizes = self.scope.groupBy(*SNAPSHOT).agg(F.count("*").alias("scope_rows"))
+        return self.runs.join(sizes, SNAPSHOT, "left").fillna(0, "scope_rows")
 
     def hits(self) -> DataFrame:
         return self.rows.groupBy("request_id", "rule_code").agg(F.count(F.lit(1)).alias("hits"))
@@ -120,7 +120,7 @@ class Runs:
         counts = self.rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("violations"))
         hits = self.gate_report().groupBy("request_id").agg(F.sum("hits").alias("hits_total"))
         return (
-            self.runs.join(self.scope_rows, SNAPSHOT, "left")
+            self.sized()
             .join(counts, "request_id", "left")
             .join(hits, "request_id", "left")
             .select(
@@ -128,7 +128,7 @@ class Runs:
                 *SNAPSHOT,
                 "requested_at",
                 F.lit("success").alias("status"),
-                F.coalesce("scope_rows", F.lit(0)).cast("bigint").alias("scope_rows"),
+                "scope_rows",
                 F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
                 F.coalesce("hits_total", F.lit(0)).cast("bigint").alias("hits_total"),
             )
@@ -157,3 +157,32 @@ class Runs:
             "requested_at",
             F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
         )
+
+
+class PublishedRuns(Runs):
+    """Runs as they were published: reports over them evaluate no rule.
+
+    ``tables`` are the stored ``runs``, ``violations`` and ``run_details``."""
+
+    def __init__(self, ledger: Ledger, tables: dict[str, DataFrame]):
+        super().__init__(ledger, tables["runs"])
+        self.tables = tables
+
+    def only(self, *request_ids: int) -> "PublishedRuns":
+        """These runs alone; the partitions of others aren't read."""
+        wanted = F.col("request_id").isin(list(request_ids))
+        return PublishedRuns(self.ledger, {name: rows.filter(wanted) for name, rows in self.tables.items()})
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return self.tables["runs"].select("request_id", *SNAPSHOT, "requested_at")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.tables["violations"].select(*RUN_COLUMNS)
+
+    def sized(self) -> DataFrame:
+        return self.tables["runs"].select("request_id", *SNAPSHOT, "requested_at", "scope_rows")
+
+    def gate_report(self) -> DataFrame:
+        return self.tables["run_details"].select("request_id", "rule_code", "status", "hits", "message")

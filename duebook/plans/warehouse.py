@@ -28,13 +28,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.feed import Ledger
+from duebook.feed import Feed, Ledger
 from duebook.operators import loading
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules import VIOLATION_COLUMNS
 from duebook.plans.audit import snapshot_list
 from duebook.plans.rulebook import RuleBook
-from duebook.plans.runs import Runs
+from duebook.plans.runs import PublishedRuns, Runs
 
 DOCUMENT_COLUMNS = [
     *SNAPSHOT, "file_name", "row_no", "customer_code", "customer_name", "channel_type", "outlet_type",
@@ -260,6 +260,29 @@ class Warehouse:
         })
         self.register_files(ledger.inventory)
 
+    @property
+    def loaded(self) -> bool:
+        """Whether `load` has filled this warehouse."""
+        return self.storage.exists(self.path("versions")) and self.storage.exists(self.path("files"))
+
+    def ledger(self, feed: Feed) -> Ledger:
+        """What `load` stored, as a ledger: nothing is parsed or derived anew.
+        Rules, settings and exceptions are those of ``feed``."""
+        sales = self.table("monthly_sales")
+        return Ledger(feed, materialize=True).replaced(
+            documents=self.documents(),
+            winners=loading.winning_files(self.registry()),
+            salesmen=self.table("dim_salesman"),
+            beats=self.table("dim_beat"),
+            customers=self.table("dim_customer"),
+            sales=sales,
+            has_sales=not sales.isEmpty(),
+        )
+
+    def runs(self, feed: Feed) -> PublishedRuns:
+        """The published runs, for reports."""
+        return PublishedRuns(self.ledger(feed), {name: self.published(name) for name in RUN_TABLES})
+
     def contents(self) -> DataFrame:
         """Per stored table: its rows, its total, and the rows that name a
         customer, salesman or beat that the stored dimensions lack."""

@@ -12,11 +12,13 @@ from duebook.plans.warehouse import Warehouse, stream_source
 class RunServer:
     """Publishes the runs of one micro-batch of requests.
 
-    The report files are parsed once, for the first batch that needs them; a
-    server started later sees the files that arrived since."""
+    Runs are evaluated on the documents, dimensions and sales that the
+    warehouse holds; one that holds none yet is loaded first."""
 
     def __init__(self, feed: Feed, warehouse: Warehouse):
-        self.ledger = Ledger(feed, materialize=True)
+        if not warehouse.loaded:
+            warehouse.load(Ledger(feed, materialize=True))
+        self.ledger = warehouse.ledger(feed)
         self.warehouse = warehouse
 
     def apply(self, requests: DataFrame, epoch_id: int) -> None:
