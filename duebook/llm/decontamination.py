@@ -58,8 +58,9 @@ def contaminated(
     ``item_col``, ``share`` of the item's words and ``changed_slots``, how many
     numbers, units or names differ.
 
-    An item counts as repeated when windows in the same order cover at least
-    ``min_share`` of its words and its slots are filled consistently.  Items
+    An item counts as repeated when windows near each other cover at least
+    ``min_share`` of its words and its slots are filled consistently.  Words
+    may be replaced, dropped or added, up to half of the item's length.  Items
     with fewer than ``width`` words, windows that are mostly placeholders, and
     null or empty texts match nothing.  Rows of the same id, and those without
     one, count as one document each.  Other columns are ignored.
@@ -75,39 +76,54 @@ def contaminated(
 
     texts = docs.select(F.col(id_col).alias("id"), same_text(text_col).alias("text"))
     seen = texts.select("id", template_words(F.col("text")).alias("template")).select("id", F.posexplode(_windows(F.col("template"), width)).alias("place", "window"))
-    runs = (
+    matches = (
         seen.join(bounded(asked), "window")
-        .groupBy("id", "item", "words", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.size(F.collect_set("at")).alias("windows"))
-        .withColumn("share", F.least(F.col("windows") + width - 1, F.col("last") - F.col("first") + width) / F.col("words"))
-        .filter(F.col("share") >= min_share)
+        .groupBy("id", "item", "words", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("starts"))
     )
-    runs = staged(runs, "template-runs")
+    copies = staged(_copies(matches, width).filter(F.col("share") >= min_share), "template-copies")
 
-    length = F.col("last") - F.col("first") + width
-    stretches = runs.join(items, "item").select(
-        "id", "item", "share", "shift", "first", length.alias("length"),
-        F.slice("template", F.col("first") + 1, length).alias("template"), F.slice("filled", F.col("first") + 1, length).alias("filled"),
-    )
-    open_slots = F.exists("template", lambda word: word.rlike(f"[{PLACEHOLDERS}]"))
-    plain = stretches.filter(~open_slots).select("id", "item", "share", F.lit(0).alias("changed_slots"))
+    is_slot = lambda at: F.get("template", at).rlike(f"[{PLACEHOLDERS}]")
+    shift = lambda at: F.get(F.filter("spots", lambda spot: (spot["at"] <= at) & (at < spot["at"] + width)), F.lit(0))["shift"]
+    slots = F.transform(F.filter("covered", is_slot), lambda at: F.struct(F.get("template", at).alias("kind"), F.get("filled", at).alias("ours"), (at + shift(at)).alias("place")))
+    filled = staged(copies.join(items, "item").select("id", "item", "share", slots.alias("slots")), "slots")
+    plain = filled.filter(F.size("slots") == 0).select("id", "item", "share", F.lit(0).alias("changed_slots"))
     return (
-        plain.unionByName(_consistent(stretches.filter(open_slots), texts))
+        plain.unionByName(_consistent(filled.filter(F.size("slots") > 0), texts))
         .groupBy("id", "item").agg(F.max("share").alias("share"), F.min("changed_slots").alias("changed_slots"))
         .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "changed_slots")
     )
 
 
-def _consistent(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Keep stretches in which every slot value stands for one value throughout."""
-    found = bounded(staged(stretches.withColumnRenamed("id", "found_id"), "open-slots"))
-    found = found.join(texts, F.col("found_id").eqNullSafe(F.col("id"))).withColumn("theirs", F.slice(slot_values(F.col("text")), F.col("shift") + F.col("first") + 1, F.col("length")))
-    slots = F.filter(
-        F.arrays_zip("template", "filled", "theirs"),
-        lambda slot: slot["template"].rlike(f"[{PLACEHOLDERS}]"),
+def _copies(matches: DataFrame, width: int) -> DataFrame:
+    """Possible copies of an item: the words that windows cover, and the shift of each window.
+
+    An added or dropped word moves all later windows, so shifts are taken alone
+    and together with those up to half an item away.  Each shift is in two
+    overlapping ranges, which are too short for two whole copies in a row.
+    Where an item's window stands twice, the shift with most windows counts.
+    """
+    half = F.greatest(F.floor(F.col("words") / 2), F.lit(1))
+    nearby = F.floor(F.col("shift") / half)
+    group = lambda alone, part: F.struct(F.lit(alone).alias("alone"), part.cast("long").alias("part"))
+    groups = F.array(group(True, F.col("shift")), group(False, nearby), group(False, nearby + 1))
+    spots = (
+        matches.select("id", "item", "words", "shift", "starts", F.size("starts").alias("windows"), F.explode(groups).alias("copy"))
+        .select("id", "item", "words", "shift", "windows", "copy", F.explode("starts").alias("at"))
+        .groupBy("id", "item", "words", "copy", "at").agg(F.max(F.struct("windows", "shift")).alias("best"))
+        .groupBy("id", "item", "words", "copy")
+        .agg(F.array_sort(F.collect_list(F.struct((-F.col("best.windows")).alias("order"), "at", F.col("best.shift").alias("shift")))).alias("spots"))
     )
+    covered = F.array_distinct(F.flatten(F.transform("spots", lambda spot: F.sequence(spot["at"], spot["at"] + width - 1))))
+    return spots.withColumn("covered", covered).withColumn("share", F.size("covered") / F.col("words"))
+
+
+def _consistent(filled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Keep copies in which every slot value stands for one value throughout."""
+    found = bounded(filled.withColumnRenamed("id", "found_id")).join(texts, F.col("found_id").eqNullSafe(F.col("id")))
     bare = lambda word: F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
-    pairs = F.array_distinct(F.transform(slots, lambda slot: F.struct(bare(slot["filled"]).alias("ours"), bare(slot["theirs"]).alias("theirs"))))
+    value = lambda slot, words: F.struct(bare(slot["ours"]).alias("ours"), bare(F.get(words, slot["place"])).alias("theirs"))
+    values = F.flatten(F.transform(F.array(slot_values(F.col("text"))), lambda words: F.transform("slots", lambda slot: value(slot, words))))
+    pairs = F.array_distinct("values")
     one_to_one = (F.size(F.array_distinct(F.col("pairs.ours"))) == F.size("pairs")) & (F.size(F.array_distinct(F.col("pairs.theirs"))) == F.size("pairs"))
     changed = F.size(F.filter("pairs", lambda pair: pair["ours"] != pair["theirs"]))
-    return found.withColumn("pairs", pairs).filter(one_to_one).select("id", "item", "share", changed.alias("changed_slots"))
+    return found.withColumn("values", values).withColumn("pairs", pairs).filter(one_to_one).select("id", "item", "share", changed.alias("changed_slots"))

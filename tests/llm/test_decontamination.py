@@ -21,6 +21,17 @@ def test_questions_asked_anew_are_caught(spark):
     assert got[1, "train"] == got[4, "sky"] == 0 < got[2, "train"]
 
 
+def test_added_dropped_and_replaced_words(spark):
+    """Eighteen words, and thirty made-up ones, with a change near the middle."""
+    words, long = PLAIN.split(), [f"{a}{b}" for a in "bcdfgh" for b in ("amo", "elu", "iro", "oty", "uke")]
+    docs = [
+        (1, " ".join([*words[:9], "really", *words[9:]])), (2, " ".join([*words[:8], *words[9:]])),
+        (3, " ".join("other" if k in (9, 19) else word for k, word in enumerate(long))), (4, " ".join([*words[:9], *(["far"] * 40), *words[9:]])),
+    ]
+    rows = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([("sky", PLAIN), ("long", " ".join(long))], "item_id string, text string")).collect()
+    assert {(row["doc_id"], row["item_id"]): round(row["share"] * len(long if row["item_id"] == "long" else words)) for row in rows} == {(1, "sky"): len(words), (2, "sky"): len(words) - 1, (3, "long"): 28}
+
+
 def test_every_item_that_a_document_holds_word_for_word(spark, tables_root):
     """A plain search for whole items finds no document that is missed."""
     folder = f"{tables_root}/sf0.01"
