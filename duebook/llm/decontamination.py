@@ -4,8 +4,8 @@ Words become templates: numbers, units after numbers and names within a
 sentence turn into typed placeholders.  Windows of template words are hashed
 and joined with those of the benchmark.  Where a document repeats enough of an
 item's template, the words behind the placeholders are compared: a question
-that was asked anew with other numbers swaps each value for one other value
-throughout, a chance match doesn't.
+that was asked anew swaps each name for one other name throughout, a chance
+match doesn't.  Numbers may change one by one.
 """
 
 from __future__ import annotations
@@ -118,12 +118,16 @@ def _copies(matches: DataFrame, width: int) -> DataFrame:
 
 
 def _consistent(filled: DataFrame, texts: DataFrame) -> DataFrame:
-    """Keep copies in which every slot value stands for one value throughout."""
+    """Keep copies in which every name stands for one name throughout, or most slots are unchanged.
+
+    Numbers may be equal by chance, so each may change on its own.
+    """
     found = bounded(filled.withColumnRenamed("id", "found_id")).join(texts, F.col("found_id").eqNullSafe(F.col("id")))
     bare = lambda word: F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
-    value = lambda slot, words: F.struct(bare(slot["ours"]).alias("ours"), bare(F.get(words, slot["place"])).alias("theirs"))
+    value = lambda slot, words: F.struct(slot["kind"].contains(NAME).alias("named"), bare(slot["ours"]).alias("ours"), bare(F.get(words, slot["place"])).alias("theirs"))
     values = F.flatten(F.transform(F.array(slot_values(F.col("text"))), lambda words: F.transform("slots", lambda slot: value(slot, words))))
-    pairs = F.array_distinct("values")
-    one_to_one = (F.size(F.array_distinct(F.col("pairs.ours"))) == F.size("pairs")) & (F.size(F.array_distinct(F.col("pairs.theirs"))) == F.size("pairs"))
-    changed = F.size(F.filter("pairs", lambda pair: pair["ours"] != pair["theirs"]))
-    return found.withColumn("values", values).withColumn("pairs", pairs).filter(one_to_one).select("id", "item", "share", changed.alias("changed_slots"))
+    names = F.array_distinct(F.filter("values", lambda pair: pair["named"]))
+    one_to_one = (F.size(F.array_distinct(F.col("names.ours"))) == F.size("names")) & (F.size(F.array_distinct(F.col("names.theirs"))) == F.size("names"))
+    unchanged = F.size(F.filter("values", lambda pair: pair["ours"] == pair["theirs"])) * 2 > F.size("values")
+    changed = F.size(F.filter(F.array_distinct("values"), lambda pair: pair["ours"] != pair["theirs"]))
+    return found.withColumn("values", values).withColumn("names", names).filter(one_to_one | unchanged).select("id", "item", "share", changed.alias("changed_slots"))

@@ -32,6 +32,12 @@ def test_added_dropped_and_replaced_words(spark):
     assert {(row["doc_id"], row["item_id"]): round(row["share"] * len(long if row["item_id"] == "long" else words)) for row in rows} == {(1, "sky"): len(words), (2, "sky"): len(words) - 1, (3, "long"): 28}
 
 
+def test_equal_numbers_may_change_apart(spark):
+    item = "Tom buys {} apples at the old market and then he buys {} pears from a farmer; how much fruit does he carry home?"
+    docs = [(1, item.format(5, 7)), (2, item.format(2, 5)), (3, item.format(4, 4))]
+    assert set(found(spark, docs, [("same", item.format(2, 2)), ("other", item.format(2, 3))])) == {(key, name) for key in (1, 2, 3) for name in ("same", "other")}
+
+
 def test_every_item_that_a_document_holds_word_for_word(spark, tables_root):
     """A plain search for whole items finds no document that is missed."""
     folder = f"{tables_root}/sf0.01"
