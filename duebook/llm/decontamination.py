@@ -2,7 +2,8 @@
 
 Words become templates: numbers, units after numbers and names within a
 sentence turn into typed placeholders.  Windows of template words are hashed
-and joined with those of the benchmark.  Where a document repeats enough of an
+and joined with those of the benchmark; so are windows of the words as they
+stand, in lower case, since names can't be told in a text of one case.  Where a document repeats enough of an
 item's template, the words behind the placeholders are compared: a question
 that was asked anew swaps each name for one other name throughout, a chance
 match doesn't.  Numbers may change one by one.
@@ -38,10 +39,22 @@ def slot_values(text: Column) -> Column:
     return F.filter(F.split(text, r"\s+"), lambda word: word.rlike(rf"[\p{{L}}\p{{N}}{PLACEHOLDERS}]"))
 
 
-def _windows(words: Column, width: int) -> Column:
-    """Hashes of all windows of ``width`` words; none for a shorter text."""
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda k: F.xxhash64(F.slice(words, k, width)))
+def plain_words(text: Column) -> Column:
+    """The same words as in `template_words`, without placeholders."""
+    return F.filter(F.split(F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\s{PLACEHOLDERS}]+", "")), r"\s+"), lambda word: word != "")
+
+
+def _windows(width: Column) -> Column:
+    """Place and hash of all windows of ``width`` words; none for a shorter text.
+
+    Windows of the column ``template`` come first, then those of ``plain``
+    that differ from them, which are marked as ``verbatim``.
+    """
+    size, part = F.size("template"), lambda words, at: F.slice(words, at + 1, width)
+    starts = F.when((size >= width) & (width > 0), F.sequence(F.lit(0), size - width)).otherwise(F.array().cast("array<int>"))
+    window = lambda words, verbatim: lambda at: F.struct(at.alias("at"), F.xxhash64(part(words, at)).alias("window"), F.lit(verbatim).alias("verbatim"))
+    changed = F.filter(starts, lambda at: part("template", at) != part("plain", at))
+    return F.concat(F.transform(starts, window("template", False)), F.transform(changed, window("plain", True)))
 
 
 def contaminated(
@@ -60,22 +73,26 @@ def contaminated(
 
     An item counts as repeated when windows near each other cover at least
     ``min_share`` of its words and its slots are filled consistently.  Words
-    may be replaced, dropped or added, up to half of the item's length.  Items
-    with fewer than ``width`` words, windows that are mostly placeholders, and
-    null or empty texts match nothing.  Rows of the same id, and those without
+    may be replaced, dropped or added, up to half of the item's length.  An
+    item with fewer than ``width`` words is one window.  Templates with fewer
+    than half of ``width`` words beside placeholders match only word for word;
+    null and empty texts match nothing.  Rows of the same id, and those without
     one, count as one document each.  Other columns are ignored.
     """
     items = staged(
         benchmark.select(F.col(item_col).alias("item"), same_text(item_text_col).alias("text")).distinct()
-        .select("item", template_words(F.col("text")).alias("template"), slot_values(F.col("text")).alias("filled")),
+        .select("item", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("plain"), slot_values(F.col("text")).alias("filled")),
         "templates",
     )
-    asked = items.select("item", F.size("template").alias("words"), "template", F.posexplode(_windows(F.col("template"), width)).alias("at", "window"))
+    length = F.least(F.size("template"), F.lit(width))
+    asked = items.select("item", F.size("template").alias("words"), "template", F.inline(_windows(length)))
     fixed = F.filter(F.slice("template", F.col("at") + 1, width), lambda word: ~word.rlike(f"[{PLACEHOLDERS}]"))
-    asked = staged(asked.filter(F.size(fixed) * 2 >= width).select("item", "words", "at", "window"), "template-windows")
+    asked = staged(asked.filter(F.col("verbatim") | (F.size(fixed) == F.least("words", F.lit(width))) | (F.size(fixed) * 2 >= width)).select("item", "words", "at", "window"), "template-windows")
+    widths = sorted({width, *(row["n"] for row in items.select(length.alias("n")).distinct().collect() if row["n"])})
 
     texts = docs.select(F.col(id_col).alias("id"), same_text(text_col).alias("text"))
-    seen = texts.select("id", template_words(F.col("text")).alias("template")).select("id", F.posexplode(_windows(F.col("template"), width)).alias("place", "window"))
+    seen = texts.select("id", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("plain"))
+    seen = seen.select("id", F.inline(F.flatten(F.array(*(_windows(F.lit(n)) for n in widths))))).select("id", F.col("at").alias("place"), "window")
     matches = (
         seen.join(bounded(asked), "window")
         .groupBy("id", "item", "words", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("starts"))
@@ -83,7 +100,7 @@ def contaminated(
     copies = staged(_copies(matches, width).filter(F.col("share") >= min_share), "template-copies")
 
     is_slot = lambda at: F.get("template", at).rlike(f"[{PLACEHOLDERS}]")
-    shift = lambda at: F.get(F.filter("spots", lambda spot: (spot["at"] <= at) & (at < spot["at"] + width)), F.lit(0))["shift"]
+    shift = lambda at: F.get(F.filter("spots", lambda spot: (spot["at"] <= at) & (at < spot["at"] + length)), F.lit(0))["shift"]
     slots = F.transform(F.filter("covered", is_slot), lambda at: F.struct(F.get("template", at).alias("kind"), F.get("filled", at).alias("ours"), (at + shift(at)).alias("place")))
     filled = staged(copies.join(items, "item").select("id", "item", "share", slots.alias("slots")), "slots")
     plain = filled.filter(F.size("slots") == 0).select("id", "item", "share", F.lit(0).alias("changed_slots"))
@@ -113,7 +130,7 @@ def _copies(matches: DataFrame, width: int) -> DataFrame:
         .groupBy("id", "item", "words", "copy")
         .agg(F.array_sort(F.collect_list(F.struct((-F.col("best.windows")).alias("order"), "at", F.col("best.shift").alias("shift")))).alias("spots"))
     )
-    covered = F.array_distinct(F.flatten(F.transform("spots", lambda spot: F.sequence(spot["at"], spot["at"] + width - 1))))
+    covered = F.array_distinct(F.flatten(F.transform("spots", lambda spot: F.sequence(spot["at"], spot["at"] + F.least("words", F.lit(width)) - 1))))
     return spots.withColumn("covered", covered).withColumn("share", F.size("covered") / F.col("words"))
 
 

@@ -38,6 +38,13 @@ def test_equal_numbers_may_change_apart(spark):
     assert set(found(spark, docs, [("same", item.format(2, 2)), ("other", item.format(2, 3))])) == {(key, name) for key in (1, 2, 3) for name in ("same", "other")}
 
 
+def test_short_items_and_changed_case(spark):
+    short = "What is the capital of France?"
+    german = "Der alte Mann kauft im Laden am Markt ein Brot und trägt es durch den Regen zu seiner Frau nach Hause"
+    docs = [(1, f"He asked: {short.lower()} Nobody knew."), (2, german.upper()), (3, german.lower()), (4, "What is the capital? Of course, France has one.")]
+    assert found(spark, docs, [("short", short), ("german", german)]) == {(1, "short"): 0, (2, "german"): 0, (3, "german"): 0}
+
+
 def test_every_item_that_a_document_holds_word_for_word(spark, tables_root):
     """A plain search for whole items finds no document that is missed."""
     folder = f"{tables_root}/sf0.01"
