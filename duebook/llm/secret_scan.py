@@ -23,10 +23,14 @@ KNOWN = (
 )
 #: Strings that may hold a secret: letters and digits mixed.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?=[0-9+/_=-]{0,40}[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-#: Character class, its characters and the least entropy in bits that tells a secret.
+#: Character class, its characters and the least entropy in bits that tells a secret:
+#: 99 % of random strings of the class have more in a window of 20 characters.
 CLASSES = (
-    ("hex", "0123456789abcdef", 3.0),
-    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 3.9),
+    ("hex", "0123456789abcdef", 2.9),
+    ("upper hex", "0123456789ABCDEF", 2.9),
+    ("lower", "abcdefghijklmnopqrstuvwxyz0123456789", 3.4),
+    ("upper", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.4),
+    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 3.6),
 )
 #: Strings that look random but are no secrets: UUIDs, dates and times, digests named as such, sample keys.
 ALLOWED = (
