@@ -35,7 +35,8 @@ def _letters() -> np.ndarray:
 def trigrams(text: str | None) -> np.ndarray:
     """All runs of three letters of the lower-cased text, packed into integers.
 
-    Other characters count as blanks; runs with two blanks are left out.
+    Other characters count as blanks; a letter
+    between two blanks is kept, other runs with two blanks are left out.
     """
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     known = _letters()[points]
@@ -44,7 +45,7 @@ def trigrams(text: str | None) -> np.ndarray:
     points = np.concatenate([[0], np.where(known, points, 0), [0]]).astype(np.uint64)
     packed = points[:-2] | points[1:-1] << np.uint64(21) | points[2:] << np.uint64(42)
     blanks = (points == 0).astype(np.int8)
-    return packed[blanks[:-2] + blanks[1:-1] + blanks[2:] < 2]
+    return packed[(blanks[:-2] + blanks[1:-1] + blanks[2:] < 2) | (blanks[1:-1] == 0)]
 
 
 @dataclass

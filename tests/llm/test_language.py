@@ -21,6 +21,11 @@ def test_odd_rows(odd_documents):
     assert {row["lang_pred"] for row in identify(odd_documents, learn(odd_documents.limit(0))).collect()} == {UNDECIDED}
 
 
+def test_letters_that_stand_alone(spark, odd_documents):
+    docs = spark.createDataFrame([(1, "A."), (2, "x - y"), (3, "7 + 7")], "doc_id long, text string")
+    assert {row["doc_id"]: row["lang_pred"] for row in identify(docs, learn(odd_documents)).collect()} == {1: "en", 2: "en", 3: UNDECIDED}
+
+
 def test_more_than_64_languages(spark):
     """Each made-up language has an alphabet of three letters."""
     letters = [chr(0x4E00 + k) for k in range(3 * 70)]
