@@ -3,7 +3,8 @@
 Lines are cut further at sentence ends, normalised and hashed.  Digests are
 grouped over all documents; the first occurrence by rank stays.  Later ones are
 removed where they stand together in a run of enough words, so a short phrase
-that two authors share by chance is left alone.
+that two authors share by chance is left alone.  Shorter lines go too once so
+many documents have them that they are boilerplate.
 """
 
 from __future__ import annotations
@@ -20,9 +21,13 @@ from pyspark.sql import functions as F
 from duebook.llm.staging import same_text, staged
 
 #: Where a unit ends: at a line's end, or after a sentence.
-UNIT_END = re.compile(r"(?<=\n)|(?<=[.!?] )")
+UNIT_END = re.compile(r"(?<=\n)|(?<=[.!?] )|(?<=[。！？｡])")
 #: Words that a run of repeated units needs to be removed.
 MIN_WORDS = 20
+#: Documents that make a shorter line boilerplate.
+MIN_DOCS = 1000
+#: Letters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def units(text: str) -> list[str]:
@@ -39,9 +44,15 @@ def unit_digests(text: str) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(" ".join(unit.lower().split())) for unit in units(text)], np.uint64)
 
 
-def repeated_runs(text: str, places: list[int], min_words: int) -> list[tuple[int, int]]:
+def word_count(unit: str) -> int:
+    """Words between blanks; in scripts without blanks, two letters count as one."""
+    return max(len(unit.split()), 0 if unit.isascii() else len(UNSPACED.findall(unit)) // 2)
+
+
+def repeated_runs(text: str, places: list[int], min_words: int, common: frozenset[int] = frozenset()) -> list[tuple[int, int]]:
     """Start and end, in code points, of the runs among the units at ``places``
-    (in rising order) that have enough words."""
+    (in rising order) that have enough words, and of whole lines at the places
+    in ``common``."""
     parts = units(text)
     ends = np.cumsum([len(part) for part in parts]).tolist()
     runs: list[list[int]] = []
@@ -49,13 +60,21 @@ def repeated_runs(text: str, places: list[int], min_words: int) -> list[tuple[in
         if not runs or runs[-1][1] != k:
             runs.append([k, k, 0])
         runs[-1][1] = k + 1
-        runs[-1][2] += len(parts[k].split())
-    return [(ends[a] - len(parts[a]), ends[b - 1]) for a, b, words in runs if words >= min_words]
-
-
-def later_units(texts: DataFrame) -> DataFrame:
+        runs[-1][2] += word_count(parts[k])
+    whole = lambda k: (k == 0 or parts[k - 1].endswith("\n")) and (k + 1 == len(parts) or parts[k].endswith("\n")) and any(map(str.isalnum, parts[k]))
+    found: list[tuple[int, int]] = []
+    for a, b, words in runs:
+        for first, last in [(a, b)] if words >= min_words else [(k, k + 1) for k in range(a, b) if k in common and whole(k)]:
+            start, end = ends[first] - len(parts[first]), ends[last - 1]
+            if found and found[-1][1] == start:
+                start = found.pop()[0]
+            found.append((start, end))
+    return found
+
+
+def later_units(texts: DataFrame, min_docs: int) -> DataFrame:
     """``id``, ``version`` and ``places`` of all units that stand elsewhere
-    first, from the columns ``rank``, ``id``, ``version`` and ``text``."""
+    first, and as ``common`` those that ``min_docs`` documents have, from the columns ``rank``, ``id``, ``version`` and ``text``."""
     kinds = dict(texts.dtypes)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,16 +84,17 @@ def later_units(texts: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "rank": batch["rank"].repeat(sizes), "id": batch["id"].repeat(sizes), "version": batch["version"].repeat(sizes),
                 "place": np.concatenate([np.arange(n) for n in sizes]), "digest": np.concatenate(digests).astype(np.uint64).view(np.int64),
+                "new": np.concatenate([~pd.Series(x).duplicated().to_numpy() for x in digests]).astype(bool),
             })
 
-    found = texts.mapInPandas(hashed, f"rank {kinds['rank']}, id {kinds['id']}, version long, place int, digest long")
+    found = texts.mapInPandas(hashed, f"rank {kinds['rank']}, id {kinds['id']}, version long, place int, digest long, new boolean")
     place = F.struct("rank", "id", "version", "place")
-    first = found.groupBy("digest").agg(F.count("*").alias("times"), F.min(place).alias("first")).filter("times > 1")
+    first = found.groupBy("digest").agg(F.count("*").alias("times"), F.count_if("new").alias("docs"), F.min(place).alias("first")).filter("times > 1")
     later = found.join(first, "digest").filter(place != F.col("first"))
-    return later.groupBy("id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    return later.groupBy("id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"), F.collect_set(F.when(F.col("docs") >= min_docs, F.col("place"))).alias("common"))
 
 
-def without_repeats(docs: DataFrame, rank: Column | None = None, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, rank: Column | None = None, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, the text without later occurrences,
     and ``removed``, their (start, end) in the original text in code points.
 
@@ -86,13 +106,13 @@ def without_repeats(docs: DataFrame, rank: Column | None = None, min_words: int
     """
     key = F.col(id_col)
     texts = docs.select(key.alias("id"), (key if rank is None else rank).alias("rank"), same_text(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
-    places = staged(later_units(texts), "repeated-units")
+    places = staged(later_units(texts, min_docs), "repeated-units")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept, removed = [], []
-            for text, later in zip(batch["text"], batch["places"], strict=True):
-                runs = [] if later is None else repeated_runs(text, later.tolist(), min_words)
+            for text, later, common in zip(batch["text"], batch["places"], batch["common"], strict=True):
+                runs = [] if later is None else repeated_runs(text, later.tolist(), min_words, frozenset(common.tolist()))
                 edges = [0, *(edge for run in runs for edge in run), len(text)]
                 kept.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append([{"start": a, "end": b} for a, b in runs])
@@ -100,5 +120,5 @@ def without_repeats(docs: DataFrame, rank: Column | None = None, min_words: int
 
     later = places.withColumnsRenamed({"id": "later_id", "version": "later_version"})
     same = F.col("id").eqNullSafe(F.col("later_id")) & (F.col("version") == F.col("later_version"))
-    joined = texts.join(later, same, "left").select("id", "text", "places")
+    joined = texts.join(later, same, "left").select("id", "text", "places", "common")
     return joined.mapInPandas(cut, f"id {dict(texts.dtypes)['id']}, text string, removed array<struct<start:long,end:long>>").withColumnRenamed("id", id_col)

@@ -38,6 +38,21 @@ def test_rank_and_repeats_within_a_document(spark):
     assert found(docs, rank=-docs["doc_id"]) == {1: ("", [(0, 2 * len(line) + 2)]), 2: (f"{line}\n", [])}
 
 
+def test_scripts_without_blanks(spark):
+    """Made-up strings of Chinese letters."""
+    letters = lambda: "".join(chr(0x4E00 + WORDS.randrange(5000)) for _ in range(30))
+    shared = f"{letters()}。{letters()}！"
+    got = found(spark.createDataFrame([(1, f"{letters()}。{shared}"), (2, f"{letters()}。{shared}")], "doc_id long, text string"))
+    assert got[1][1] == [] and got[2][1] == [(31, 93)]
+
+
+def test_short_lines_of_many_documents(spark):
+    rows = [(key, f"Home | About us\n\n{prose(10)} Thank you. {prose(10)}\n") for key in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(removed == [] for _, removed in found(docs).values())
+    assert {key: removed for key, (_, removed) in found(docs, min_docs=6).items()} == {key: [(0, 16)] if key else [] for key in range(6)}
+
+
 def test_odd_rows(odd_documents):
     rows = without_repeats(odd_documents).collect()
     assert len(rows) == odd_documents.count()
