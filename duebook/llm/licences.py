@@ -1,7 +1,8 @@
 """Licences of files, from notices in them or from the folders above them.
 
 Lines and paragraphs are compared with known notices by the cosine of their
-TF-IDF vectors over the notices' words.  A file without a notice takes the
+TF-IDF vectors over the notices' words; versions and variants must agree.  An
+SPDX line says the licence itself.  A file without a notice takes the
 licence of the nearest folder above it that has a licence file.
 """
 
@@ -18,16 +19,59 @@ from pyspark.sql import functions as F
 
 from duebook.llm.staging import staged
 
-#: Usual notices by SPDX identifier.
+
+def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
+    """Short notice, title and file headers of a GNU licence."""
+    header = f"is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    return (f"This work is licensed under the {name}, version {version}", f"{name} Version {version}, {date}", f"This program {header}", f"This library {header}")
+
+
+#: Variants of Creative Commons licences.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Usual notices, file headers and first paragraphs by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0"),
-    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "SPDX-License-Identifier: GPL-3.0-only"),
-    "MIT": ("Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)", "SPDX-License-Identifier: MIT"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
+    ),
+    "BSD-2-Clause": (
+        "BSD 2-Clause License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ),
+    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license", "BSD 3-Clause License"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    "CC0-1.0": ("Creative Commons CC0 1.0 Universal",),
+    "EPL-2.0": ("Eclipse Public License - v 2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
+    "ISC": (
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
+    "MIT": (
+        "Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
+    ),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+} | {
+    f"CC-{short}-{version}": (f"Licensed under CC {short} {version}", f"This work is licensed under a Creative Commons {long} {version} {area} License")
+    for short, long in CREATIVE_COMMONS.items() for version, area in (("2.0", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+}
+#: Words that tell variants of a licence apart.
+VARIANTS = {
+    "lesser": re.compile(r"(?i)lesser|library\s+general"), "affero": re.compile(r"(?i)affero"), "sa": re.compile(r"(?i)share[- ]?alike|\bby([- ]nc)?[- ]sa\b"),
+    "nd": re.compile(r"(?i)no[- ]?deriv|\bby([- ]nc)?[- ]nd\b"), "nc": re.compile(r"(?i)non-?commercial|\bby[- ]nc\b"),
 }
+VERSIONS = frozenset((1.0, 1.1, 2.0, 2.1, 2.5, 3.0, 4.0))
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([(]*[A-Za-z0-9][\w.+-]*[)]*(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(]*[\w.+-]+[)]*)*)")
 #: Names of files whose licence holds for their folder and all below it.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
@@ -37,6 +81,21 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def variants(text: str) -> frozenset[str]:
+    return frozenset(name for name, pattern in VARIANTS.items() if pattern.search(text))
+
+
+def versions(text: str) -> frozenset[float]:
+    return VERSIONS & {float(word) for word in words(text) if word[0].isdigit() and word.count(".") < 2}
+
+
+def bsd_clauses(text: str) -> str:
+    """Which BSD licence a text with its conditions is."""
+    if re.search(r"(?i)all\W+advertising\W+materials", text):
+        return "BSD-4-Clause"
+    return "BSD-3-Clause" if re.search(r"(?i)neither\W+the\W+names?", text) else "BSD-2-Clause"
+
+
 class Notices:
     """TF-IDF vectors of the notices, and the words without which none is similar enough."""
 
@@ -45,6 +104,9 @@ class Notices:
         counts = [(name, Counter(words(text))) for name, texts in notices.items() for text in texts]
         self.idf = {word: 1 + math.log((1 + documents) / (1 + holders.get(word, 0))) for _, count in counts for word in count}
         self.vectors = [(name, self._unit(count)) for name, count in counts]
+        self.marks = [(variants(text), versions(text)) if re.search(r"\d\.\d$", name) else None for name, texts in notices.items() for text in texts]
+        families = Counter(name.rpartition("-")[0] for name in notices)
+        self.one_version = {name for name in notices if families[name.rpartition("-")[0]] == 1}
         self.telling: set[str] = set()
         for _, vector in self.vectors:
             rest = 1.0
@@ -61,20 +123,31 @@ class Notices:
         length = math.sqrt(sum(x * x for x in vector.values()))
         return {word: x / length for word, x in vector.items()}
 
+    def _agrees(self, k: int, part: str) -> bool:
+        """Whether variant and version are those of the notice; a licence with one version needn't name it."""
+        if self.marks[k] is None:
+            return True
+        (variant, version), seen = self.marks[k], versions(part)
+        return variant == variants(part) and (version <= seen or not seen and self.vectors[k][0] in self.one_version)
+
     def best(self, text: str | None) -> tuple[str | None, float]:
         """The most similar notice among all lines and paragraphs; the first by name on a tie."""
+        if stated := SPDX.search(text or ""):
+            return re.sub(r"(-only|-or-later|\+)(?![\w.-])", "", stated[1]), 1.0
         found: tuple[float, str | None] = (0.0, None)
-        for paragraph in re.split(r"\n\s*\n", text or ""):
+        for paragraph in re.split(r"\n(?:[^\w\n]*\n)+", text or ""):
             lines = paragraph.split("\n")
             for part in lines if len(lines) == 1 else [paragraph, *lines]:
                 seen = words(part)
                 if self.telling.isdisjoint(seen):
                     continue
                 vector = self._unit(Counter(seen))
-                for name, notice in self.vectors:
+                for k, (name, notice) in enumerate(self.vectors):
                     cosine = sum(weight * vector.get(word, 0.0) for word, weight in notice.items())
-                    if cosine >= self.least and cosine > found[0] + 1e-12:
+                    if cosine >= self.least and cosine > found[0] + 1e-12 and self._agrees(k, part):
                         found = (cosine, name)
+        if found[1] == "BSD-2-Clause" and re.search(r"(?i)redistribution\W+and\W+use", text or ""):
+            return bsd_clauses(text or ""), min(1.0, found[0])
         return found[1], min(1.0, found[0])
 
 
