@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Trigrams kept per language, the most frequent ones.
-MAX_TRIGRAMS = 20_000
+#: Least share of a language's text that a trigram needs to be kept.
+LEAST_SHARE = 1e-6
 #: A language holds a trigram if it uses it at least so often as the language that uses it most.
 TYPICAL = 0.3
 UNDECIDED = "und"
@@ -105,10 +105,7 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     )
     of_lang, of_gram = Window.partitionBy("lang"), Window.partitionBy("gram")
     share = counts.withColumn("share", F.col("times") / F.sum("times").over(of_lang))
-    typical = (
-        share.withColumn("most", F.max("share").over(of_gram)).filter(F.col("share") >= TYPICAL * F.col("most"))
-        .withColumn("place", F.row_number().over(of_lang.orderBy(F.desc("times"), "gram"))).filter(F.col("place") <= MAX_TRIGRAMS)
-    )
+    typical = share.withColumn("most", F.max("share").over(of_gram)).filter((F.col("share") >= TYPICAL * F.col("most")) & (F.col("share") >= LEAST_SHARE))
     found = typical.select("lang", "gram").toPandas()
     return LanguageFilter.build({lang: rows["gram"].to_numpy(np.int64).view(np.uint64) for lang, rows in sorted(found.groupby("lang"))})
 

@@ -32,3 +32,10 @@ def test_more_than_64_languages(spark):
     rows = [(k, "".join(letters[3 * k : 3 * k + 3]) * 5, f"l{k:02}") for k in range(70)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert all(row["lang_pred"] == f"l{row['doc_id']:02}" for row in identify(docs, learn(docs)).collect())
+
+
+def test_languages_with_many_letters(spark):
+    """A made-up text of 40,000 letters, none of them twice."""
+    text = "".join(chr(0x20000 + k) for k in range(40_000))
+    model = learn(spark.createDataFrame([(1, text, "zz"), (2, "some words", "en")], "doc_id long, text string, lang string"))
+    assert {model.predict(text[k : k + 5])[0] for k in range(0, 40_000, 100)} == {"zz"}
