@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.llm import chat, decontamination, exact_dedup, jaccard, language, packing, passages, quality, secret_scan
+from duebook.llm import bpe, centroids, chat, decontamination, exact_dedup, jaccard, language, packing, passages, quality, secret_scan
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +77,32 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as tokens, packed into sequences of 1024."""
     return packing.packed_documents(_table(spark, folder, "documents"), packing.tokenizer_file())
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors of 64 components in 40 clusters, after five rounds."""
+    vectors = centroids.whole_vectors(_table(spark, folder, "embeddings"), 64, 256)
+    by_hash = F.sha2(F.concat_ws(":", F.lit("2"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    return cluster_report(vectors, 40, 5, by_hash)
+
+
+def cluster_report(vectors: DataFrame, k: int, rounds: int, order: Column) -> DataFrame:
+    """Clusters with their inertia (the sum of squared distances) and a digest of each centroid."""
+    found, places = centroids.clustered(vectors, k, rounds, order)
+    digests = [(j, hashlib.sha256(",".join(map(str, place)).encode()).hexdigest()) for j, place in enumerate(places.tolist())]
+    named = vectors.sparkSession.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia")
+    per_cluster = inertia.select("cluster", "cluster_inertia", total).join(named, "cluster")
+    return found.join(F.broadcast(per_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens, with digests of the tokens and of the text that they give back."""
+    return token_digests(_table(spark, folder, "documents"), packing.tokenizer_file())
+
+
+def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
+    tokens = bpe.encoded(docs, tokenizer)
+    digests = {"n_tokens": (F.octet_length("tokens") / 4).cast("long"), "ids_sha256": F.sha2("tokens", 256)}
+    return bpe.decoded(tokens, tokenizer).select("doc_id", *(value.alias(name) for name, value in digests.items()), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,28 +20,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.llm.bpe import SPLIT, bytes_of_letters, tokenizer_of
 from duebook.llm.staging import staged
 
-#: How the byte-level vocabulary splits a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length takes an encoder that doesn't go back over it.
+LONG_BLANK = re.compile(r"\s{100000}")
 #: Pieces that one task packs together.
 GROUP_PIECES = 20_000
 
 
-def _bytes_of_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary file:
-    printable Latin-1 stands for itself, the rest follow from 256 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
 @lru_cache(maxsize=2)
 def encoder(definition: str):
     """A fast encoder with the ids of a byte-level BPE definition (JSON)."""
     import tiktoken
 
-    spec, letters = json.loads(definition), _bytes_of_letters()
+    spec, letters = json.loads(definition), bytes_of_letters()
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
@@ -63,7 +57,11 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0,
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
-                ids = np.append(encode.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                if LONG_BLANK.search(text):
+                    found = np.frombuffer(tokenizer_of(definition.value).encode(text), "<u4")
+                else:
+                    found = encode.encode_to_numpy(text, allowed_special="all")
+                ids = np.append(found, end_id).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     rows.append((key, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

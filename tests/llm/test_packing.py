@@ -49,7 +49,7 @@ def test_whole_table(spark, tables_root, vocabulary):
 
 def test_special_texts(spark, vocabulary):
     special = [token.content for token in Tokenizer.from_file(vocabulary).get_added_tokens_decoder().values()]
-    texts = [None, "", " ", "\n\n  \n x", "a" * 5000, "it's  we'LL", "𝄞é   x", "0123 ½ ²", "\x00\x01", *(f"a {token}{token} b" for token in special)]
+    texts = [None, "", " ", "\n\n  \n x", "a" * 5000, "it's  we'LL", "𝄞é   x", "0123 ½ ²", "\x00\x01", " " * 1_500_000 + "x", "\n" * 1_500_000 + "x", *(f"a {token}{token} b" for token in special)]
     checked(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary)
 
 
