@@ -8,6 +8,7 @@ character that leaves and the one that enters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -48,20 +49,59 @@ def spans_of(text: Column, pattern: str, group: int = 0, least: int = 1) -> Colu
 
     What stands between the matches gives their positions.
     """
+    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
     between, whole = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     inner = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
+    parts = F.arrays_zip(between.alias("between"), whole.alias("whole"), inner.alias("inner"))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["between"])
-        end = begin + F.length(part["whole"])
-        span = F.struct(begin.alias("start"), end.alias("end"), part["inner"].alias("found"))
-        good = F.length(part["inner"]) >= least
-        return F.struct(F.coalesce(end, begin).alias("at"), F.when(good, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda part: F.length(part["between"]) + F.coalesce(F.length(part["whole"]), F.lit(0))), lambda a, b: a + b)
+        spans = F.zip_with(parts, ends, lambda part, end: F.struct((end - F.length(part["whole"])).alias("start"), end.alias("end"), part["inner"].alias("found")))
+        return F.filter(spans, lambda span: F.length(span["found"]) >= least)
 
-    parts = F.arrays_zip(between.alias("between"), whole.alias("whole"), inner.alias("inner"))
-    found = F.aggregate(parts, start, step)["spans"]
-    return F.when(text.rlike(pattern), found).otherwise(start["spans"])
+    return F.when(text.rlike(pattern), bound(parts, placed)).otherwise(none)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """Running totals of an array of whole numbers from 0 up.
+
+    Each step copies the totals so far, so they are first taken over blocks and
+    then within them: a text with thousands of matches takes no longer per match."""
+    steps = lambda values, start: F.slice(F.aggregate(values, F.array(start), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x))), 2, F.size(values))
+
+    def in_blocks(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")), lambda k: F.slice(values, k * block + 1, F.lit(block)))
+        return bound(blocks, from_starts)
+
+    def from_starts(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda part: F.aggregate(part, F.lit(0), combine))
+        starts = F.aggregate(totals, F.array(F.lit(0)), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), steps))
+
+    return bound(numbers, lambda values: F.when(F.size(values) > 0, in_blocks(values)).otherwise(F.array().cast("array<int>")))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of ``others``.
+
+    In the order of their starts, a span is overlapped if one of the others before
+    it ends behind its start, or the next one after it starts before its end."""
+    far, larger = F.lit(2**31 - 1), lambda a, b: F.greatest(a, b)
+    marked = lambda of, mine: F.transform(of, lambda s: F.struct(s["start"].alias("start"), F.lit(mine).alias("mine"), s["end"].alias("end"), s["found"].alias("found")))
+
+    def free(both: Column) -> Column:
+        ends = running(F.transform(both, lambda s: F.when(s["mine"], 0).otherwise(s["end"])), larger)
+        starts = F.reverse(running(F.reverse(F.transform(both, lambda s: F.when(s["mine"], 0).otherwise(far - s["start"]))), larger))
+        checked = F.arrays_zip(both.alias("span"), ends.alias("ends"), starts.alias("starts"))
+        kept = F.filter(checked, lambda c: c["span"]["mine"] & (c["ends"] <= c["span"]["start"]) & (far - c["starts"] >= c["span"]["end"]))
+        return F.transform(kept, lambda c: F.struct(c["span"]["start"].alias("start"), c["span"]["end"].alias("end"), c["span"]["found"].alias("found")))
+
+    return bound(F.array_sort(F.concat(marked(spans, True), marked(others, False))), free)
 
 
 def _term(count: Column) -> Column:
@@ -113,7 +153,7 @@ def secrets(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col:
     random = lambda found: reduce(Column.__or__, (
         found.rlike(f"^[{letters.replace('-', '')}-]+$") & (highest_entropy(found, letters, width) >= bits) for _, letters, bits in CLASSES
     ))
-    free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    extra = F.filter("candidates", lambda s: free(s) & ~allowed(s["found"]) & random(s["found"]))
+    free = apart(F.col("candidates"), F.col("base"))
+    extra = F.filter(free, lambda s: ~allowed(s["found"]) & random(s["found"]))
     every = F.array_sort(F.concat("base", tagged(extra, "entropy", len(KNOWN))))
     return spotted.select(id_col, F.transform(every, lambda s: F.struct(s["start"], s["end"], s["kind"], s["found"])).alias("spans"))

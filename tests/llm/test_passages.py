@@ -1,6 +1,6 @@
 import random
 
-from duebook.llm.passages import without_repeats
+from duebook.llm.passages import MIN_WORDS, units, without_repeats, word_count
 
 WORDS = random.Random(5)
 
@@ -58,3 +58,29 @@ def test_odd_rows(odd_documents):
     assert len(rows) == odd_documents.count()
     assert {row["doc_id"]: len(row["text"]) > 0 for row in rows if row["doc_id"] in (1, 2, 3, 6, 7)} == {1: True, 2: True, 3: False, 6: True, 7: False}
     assert without_repeats(odd_documents.limit(0)).count() == 0
+
+
+def test_sentences_that_never_stood_together_stay(spark):
+    """Each sentence of the last document stands in another one, but no two of them side by side."""
+    single = [prose(10) for _ in range(6)]
+    rows = [(key, f"{prose(20)} {sentence} {prose(20)}") for key, sentence in enumerate(single)] + [(9, " ".join(single))]
+    assert all(removed == [] for _, removed in found(spark.createDataFrame(rows, "doc_id long, text string")).values())
+
+
+def test_whole_table_against_plain_search(spark, tables_root):
+    """Removed is what runs of enough words cover that an earlier text or place has."""
+    docs = spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    got, seen = found(docs), set()
+    for key, text in sorted((row["doc_id"], row["text"] or "") for row in docs.collect()):
+        parts = units(text)
+        covered = set()
+        for k in range(len(parts)):
+            words, end = 0, k
+            while end < len(parts) and words < MIN_WORDS:
+                words += word_count(parts[end])
+                end += 1
+            if words >= MIN_WORDS:
+                run = " ".join(" ".join(parts[k:end]).lower().split())
+                covered.update(range(k, end) if run in seen else ())
+                seen.add(run)
+        assert got[key][0] == "".join(part for k, part in enumerate(parts) if k not in covered), key
