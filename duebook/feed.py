@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators import dimensions, loading, sales
+from duebook.operators import dimensions, loading, sales, upserts
 from duebook.operators import scope as scope_op
 from duebook.operators.params import CatalogRule, global_settings, read_catalog
 from duebook.session import bounded, checkpoint_dir, configure
@@ -168,26 +168,29 @@ class Ledger:
         return self.winners.limit(2).count()
 
     # -- dimensions and sales --------------------------------------------------------
+    def _table(self, upsert: upserts.Upsert) -> DataFrame:
+        return upsert.table(upsert.offers(self.file_rows))
+
     @cached_property
     def salesmen(self) -> DataFrame:
-        return dimensions.salesmen(self.file_rows)
+        return self._table(upserts.SALESMEN)
 
     @cached_property
     def beats(self) -> DataFrame:
-        seen = self.file_rows.select(F.explode("beats_seen").alias("beat"))
-        return dimensions.beats(seen)
+        return self._table(upserts.BEATS)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return dimensions.customers(self.file_rows)
+        return self._table(upserts.CUSTOMERS)
 
     @cached_property
     def derived_sales(self) -> DataFrame:
-        return sales.derive_monthly_sales(self.file_rows)
+        return self._table(upserts.DERIVED_SALES)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return sales.merge_monthly_sales(self.feed.sales_uploads, self.derived_sales)
+        uploaded = upserts.UPLOADED_SALES
+        return sales.merge_monthly_sales(uploaded.table(uploaded.offers(self.feed.sales_uploads)), self.derived_sales)
 
     @cached_property
     def has_sales(self) -> bool:

@@ -85,7 +85,7 @@ def load_reports(spark: SparkSession, path: str, root: str | None = None) -> Dat
     Returns the document fact: one row per document of each snapshot's current file."""
     wh = warehouse(spark, root, "reports")
     wh.load(ledger(spark, path))
-    return wh.documents()
+    return wh.documents
 
 
 def publish_warehouse(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
@@ -113,9 +113,9 @@ def derive_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_monthly_sales(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Uploaded sales over derived ones, stored as a new version of the sales table."""
-    wh = warehouse(spark, root, "sales")
-    wh.store({"monthly_sales": ledger(spark, path, materialize=False).sales})
+    """Uploaded sales over derived ones, merged into the stored sales."""
+    wh, lg = warehouse(spark, root, "sales"), ledger(spark, path, materialize=False)
+    wh.merge({"uploaded_sales": lg.feed.sales_uploads, "derived_sales": lg.file_rows})
     return wh.table("monthly_sales")
 
 

@@ -1,100 +1,18 @@
-"""Dimensions kept from the loaded reports: salesmen, beats, customers, and
-the salesman -> product category map.
-
-Files are applied in arrival order (received_at, then file name).  Instead of
-replaying files one by one, each dimension is one grouped aggregation whose
-ordering key is that arrival order: the latest file's offer is a ``max`` over
-``struct(received_at, file_name, ...)``.  Partial aggregation keeps one row
-per key and task before the shuffle, so a salesman who appears in every file
-costs no more than one who appears once.
-"""
+"""Product categories of salesmen, and how they pair up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.beats import beat_code, beat_name, is_pp, location
 from duebook.operators.loading import side_keys
 
-CUSTOMER_ATTRIBUTES = ("customer_name", "channel_type", "outlet_type", "loyalty_program")
-
 # Product category implied by a salesman type (case-insensitive "contains"),
 # tried in this order; any other type, or none, gives PCP.
 TYPE_CATEGORIES = [("grocery", "ATTA"), ("fmcg van", "AGARBATHI"), ("convenience", "FOODS")]
 DEFAULT_CATEGORY = "PCP"
 
 
-def salesmen(rows: DataFrame) -> DataFrame:
-    """One row per salesman name: latest non-null type offer and first file.
-
-    ``rows`` are deduplicated rows of every loadable file, with received_at.
-    Within a file the offer is the type of its first row naming the salesman
-    with a type; the latest file with an offer wins.
-    """
-    named = rows.filter(F.col("salesman_name").isNotNull())
-    offer = F.when(
-        F.col("salesman_type").isNotNull(),
-        F.struct(
-            F.col("received_at"), F.col("file_name"), (-F.col("row_no")).alias("neg_row"),
-            F.col("salesman_type"),
-        ),
-    )
-    return named.groupBy("salesman_name").agg(
-        F.max(offer).getField("salesman_type").alias("salesman_type"),
-        F.min(F.struct("received_at", "file_name")).getField("file_name").alias("first_file"),
-    )
-
-
-def beats(typed: DataFrame) -> DataFrame:
-    """One row per raw beat text with its code, name, location and PP flag."""
-    raw = typed.select(F.col("beat").alias("raw_beat")).filter(F.col("raw_beat").isNotNull()).distinct()
-    name = beat_name(F.col("raw_beat"))
-    return raw.select(
-        "raw_beat",
-        beat_code(F.col("raw_beat")).alias("beat_code"),
-        name.alias("beat_name"),
-        location(name).alias("location"),
-        is_pp(name).alias("is_pp"),
-    )
-
-
-def customers(rows: DataFrame) -> DataFrame:
-    """One row per customer: attributes of the latest file naming it, and the
-    first and last document dates over every loaded file.
-
-    Each file offers, per attribute, the value of its last row where it is
-    non-null, and its largest credit term (null as 0); the latest file
-    overwrites all five, nulls included.
-    """
-    order = [F.col("received_at"), F.col("file_name")]
-    latest_file = F.max(F.struct(*order, F.coalesce(F.col("credit_term"), F.lit(0)).alias("ct")))
-    aggs = [latest_file.alias("latest")]
-    for a in CUSTOMER_ATTRIBUTES:
-        aggs.append(
-            F.max(F.when(F.col(a).isNotNull(), F.struct(*order, F.col("row_no"), F.col(a).alias("v")))).alias(a)
-        )
-    aggs += [
-        F.min("document_date").alias("first_seen_on"),
-        F.max("document_date").alias("last_seen_on"),
-    ]
-    g = rows.groupBy("customer_code").agg(*aggs)
-
-    def from_latest(a):
-        same_file = (F.col(f"{a}.received_at") == F.col("latest.received_at")) & (
-            F.col(f"{a}.file_name") == F.col("latest.file_name")
-        )
-        return F.when(same_file, F.col(f"{a}.v")).alias(a)
-
-    return g.select(
-        "customer_code",
-        *[from_latest(a) for a in CUSTOMER_ATTRIBUTES],
-        F.col("latest.ct").cast("int").alias("credit_term"),
-        "first_seen_on",
-        "last_seen_on",
-    )
-
-
 def category_from_type(salesman_type):
     """Category implied by a salesman type."""
     t = F.lower(salesman_type)

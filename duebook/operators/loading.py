@@ -22,6 +22,14 @@ def side_keys(table: DataFrame, *columns: str) -> list[str]:
     return [c for c in SNAPSHOT if c in table.columns] + list(columns)
 
 
+def whole_files(lines: DataFrame) -> DataFrame:
+    """Names of the files whose lines have all come: none is missing up to the
+    total line and the blank one after it that close a report."""
+    total_at = F.max(F.when(F.col("line").rlike(r'(?i)^[\s",]*total\b'), F.col("line_no")))
+    per_file = lines.groupBy("file_name").agg(F.count("*").alias("lines"), F.max(F.struct("line_no", "line")).alias("last"), total_at.alias("total_at"))
+    return per_file.filter(r"lines >= last.line_no and total_at = last.line_no - 1 and last.line rlike '^[\\s\",]*$'").select("file_name")
+
+
 def loadable_files(inv: DataFrame) -> DataFrame:
     """Loadable files with their snapshot identity and arrival time."""
     return inv.filter(F.col("status") == "ok").select(

@@ -28,42 +28,21 @@ def file_sales(rows: DataFrame) -> DataFrame:
     )
 
 
-def derive_monthly_sales(rows: DataFrame) -> DataFrame:
-    """The figures of the latest file that has the key."""
-    latest = file_sales(rows).groupBy(*SALES_KEY).agg(
-        F.max(F.struct("received_at", "file_name", "invoice_count", "total_amount")).alias("g")
-    )
-    return latest.select(
-        *SALES_KEY,
-        F.lit(None).cast("string").alias("category"),
-        F.col("g.invoice_count").alias("invoice_count"),
-        F.col("g.total_amount").cast("decimal(24,2)").alias("total_amount"),
-        F.lit("derived").alias("source"),
-    )
-
-
-def upload_sales(uploads: DataFrame) -> DataFrame:
-    """Uploaded sales per key: rows of the latest upload file for the key,
-    exact repeats counted once, the rest added up."""
-    u = uploads.dropDuplicates().withColumn("month_start", F.trunc("sales_month", "MM"))
-    winner = u.groupBy(*SALES_KEY).agg(
-        F.max(F.struct("uploaded_at", "upload_file")).getField("upload_file").alias("upload_file")
-    )
-    return (
-        u.join(winner, [*SALES_KEY, "upload_file"], "left_semi")
-        .groupBy(*SALES_KEY)
-        .agg(
-            F.max("category").alias("category"),
-            F.sum("invoice_count").cast("bigint").alias("invoice_count"),
-            F.sum("total_amount").cast("decimal(24,2)").alias("total_amount"),
-        )
-        .withColumn("source", F.lit("upload"))
+def latest_uploads(uploads: DataFrame) -> DataFrame:
+    """Per key the rows of its latest upload file, exact repeats counted once and
+    the rest added up.  An upload file arrives as a whole."""
+    per_file = uploads.dropDuplicates().withColumn("month_start", F.trunc("sales_month", "MM")).groupBy(*SALES_KEY, "upload_file").agg(
+        F.max("uploaded_at").alias("uploaded_at"),
+        F.max("category").alias("category"),
+        F.sum("invoice_count").cast("bigint").alias("invoice_count"),
+        F.sum("total_amount").cast("decimal(24,2)").alias("total_amount"),
     )
+    latest = F.struct("uploaded_at", "upload_file", "category", "invoice_count", "total_amount")
+    return per_file.groupBy(*SALES_KEY).agg(F.max(latest).alias("latest"))
 
 
-def merge_monthly_sales(uploads: DataFrame, derived: DataFrame) -> DataFrame:
-    """Upload rows for their keys, derived rows for every other key."""
-    up = upload_sales(uploads)
+def merge_monthly_sales(up: DataFrame, derived: DataFrame) -> DataFrame:
+    """Uploaded rows for their keys, derived rows for every other key."""
     rest = derived.join(up.select(*SALES_KEY), SALES_KEY, "left_anti").select(
         *SALES_KEY,
         "category",

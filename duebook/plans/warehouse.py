@@ -23,6 +23,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +33,12 @@ from duebook.feed import Feed, Ledger
 from duebook.operators import loading
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules import VIOLATION_COLUMNS
+from duebook.operators.sales import merge_monthly_sales
+from duebook.operators.upserts import BEATS, CUSTOMERS, DERIVED_SALES, SALESMEN, UPLOADED_SALES
 from duebook.plans.audit import snapshot_list
 from duebook.plans.rulebook import RuleBook
 from duebook.plans.runs import PublishedRuns, Runs
+from duebook.session import bounded
 
 DOCUMENT_COLUMNS = [
     *SNAPSHOT, "file_name", "row_no", "customer_code", "customer_name", "channel_type", "outlet_type",
@@ -55,6 +59,15 @@ RUN_TABLES = {
     "runs": "request_id bigint, branch_code string, snapshot_date date, snapshot_type string, requested_at timestamp, status string, "
             "scope_rows bigint, violations bigint, global_params string, started_at timestamp, finished_at timestamp",
 }
+UPLOAD_SCHEMA = (
+    "upload_file string, uploaded_at timestamp_ntz, sales_month date, customer_code string, salesman_name string, category string, "
+    "invoice_count int, total_amount decimal(14,2)"
+)
+#: Stored tables that every load updates.
+UPSERTS = {
+    "dim_salesman": SALESMEN, "dim_beat": BEATS, "dim_customer": CUSTOMERS,
+    "derived_sales": DERIVED_SALES, "uploaded_sales": UPLOADED_SALES,
+}
 REGISTRY_COLUMNS = ["file_name", "branch_code", "snapshot_type", "as_on", "received_at", "printed_at", "header_line", "status"]
 
 
@@ -139,18 +152,6 @@ class Warehouse:
         best = F.max(F.struct((F.col("status") == "ok").alias("loadable"), *REGISTRY_COLUMNS[1:]))
         return reg.groupBy("file_name").agg(best.alias("r")).select("file_name", "r.*").select(*REGISTRY_COLUMNS)
 
-    def hold_back(self, files: DataFrame) -> None:
-        """Remember arrived files whose lines are still missing."""
-        if files.limit(1).count() > 0:
-            files.write.mode("append").parquet(self.path("waiting_files"))
-
-    def waiting(self) -> DataFrame | None:
-        """Files held back that haven't been registered since."""
-        files, reg = self.read("waiting_files"), self.registry()
-        if files is None or reg is None:
-            return files
-        return files.join(reg.select("file_name"), "file_name", "left_anti").select(*files.columns)
-
     def write_files(self, documents: DataFrame) -> None:
         """Store the documents of loaded files, partitioned by snapshot and
         file; files already stored are skipped."""
@@ -168,12 +169,13 @@ class Warehouse:
         docs = self.spark.read.schema(f"{DOCUMENT_SCHEMA}, batch string").parquet(self.path("documents"))
         return docs.join(complete, "batch", "left_semi").select(*DOCUMENT_COLUMNS)
 
+    @property
     def documents(self) -> DataFrame:
         """The current documents: those of each snapshot's winning file."""
         docs, reg = self.stored(), self.registry()
         if reg is None:
             return docs.limit(0)
-        winners = loading.winning_files(reg).select("file_name")
+        winners = self.winners.select("file_name")
         return docs.join(winners, "file_name", "left_semi").select(*DOCUMENT_COLUMNS)
 
     # -- runs -------------------------------------------------------------------------
@@ -234,31 +236,73 @@ class Warehouse:
     def store(self, tables: dict[str, DataFrame]) -> None:
         """Store a new version of tables; readers see them once all are written."""
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex}"
-        for name, rows in tables.items():
-            rows.write.parquet(self.path(f"tables/{name}/{version}"))
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [pool.submit(rows.write.parquet, self.path(f"tables/{name}/{version}")) for name, rows in tables.items()]
+        for write in writes:
+            write.result()
         names = [(name, version) for name in tables]
         self.spark.createDataFrame(names, "name string, version string").coalesce(1).write.mode("append").parquet(self.path("versions"))
 
+    def newest(self, name: str) -> DataFrame | None:
+        """The newest complete version of a stored table, as it was stored."""
+        versions = self.read("versions")
+        version = versions and versions.filter(F.col("name") == name).agg(F.max("version")).first()[0]
+        return self.spark.read.parquet(self.path(f"tables/{name}/{version}")) if version else None
+
     def table(self, name: str) -> DataFrame:
-        """The newest complete version of a stored table."""
-        version = self.read("versions").filter(F.col("name") == name).agg(F.max("version")).first()[0]
-        return self.spark.read.parquet(self.path(f"tables/{name}/{version}"))
+        """A table of the warehouse as readers see it."""
+        if name == "monthly_sales":
+            return merge_monthly_sales(self.table("uploaded_sales"), self.table("derived_sales"))
+        if name == "snapshot":
+            return snapshot_list(self)
+        return UPSERTS[name].table(self.newest(name))
+
+    def merge(self, rows: dict[str, DataFrame]) -> None:
+        """Merge what new rows bring into stored tables (see ``UPSERTS``)."""
+        self.store({name: UPSERTS[name].merged(self.newest(name), UPSERTS[name].offers(new)) for name, new in rows.items()})
 
     def load(self, ledger: Ledger) -> None:
-        """Store all that the arrived files give: documents by snapshot and
-        file, dimensions, snapshots, monthly sales, and the file registry.
+        """Add the files of a ledger that are whole and not stored yet."""
+        files = ledger.feed.report_files.join(loading.whole_files(ledger.lines), "file_name", "left_semi")
+        registry = self.registry()
+        if registry is not None:
+            files = files.join(registry.select("file_name"), "file_name", "left_anti")
+        self.add(ledger.stage(files, "new_files", always=True), ledger.lines, ledger.feed.sales_uploads)
+
+    def add(self, files: DataFrame, lines: DataFrame, uploads: DataFrame) -> None:
+        """Store all that whole files and uploaded sales give: documents by
+        snapshot and file, dimensions, monthly sales, and the file registry.
 
         The registry comes last, since it makes documents current: readers find
-        every customer, salesman and beat of theirs in the dimensions."""
-        self.write_files(loading.file_documents(ledger.file_rows, ledger.inventory))
-        self.store({
-            "dim_salesman": ledger.salesmen,
-            "dim_beat": ledger.beats,
-            "dim_customer": ledger.customers,
-            "snapshot": snapshot_list(ledger),
-            "monthly_sales": ledger.sales,
-        })
-        self.register_files(ledger.inventory)
+        every customer, salesman and beat of theirs in the dimensions.  A load
+        that died before is repeated as a whole, which changes nothing twice."""
+        new_lines = lines.join(bounded(files.select("file_name")), "file_name", "left_semi")
+        new = Ledger(Feed(self.spark, {"report_files": files, "report_lines": new_lines}), materialize=True)
+        self.write_files(loading.file_documents(new.file_rows, new.inventory))
+        self.merge({name: uploads if name == "uploaded_sales" else new.file_rows for name in UPSERTS})
+        self.register_files(new.inventory)
+
+    def arrive(self, files: DataFrame, lines: DataFrame) -> None:
+        """Take in files and lines in any order and any split: what is whole is
+        loaded, the rest waits for more."""
+        late_files, late_lines, registry = self.newest("waiting_files"), self.newest("waiting_lines"), self.registry()
+        if late_files is not None:
+            files, lines = files.unionByName(late_files), lines.unionByName(late_lines)
+        if registry is not None:
+            known = bounded(registry.select("file_name"))
+            files, lines = (rows.join(known, "file_name", "left_anti") for rows in (files, lines))
+        shared = Ledger(Feed(self.spark, {}))
+        files = shared.stage(files.dropDuplicates(["file_name"]), "files", always=True)
+        lines = shared.stage(lines.dropDuplicates(["file_name", "line_no"]), "lines", always=True)
+        whole = bounded(shared.stage(loading.whole_files(lines).join(files, "file_name", "left_semi"), "whole", always=True))
+        if not whole.isEmpty():
+            self.add(files.join(whole, "file_name", "left_semi"), lines, self.spark.createDataFrame([], UPLOAD_SCHEMA))
+        self.store({"waiting_files": files.join(whole, "file_name", "left_anti"), "waiting_lines": lines.join(whole, "file_name", "left_anti")})
+
+    @property
+    def winners(self) -> DataFrame:
+        """Each snapshot's current file."""
+        return loading.winning_files(self.registry())
 
     @property
     def loaded(self) -> bool:
@@ -270,8 +314,8 @@ class Warehouse:
         Rules, settings and exceptions are those of ``feed``."""
         sales = self.table("monthly_sales")
         return Ledger(feed, materialize=True).replaced(
-            documents=self.documents(),
-            winners=loading.winning_files(self.registry()),
+            documents=self.documents,
+            winners=self.winners,
             salesmen=self.table("dim_salesman"),
             beats=self.table("dim_beat"),
             customers=self.table("dim_customer"),
@@ -306,7 +350,7 @@ class Warehouse:
             return line(name, rows, F.coalesce(F.sum(amount), F.lit(0)), F.count_if(lacking))
 
         lines = [line(name, self.table(name)) for name in ("dim_salesman", "dim_beat", "dim_customer", "snapshot")]
-        lines.append(fact("outstanding_document", self.documents(), "balance"))
+        lines.append(fact("outstanding_document", self.documents, "balance"))
         lines.append(fact("monthly_sales", self.table("monthly_sales"), "total_amount"))
         return reduce(DataFrame.unionByName, lines)
 

@@ -3,56 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duebook.feed import Feed, Ledger
-from duebook.operators import loading
 from duebook.plans.warehouse import Warehouse, stream_source
 
+LINE_COLUMNS = ("file_name", "line_no", "line")
+
 
 class ReportLoader:
-    """Applies one micro-batch of arrived files to the warehouse.
+    """Applies micro-batches of arrived files to the warehouse.
 
-    A file whose lines haven't arrived is held back and tried again with the
-    next batch."""
+    ``lines`` is a table that keeps its rows, so only those of files that have
+    arrived are taken from it."""
 
     def __init__(self, spark: SparkSession, lines: DataFrame, warehouse: Warehouse):
-        self.spark = spark
-        self.lines = lines
+        self.lines = lines.select(*LINE_COLUMNS)
         self.warehouse = warehouse
 
     def apply(self, files: DataFrame, epoch_id: int) -> None:
-        late = self.warehouse.waiting()
-        files = (files if late is None else files.unionByName(late)).dropDuplicates(["file_name"])
-        there = self.lines.select("file_name").distinct()
-        self.warehouse.hold_back(files.join(there, "file_name", "left_anti").select(*files.columns))
-        files = files.join(there, "file_name", "left_semi").select(*files.columns)
-        batch_lines = self.lines.join(files.select("file_name"), "file_name", "left_semi")
-        lg = Ledger(Feed(self.spark, {"report_files": files, "report_lines": batch_lines}), materialize=True)
-        # Documents first, registry second: a file is current for readers only
-        # once it is registered, and by then its documents are in place.
-        self.warehouse.write_files(loading.file_documents(lg.file_rows, lg.inventory))
-        self.warehouse.register_files(lg.inventory)
+        waiting = self.warehouse.newest("waiting_files")
+        known = files if waiting is None else files.unionByName(waiting)
+        self.warehouse.arrive(files, self.lines.join(known.select("file_name").distinct(), "file_name", "left_semi"))
 
 
 def stream_report_loads(spark: SparkSession, tables: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the loader over every arrived file (until caught up) and return the
-    loaded documents."""
+    """Run the loader over all that has arrived (until caught up) and return the
+    loaded documents.
+
+    The arrival log and the report lines are one stream, so a batch holds what
+    came of either.  Lines of a file may come in any number of batches."""
     wh = Warehouse(spark, root)
-    schema = spark.read.parquet(f"{tables}/report_files.parquet").schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.parquet(stream_source(spark, f"{tables}/report_files.parquet"))
-    lines = spark.read.parquet(f"{tables}/report_lines.parquet")
-    loader = ReportLoader(spark, lines, wh)
-    held = wh.waiting()
-    if held is not None:
-        loader.apply(held, -1)
+
+    def arriving(name: str) -> DataFrame:
+        path = f"{tables}/{name}.parquet"
+        reader = spark.readStream.schema(spark.read.parquet(path).schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(stream_source(spark, path))
+
+    files = arriving("report_files").select(F.struct("*").alias("arrived"))
+    lines = arriving("report_lines").select(F.struct(*LINE_COLUMNS).alias("line"))
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        wh.arrive(batch.filter("arrived is not null").select("arrived.*"), batch.filter("line is not null").select("line.*"))
+
     query = (
-        files.writeStream.foreachBatch(loader.apply)
+        files.unionByName(lines, allowMissingColumns=True)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", wh.path("_checkpoints/report_loads"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return wh.documents()
+    return wh.documents

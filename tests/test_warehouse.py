@@ -49,7 +49,7 @@ def test_stream_loads_equal_batch_and_replay_is_idempotent(spark, tables_root, t
     files = spark.read.parquet(f"{path}/report_files.parquet")
     lines = spark.read.parquet(f"{path}/report_lines.parquet")
     ReportLoader(spark, lines, Warehouse(spark, root)).apply(files, 99)
-    assert rows(Warehouse(spark, root).documents(), cols) == streamed
+    assert rows(Warehouse(spark, root).documents, cols) == streamed
 
 
 def test_csv_export(spark, tables_root, tmp_path):
@@ -74,7 +74,7 @@ def test_documents_of_a_write_cut_short_are_stored_again(spark, tables_root, tmp
     part.write.partitionBy("branch_code", "snapshot_date", "snapshot_type", "file_name").parquet(wh.path("documents/batch=lost"))
     ReportLoader(spark, lines, wh).apply(files, 0)
     cols = ["file_name", "row_no", "document_no", "balance"]
-    assert rows(wh.documents(), cols) == rows(jobs.load_reports(spark, path), cols)
+    assert rows(wh.documents, cols) == rows(jobs.load_reports(spark, path), cols)
 
 
 def test_files_wait_for_their_lines_and_refused_files_may_come_first(spark, tables_root, tmp_path):
@@ -84,12 +84,12 @@ def test_files_wait_for_their_lines_and_refused_files_may_come_first(spark, tabl
     files, lines = manifest(spark, path)
     refused = Ledger(Feed.from_dir(spark, path)).inventory.filter("status != 'ok'").select("file_name")
     ReportLoader(spark, lines, wh).apply(files.join(refused, "file_name", "left_semi").select(*files.columns), 0)
-    assert wh.documents().count() == 0
+    assert wh.documents.count() == 0
     ReportLoader(spark, lines.limit(0), wh).apply(files, 1)
-    assert wh.documents().count() == 0
+    assert wh.documents.count() == 0
     ReportLoader(spark, lines, wh).apply(files.limit(0), 2)
     cols = ["file_name", "row_no", "document_no", "balance"]
-    assert rows(wh.documents(), cols) == rows(jobs.load_reports(spark, path), cols)
+    assert rows(wh.documents, cols) == rows(jobs.load_reports(spark, path), cols)
 
 
 def test_csv_quotes_are_doubled(spark, tmp_path):
@@ -141,3 +141,50 @@ def test_served_requests_give_the_runs_of_the_batch(spark, tables_root, tmp_path
     path = str(tables_root / "sf0.001")
     served = jobs.stream_run_requests(spark, path, str(tmp_path / "wh"))
     assert sorted(map(repr, served.collect())) == sorted(map(repr, jobs.run_rule_book(spark, path).select(*served.columns).collect()))
+
+
+STORED = ("dim_salesman", "dim_beat", "dim_customer", "snapshot", "monthly_sales")
+
+
+def stored_rows(wh):
+    return {name: sorted(map(repr, wh.table(name).collect())) for name in STORED} | {"documents": sorted(map(repr, wh.documents.collect()))}
+
+
+def test_loads_in_any_split_and_order_give_the_tables_of_one_load(spark, tables_root, tmp_path):
+    feed = Feed.from_dir(spark, str(tables_root / "sf0.001"))
+    whole = Warehouse(spark, str(tmp_path / "whole"))
+    whole.load(Ledger(feed))
+    expected = stored_rows(whole)
+    lg = Ledger(feed, materialize=True)
+    final = {"dim_salesman": lg.salesmen, "dim_beat": lg.beats, "dim_customer": lg.customers, "monthly_sales": lg.sales}
+    assert {name: sorted(map(repr, rows.collect())) for name, rows in final.items()} == {name: expected[name] for name in final}
+    halves = ["crc32(cast(file_name as binary)) % 2 = 0", "crc32(cast(file_name as binary)) % 2 = 1"]
+    for k, order in enumerate((halves, halves[::-1])):
+        wh = Warehouse(spark, str(tmp_path / f"halves{k}"))
+        for half in order:
+            part = {name: getattr(feed, name).filter(half) for name in ("report_files", "report_lines")}
+            wh.load(Ledger(Feed(spark, part | {"sales_uploads": feed.sales_uploads})))
+        assert stored_rows(wh) == expected
+        assert {row["orphans"] for row in wh.contents().filter("table_name = 'outstanding_document'").collect()} == {0}
+
+
+def test_lines_cut_anywhere_give_the_same_documents(spark, tables_root, tmp_path):
+    """Lines dealt over three deliveries, each before or after the arrival log."""
+    path = str(tables_root / "sf0.001")
+    files, lines = manifest(spark, path)
+    expected = sorted(map(repr, jobs.load_reports(spark, path).collect()))
+    for k, cut in enumerate(("line_no % 3", "least(int(line_no / 40), 2)")):
+        wh = Warehouse(spark, str(tmp_path / f"cut{k}"))
+        for part in (2, 0, 1):
+            wh.arrive(files if part == 0 else files.limit(0), lines.filter(f"{cut} = {part}"))
+        assert sorted(map(repr, wh.documents.collect())) == expected
+
+
+def test_streamed_lines_arrive_over_several_runs(spark, tables_root, tmp_path):
+    path, tables, root = str(tables_root / "sf0.001"), str(tmp_path / "tables"), str(tmp_path / "wh")
+    files, lines = manifest(spark, path)
+    files.write.parquet(f"{tables}/report_files.parquet")
+    for part in (0, 1):
+        lines.filter(f"line_no % 2 = {part}").write.mode("append").parquet(f"{tables}/report_lines.parquet")
+        streamed = jobs.stream_report_loads(spark, tables, root)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, jobs.load_reports(spark, path).select(*streamed.columns).collect()))
