@@ -30,7 +30,7 @@ from duebook.session import bounded
 #: Parentheses whose lowest excess is kept as one number.
 BLOCK = 64
 #: Turns and conversations that a shard holds at most, if one conversation isn't longer.
-SHARD_TURNS, SHARD_ROWS = 200_000, 50_000
+SHARD_TURNS, SHARD_ROWS = 40_000, 4_000
 #: Ids that one piece of a list of members holds.
 PIECE_IDS = 1000
 #: Bytes of a turn's digest.
