@@ -17,7 +17,7 @@ from duebook.feed import Feed, Ledger
 from duebook.operators import dimensions, loading, params, sales
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules import RULES
-from duebook.plans import audit, followup, receivables, replay
+from duebook.plans import audit, changes, followup, payments, receivables, refresh, replay
 from duebook.plans.reports import Reports
 from duebook.plans.rulebook import RuleBook
 from duebook.plans.runs import Runs
@@ -95,6 +95,13 @@ def publish_warehouse(spark: SparkSession, path: str, root: str | None = None) -
     return wh.contents()
 
 
+def daily_warehouse_update(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Load what has arrived into the warehouse; what each file changed in each table."""
+    lg = ledger(spark, path)
+    warehouse(spark, root, "reports").load(lg)
+    return changes.load_changes(lg)
+
+
 # -- dimensions and sales ----------------------------------------------------------
 def salesman_dimension(spark: SparkSession, path: str) -> DataFrame:
     return ledger(spark, path, materialize=False).salesmen
@@ -488,3 +495,29 @@ def rule_flag_persistence(spark: SparkSession, path: str) -> DataFrame:
 def rule_what_if(spark: SparkSession, path: str, rules: dict | None = None, settings: dict | None = None) -> DataFrame:
     """Hits and exposure under the stored thresholds and under changed ones."""
     return followup.rule_what_if(ledger(spark, path), rules, settings)
+
+
+def salesman_collection_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Collected amounts per salesman and month against the balance at its start."""
+    return payments.salesman_collection_rate(ledger(spark, path))
+
+
+def credit_term_breach_history(spark: SparkSession, path: str) -> DataFrame:
+    """Since when customers have been beyond their credit terms, and earlier breaches."""
+    return payments.credit_term_breach_history(ledger(spark, path))
+
+
+def frequent_small_payments(spark: SparkSession, path: str, min_payments: int = 2) -> DataFrame:
+    """Customers that keep paying in small amounts."""
+    return payments.frequent_small_payments(ledger(spark, path), min_payments)
+
+
+# -- kept results, brought up to date --------------------------------------------------------
+def refresh_outdated_runs(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Bring runs made on arrival up to date with later files; flags removed and added."""
+    return refresh.refresh_outdated_runs(ledger(spark, path), warehouse(spark, root, "load-and-run"))
+
+
+def flagged_customers_by_period(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Distinct customers that each rule flagged over any span of months, from stored sketches."""
+    return refresh.flagged_customers_by_period(ledger(spark, path), warehouse(spark, root, "flagged"))

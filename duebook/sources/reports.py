@@ -72,9 +72,10 @@ def canonical_column(cell: Column) -> Column:
     """Canonical column name of a header cell."""
     key = header_key(cell)
     names = F.create_map(*[F.lit(x) for kv in HEADER_NAMES.items() for x in kv])
-    fallback = F.when(key.startswith("amount"), F.lit("amount")).when(
-        key.startswith("balance"), F.lit("balance")
-    ).otherwise(key)
+    whole = normalise(cell)
+    fallback = F.when(whole.startswith("amount"), F.lit("amount")).when(
+        whole.startswith("balance"), F.lit("balance")
+    ).otherwise(whole)
     return F.coalesce(F.try_element_at(names, key), fallback)
 
 

@@ -30,11 +30,7 @@ def canon(cell):
     k = norm(cell).rstrip(" ()?₹")
     if k in NAMES:
         return NAMES[k]
-    if k.startswith("amount"):
-        return "amount"
-    if k.startswith("balance"):
-        return "balance"
-    return k
+    return next((start for start in ("amount", "balance") if norm(cell).startswith(start)), norm(cell))
 
 
 def cells_of(line):
