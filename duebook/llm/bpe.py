@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose tokens a task remembers, and the longest word among them.
-WORDS, WORD_CHARS = 1_000_000, 64
+#: Words in each half of a task's memory of their tokens, and the longest word there.
+WORDS, WORD_CHARS = 120_000, 64
 
 
 def bytes_of_letters() -> dict[str, int]:
@@ -41,16 +41,22 @@ def unassigned_characters() -> np.ndarray:
 
 
 class Words(dict):
-    """Tokens of words as little-endian 32-bit ids, worked out when first asked for."""
+    """Tokens of words as little-endian 32-bit ids, worked out when first asked for.
+
+    When it is full, what was asked for since the last time stays in the older
+    half, and the rest is forgotten."""
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, word: str) -> bytes:
-        tokens = np.array(self.encode(word), "<u4").tobytes()
+        tokens = self.older.get(word)
+        if tokens is None:
+            tokens = np.array(self.encode(word), "<u4").tobytes()
         if len(word) <= WORD_CHARS:
             if len(self) >= WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = tokens
         return tokens
@@ -100,7 +106,7 @@ class Tokenizer:
         self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_parts = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split if longest_first else lambda text: [text]
-        self.stay_apart = lru_cache(maxsize=1 << 18)(self._stay_apart)
+        self.stay_apart = lru_cache(maxsize=1 << 17)(self._stay_apart)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens as one word gives both again.
