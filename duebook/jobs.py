@@ -17,7 +17,7 @@ from duebook.feed import Feed, Ledger
 from duebook.operators import dimensions, loading, params, sales
 from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules import RULES
-from duebook.plans import audit, changes, followup, payments, receivables, refresh, replay
+from duebook.plans import audit, changes, followup, forecast, payments, receivables, refresh, replay
 from duebook.plans.reports import Reports
 from duebook.plans.rulebook import RuleBook
 from duebook.plans.runs import Runs
@@ -497,6 +497,11 @@ def rule_what_if(spark: SparkSession, path: str, rules: dict | None = None, sett
     return followup.rule_what_if(ledger(spark, path), rules, settings)
 
 
+def payment_forecast(spark: SparkSession, path: str, horizon_days: int = 14) -> DataFrame:
+    """How likely each open document is paid before the next report."""
+    return forecast.payment_forecast(ledger(spark, path), horizon_days)
+
+
 def salesman_collection_rate(spark: SparkSession, path: str) -> DataFrame:
     """Collected amounts per salesman and month against the balance at its start."""
     return payments.salesman_collection_rate(ledger(spark, path))
