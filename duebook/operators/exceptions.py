@@ -3,7 +3,7 @@
 An exception names a rule and a customer, a salesman or both; a missing one
 is a wildcard.  A violation without a salesman is matched only by an
 exception without a salesman.  Instead of a theta join against the exception
-list, the four shapes of exception become four equi anti-joins, which stay
+list, the four shapes of exception become four equi joins, which stay
 hash joins however long the list grows (AQE broadcasts them while small).
 """
 
@@ -33,18 +33,17 @@ class ExceptionShapes:
     def apply(self, rows: DataFrame, rule_code: str | None = None) -> DataFrame:
         """Drop ``rows`` matched by an active exception of the same rule.
 
-        With ``rule_code`` the rows are one rule's and the exceptions are first
-        narrowed to it; otherwise ``rows`` carry their own rule_code."""
+        With ``rule_code`` the rows are all that rule's; otherwise they carry
+        their own."""
+        if rule_code is not None:
+            return self.apply(rows.withColumn("rule_code", F.lit(rule_code))).select(*rows.columns)
         out = rows
         for shape, keys in ((self.both, ["customer_code", "salesman_name"]), (self.cust, ["customer_code"]),
-                            (self.sman, ["salesman_name"])):
-            if rule_code is None:
-                out = out.join(shape.distinct(), ["rule_code", *keys], "left_anti")
-            else:
-                narrowed = shape.filter(F.col("rule_code") == rule_code).select(*keys).distinct()
-                out = out.join(narrowed, keys, "left_anti")
-        tagged = out if rule_code is None else out.withColumn("rule_code", F.lit(rule_code))
-        out = tagged.join(self.whole, "rule_code", "left_anti")
+                            (self.sman, ["salesman_name"]), (self.whole, [])):
+            # An anti join would be pushed into every rule of a union, with an
+            # exchange of the exceptions for each; an outer join happens once.
+            silenced = shape.distinct().withColumn("is_silenced", F.lit(True))
+            out = out.join(silenced, ["rule_code", *keys], "left").filter("is_silenced is null").drop("is_silenced")
         # Joins on named keys move the keys first; keep the caller's order.
         return out.select(*rows.columns)
 
