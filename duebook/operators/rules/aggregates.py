@@ -1,6 +1,9 @@
 """Grouped rules: a pre-aggregation per shop (and salesman or beat), a HAVING
 test, and where the rule flags documents a hash join back to them.
 
+What a rule asks about a salesman at a shop is in its ``measures``: the rule book
+counts those of all rules in one grouping.
+
 The group statistics are one row per group, so the join back is small on one
 side; AQE broadcasts it when it is small and splits skewed partitions of the
 document side when one shop holds a large share of the documents.
@@ -15,29 +18,35 @@ from duebook.operators.loading import SNAPSHOT
 from duebook.operators.rules.filters import DOC_COLUMNS
 
 
-def r02_same_salesman_double_bill(ctx):
-    """Every pending bill of a shop-salesman pair that billed again while its
-    earlier bills are open but not yet badly overdue."""
-    p = ctx.params
-    billable = ctx.scope.filter(
+SHOP = [*SNAPSHOT, "customer_code"]
+
+
+def _billable(p):
+    return (
         ~F.col("document_type").isin(p.items("excluded_document_types", ["CRN"]))
         & (F.col("balance") > p.dec("min_balance", 10))
         & F.col("salesman_name").isNotNull()
     )
-    key = [*SNAPSHOT, "customer_code", "salesman_name"]
-    groups = (
-        billable.groupBy(*key)
-        .agg(
-            F.count(F.lit(1)).alias("pending_bills"),
-            F.sum("balance").cast("decimal(24,2)").alias("pending_balance"),
-            F.max("eff_overdue").alias("oldest_overdue"),
-        )
-        .filter(
-            (F.col("pending_bills") >= p.num("min_documents", 2))
-            & (F.col("oldest_overdue") <= p.num("max_overdue_days", 30))
-        )
+
+
+def r02_measures(p):
+    mine = _billable(p)
+    return {
+        "pending_bills": F.count_if(mine),
+        "pending_balance": F.sum(F.when(mine, F.col("balance"))).cast("decimal(24,2)"),
+        "oldest_overdue": F.max(F.when(mine, F.col("eff_overdue"))),
+    }
+
+
+def r02_same_salesman_double_bill(ctx):
+    """Every pending bill of a shop-salesman pair that billed again while its
+    earlier bills are open but not yet badly overdue."""
+    p = ctx.params
+    groups = ctx.shop_salesmen().filter(
+        (F.col("pending_bills") >= p.num("min_documents", 2))
+        & (F.col("oldest_overdue") <= p.num("max_overdue_days", 30))
     )
-    return billable.join(groups, key).select(
+    return ctx.scope.filter(_billable(p)).join(groups, [*SHOP, "salesman_name"]).select(
         *DOC_COLUMNS,
         F.col("eff_overdue").alias("overdue_days"),
         "pending_bills",
@@ -49,34 +58,35 @@ def r02_same_salesman_double_bill(ctx):
     )
 
 
+def r08_measures(p):
+    stuck = (F.col("balance") > p.dec("min_balance", 10)) & F.col("document_type").isin("INV", "OPN", "DBN")
+    return {
+        "stuck_bills": F.count_if(stuck),
+        "least_stuck_overdue": F.min(F.when(stuck, F.col("eff_overdue"))),
+        "stuck_balance": F.sum(F.when(stuck, F.col("balance"))),
+    }
+
+
 def r08_chronic_default(ctx):
     """Shops where every salesman has exactly one stuck bill, all long overdue."""
     p = ctx.params
-    min_balance = p.dec("min_balance", 10)
-    d = p.num("overdue_days", 30)
-    open_docs = ctx.scope.filter(F.col("balance") > min_balance)
-    stuck = open_docs.filter(F.col("document_type").isin("INV", "OPN", "DBN"))
-    per_salesman = stuck.groupBy(*SNAPSHOT, "customer_code", "salesman_name").agg(
-        F.count(F.lit(1)).alias("bills"),
-        F.min("eff_overdue").alias("min_eff"),
-        F.sum("balance").alias("total"),
-    )
     per_customer = (
-        per_salesman.groupBy(*SNAPSHOT, "customer_code")
+        ctx.shop_salesmen().filter(F.col("stuck_bills") > 0)
+        .groupBy(*SHOP)
         .agg(
             F.count(F.lit(1)).alias("salesmen"),
-            F.max("bills").alias("max_bills"),
-            F.min("min_eff").alias("min_overdue"),
-            F.sum("total").cast("decimal(24,2)").alias("total_balance"),
+            F.max("stuck_bills").alias("max_bills"),
+            F.min("least_stuck_overdue").alias("min_overdue"),
+            F.sum("stuck_balance").cast("decimal(24,2)").alias("total_balance"),
         )
         .filter(
             (F.col("salesmen") >= p.num("min_salesmen", 2))
             & (F.col("max_bills") == 1)
-            & (F.col("min_overdue") > d)
+            & (F.col("min_overdue") > p.num("overdue_days", 30))
         )
         .drop("max_bills")
     )
-    return open_docs.join(per_customer, [*SNAPSHOT, "customer_code"]).select(
+    return ctx.scope.filter(F.col("balance") > p.dec("min_balance", 10)).join(per_customer, SHOP).select(
         *DOC_COLUMNS,
         F.col("eff_overdue").alias("overdue_days"),
         "salesmen",
@@ -88,19 +98,22 @@ def r08_chronic_default(ctx):
     )
 
 
+def r14_measures(p):
+    old = (F.col("document_type") == "INV") & (F.col("eff_overdue") > p.num("overdue_days", 30))
+    return {
+        "total_amount": F.sum(F.when(old, F.col("amount"))).cast("decimal(24,2)"),
+        "total_balance": F.sum(F.when(old, F.col("balance"))).cast("decimal(24,2)"),
+        "worst_overdue": F.max(F.when(old, F.col("eff_overdue"))),
+    }
+
+
 def r14_high_uncollected_ratio(ctx):
     """Shop-salesman pairs whose old invoices are almost entirely uncollected."""
     p = ctx.params
     lo = p.dec("min_ratio_pct", 80)
     hi = p.dec("max_ratio_pct", 100)
-    old = ctx.scope.filter((F.col("document_type") == "INV") & (F.col("eff_overdue") > p.num("overdue_days", 30)))
-    g = old.groupBy(*SNAPSHOT, "customer_code", "salesman_name").agg(
-        F.sum("amount").cast("decimal(24,2)").alias("total_amount"),
-        F.sum("balance").cast("decimal(24,2)").alias("total_balance"),
-        F.max("eff_overdue").alias("worst_overdue"),
-    )
     ta, tb = F.col("total_amount"), F.col("total_balance")
-    kept = g.filter(
+    kept = ctx.shop_salesmen().filter(
         (ta >= p.dec("min_invoice_amount", 500))
         & (ta > 0)
         & (tb * F.lit(100) >= lo * ta)

@@ -17,6 +17,14 @@ from duebook.operators.rules.filters import DOC_COLUMNS
 SHOP = [*SNAPSHOT, "customer_code"]
 
 
+def r03_measures(p):
+    stuck = (F.col("balance") > p.dec("min_balance", 10)) & (F.col("eff_overdue") > p.num("overdue_days", 30))
+    return {
+        "blocking_overdue_days": F.max(F.when(stuck, F.col("eff_overdue"))),
+        "blocking_balance": F.sum(F.when(stuck, F.col("balance"))).cast("decimal(24,2)"),
+    }
+
+
 def r03_cross_salesman_credit(ctx):
     """Fresh invoices billed at a shop while another salesman's bills there are
     badly overdue: one row per (fresh invoice, blocking salesman)."""
@@ -24,13 +32,8 @@ def r03_cross_salesman_credit(ctx):
     d = p.num("overdue_days", 30)
     s = ctx.scope.filter(F.col("salesman_name").isNotNull())
     stuck = (
-        s.filter((F.col("balance") > p.dec("min_balance", 10)) & (F.col("eff_overdue") > d))
-        .groupBy(*SHOP, "salesman_name")
-        .agg(
-            F.max("eff_overdue").alias("blocking_overdue_days"),
-            F.sum("balance").cast("decimal(24,2)").alias("blocking_balance"),
-        )
-        .withColumnRenamed("salesman_name", "blocking_salesman")
+        ctx.shop_salesmen().filter("salesman_name is not null and blocking_overdue_days is not null")
+        .select(*SHOP, F.col("salesman_name").alias("blocking_salesman"), "blocking_overdue_days", "blocking_balance")
     )
     fresh = s.filter((F.col("document_type") == "INV") & (F.col("eff_overdue") <= d))
     return (
@@ -49,6 +52,14 @@ def r03_cross_salesman_credit(ctx):
     )
 
 
+def r05_measures(p):
+    recent = (F.col("document_type") == "INV") & (F.col("due_days") <= p.num("window_days", 10))
+    return {
+        "peer_days_since_bill": F.min(F.when(recent, F.col("due_days"))),
+        "peer_latest_bill": F.max(F.when(recent, F.col("document_date"))),
+    }
+
+
 def r05_underperforming_salesman(ctx):
     """A salesman's uncollected invoices at a shop another salesman billed
     within the last few days: one row per (invoice, recent peer)."""
@@ -56,13 +67,8 @@ def r05_underperforming_salesman(ctx):
     w = p.num("window_days", 10)
     inv = ctx.scope.filter((F.col("document_type") == "INV") & F.col("salesman_name").isNotNull())
     performers = (
-        inv.filter(F.col("due_days") <= w)
-        .groupBy(*SHOP, "salesman_name")
-        .agg(
-            F.min("due_days").alias("peer_days_since_bill"),
-            F.max("document_date").alias("peer_latest_bill"),
-        )
-        .withColumnRenamed("salesman_name", "peer_salesman")
+        ctx.shop_salesmen().filter("salesman_name is not null and peer_days_since_bill is not null")
+        .select(*SHOP, F.col("salesman_name").alias("peer_salesman"), "peer_days_since_bill", "peer_latest_bill")
     )
     laggards = inv.filter(
         (F.col("balance") > p.dec("min_balance", 10))

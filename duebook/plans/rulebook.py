@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from duebook.feed import Ledger
 from duebook.operators.exceptions import ExceptionShapes
 from duebook.operators.params import CatalogRule, Params
-from duebook.operators.rules import RULES, VIOLATION_COLUMNS, RuleContext, to_violations
+from duebook.operators.rules import RULES, VIOLATION_COLUMNS, RuleContext, shop_salesmen, to_violations
 
 NO_IMPLEMENTATION = "No implementation registered"
 NEEDS_HISTORY = "Needs at least two loaded snapshots to tell a new outlet from an old one"
@@ -73,7 +73,15 @@ class RuleBook:
         return [self.gate(r) for r in self.ledger.catalog if r.is_enabled]
 
     # -- evaluation ------------------------------------------------------------
-    def context(self, code: str, scope: DataFrame) -> RuleContext:
+    def shared_counts(self, scope: DataFrame, codes: list[str]) -> DataFrame | None:
+        """What several of the rules count per shop and salesman, in one grouping.
+
+        It is written once, since Spark would prune each rule's copy to its own
+        columns and then group the scope again for every rule."""
+        counting = {c: self.params(c) for c in codes if RULES[c].measures}
+        return self.ledger.stage(shop_salesmen(scope, counting), "shop-salesmen") if len(counting) > 1 else None
+
+    def context(self, code: str, scope: DataFrame, counts: DataFrame | None = None) -> RuleContext:
         r = self.rule(code)
         lg = self.ledger
         return RuleContext(
@@ -84,13 +92,14 @@ class RuleBook:
             customers=lambda: lg.customers,
             categories=lambda: lg.categories,
             pairs=lambda: lg.feed.category_pairs,
+            shop_salesmen=lambda: shop_salesmen(scope, {code: self.params(code)}) if counts is None else counts,
             history=lg.sales_history,
         )
 
-    def candidates_of(self, code: str, scope: DataFrame | None = None) -> DataFrame:
+    def candidates_of(self, code: str, scope: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
         """A rule's own rows before exceptions."""
         scope = self.ledger.scope if scope is None else scope
-        return RULES[code].fn(self.context(code, scope))
+        return RULES[code].fn(self.context(code, scope, counts))
 
     def rule_rows(self, code: str, scope: DataFrame | None = None) -> DataFrame:
         """A rule's own rows after its exceptions (R16 takes none)."""
@@ -110,8 +119,9 @@ class RuleBook:
         with a flag telling whether exceptions apply."""
         scope = self.ledger.scope if scope is None else scope
         codes = self.running_codes() if codes is None else codes
+        counts = self.shared_counts(scope, codes)
         parts = [
-            to_violations(self.candidates_of(c, scope), RULES[c]).withColumn(
+            to_violations(self.candidates_of(c, scope, counts), RULES[c]).withColumn(
                 "honours_exceptions", F.lit(RULES[c].honours_exceptions)
             )
             for c in codes
@@ -127,10 +137,11 @@ class RuleBook:
         filtered by one set of anti joins keyed on the rule code."""
         scope = self.ledger.scope if scope is None else scope
         codes = self.running_codes() if codes is None else codes
+        counts = self.shared_counts(scope, codes)
         checked, exempt = [], []
         for c in codes:
             spec = RULES[c]
-            rows = to_violations(self.candidates_of(c, scope), spec)
+            rows = to_violations(self.candidates_of(c, scope, counts), spec)
             (checked if spec.honours_exceptions else exempt).append(rows)
         parts = []
         if checked:

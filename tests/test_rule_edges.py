@@ -8,7 +8,7 @@ import pytest
 
 from duebook.operators.exceptions import ExceptionShapes, exception_matches
 from duebook.operators.params import Params
-from duebook.operators.rules import RuleContext, aggregates, filters, peers, sales
+from duebook.operators.rules import RULES, RuleContext, shop_salesmen, aggregates, filters, peers, sales
 from duebook.operators.scope import SCOPE_COLUMNS
 
 SNAP = ("BR1", date(2026, 9, 30), "daily")
@@ -36,7 +36,8 @@ def ctx(spark, rows, params=None, sales_rows=None, customers=None):
     )
     cust_df = spark.createDataFrame(customers or [], "customer_code string, first_seen_on date")
     return RuleContext(scope=scope, params=Params({}, params or {}), severity="high", sales=lambda: sales_df,
-                       customers=lambda: cust_df, categories=lambda: None, pairs=lambda: None)
+                       customers=lambda: cust_df, categories=lambda: None, pairs=lambda: None,
+                       shop_salesmen=lambda: shop_salesmen(scope, dict.fromkeys(RULES, Params({}, params or {}))))
 
 
 def keys(df, *cols):
