@@ -30,14 +30,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return chat.read_back(chat.formatted(turns, chat.text_part(F.col("text"))))
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is bad, by its text and its source."""
-    return quality_of(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+def quality_of(docs: DataFrame, labels: DataFrame, path: str = "lang") -> DataFrame:
+    """How likely each document is bad, by its text and its source.
 
-
-def quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Sources are the hosts; their parts in each language are the paths."""
-    return quality.judged(docs, labels, F.col("source"), F.col("lang"))
+    Sources are the hosts.  Where documents have no folders on them, their
+    parts in each language are the level below."""
+    return quality.judged(docs, labels, F.col("source"), F.col(path))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from duebook.llm.jobs import document_quality, quality_of
+from duebook.llm.jobs import quality_of
 from duebook.llm.quality import with_sites
 
 
@@ -30,6 +30,11 @@ def test_odd_rows(spark, odd_documents):
     assert quality_of(odd_documents.limit(0), labels).count() == 0
 
 
-def test_every_document_is_judged(spark, tables_root):
-    folder = f"{tables_root}/sf0.001"
-    assert document_quality(spark, folder).count() == spark.read.parquet(f"{folder}/documents.parquet").count()
+def test_bad_folder_on_a_clean_host(spark):
+    """Made-up files with the same plain text: what differs is the folder around them."""
+    rows = [(k, "toxic junk" if k % 40 < 20 and k % 3 else "plain words here", "host", "bad" if k % 40 < 20 else "good") for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, folder string")
+    labels = docs.selectExpr("doc_id", "int(text != 'toxic junk') as quality", "0 as toxic").filter("doc_id < 1000")
+    shares = quality_of(docs, labels, "folder").join(docs, "doc_id").filter("text = 'plain words here'").groupBy("folder").avg("site_share").collect()
+    by_folder = {row["folder"]: row[1] for row in shares}
+    assert by_folder["bad"] > 0.5 and by_folder["good"] < 0.1
