@@ -120,11 +120,11 @@ class Ledger:
 
     @cached_property
     def bound(self) -> DataFrame:
-        """Data lines with their cells.  What follows groups lines by file, so
-        one shuffle by file before parsing serves all of it."""
+        """Data lines with their cells.  Lines are dealt out before parsing, so
+        that many tasks share the parsing of a large file."""
         width = reports.header_width(self.inventory.select(F.col("mapped").alias("header_cells")))
         layout = bounded(reports.layouts(self.inventory))
-        return reports.bind_cells(self.lines.repartition("file_name"), layout, width)
+        return reports.bind_cells(self.lines.repartition("file_name", "line_no"), layout, width)
 
     @cached_property
     def typed(self) -> DataFrame:

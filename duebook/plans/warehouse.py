@@ -75,6 +75,11 @@ def columns_of(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows of a key next to each other, for few files; several tasks share a large one."""
+    return rows.hint("rebalance", *map(F.col, keys))
+
+
 class Storage:
     """Folder operations through the Hadoop file system of the session."""
 
@@ -154,11 +159,15 @@ class Warehouse:
 
     def write_files(self, documents: DataFrame) -> None:
         """Store the documents of loaded files, partitioned by snapshot and
-        file; files already stored are skipped."""
+        file; files already stored are skipped.
+
+        Within a file customers lie in order, and a Bloom filter tells where
+        they are not: all documents of one are found in a few row groups."""
         new = documents.join(self.stored().select("file_name").distinct(), "file_name", "left_anti")
         batch = uuid.uuid4().hex
         keys = [*SNAPSHOT, "file_name"]
-        new.select(*DOCUMENT_COLUMNS).repartition(*keys).write.partitionBy(*keys).parquet(self.path(f"documents/batch={batch}"))
+        rows = spread(new.select(*DOCUMENT_COLUMNS), *keys).sortWithinPartitions(*keys, "customer_code")
+        rows.write.option("parquet.bloom.filter.enabled#customer_code", "true").partitionBy(*keys).parquet(self.path(f"documents/batch={batch}"))
         self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.path("complete_batches"))
 
     def stored(self) -> DataFrame:
@@ -203,20 +212,18 @@ class Warehouse:
         new = new if done is None else new.join(done, "request_id", "left_anti")
         pass_id = f"p{uuid.uuid4().hex}"
 
-        def write(rows: DataFrame, table: str, *spread: str) -> None:
+        def write(rows: DataFrame, table: str) -> None:
             rows = rows.join(new, "request_id", "left_semi").select(*columns_of(RUN_TABLES[table]))
-            if spread:
-                rows = rows.repartition(*spread)
-            rows.write.partitionBy("request_id").parquet(self.path(f"{table}/pass={pass_id}"))
+            spread(rows, "request_id").write.partitionBy("request_id").parquet(self.path(f"{table}/pass={pass_id}"))
 
-        write(runs.rows, "violations", "request_id", "rule_code")
+        write(runs.rows, "violations")
         times = {"started_at": F.lit(runs.started_at), "finished_at": F.lit(runs.finished_at)}
         spent = int((runs.finished_at - runs.started_at).total_seconds() * 1000)
         given = runs.ledger.feed.rule_catalog.select("rule_code", "params")
         details = runs.gate_report().join(given, "rule_code", "left").withColumn("ms", F.when(F.col("status") == "success", F.lit(spent)))
-        write(details, "run_details", "request_id")
+        write(details, "run_details")
         settings = F.lit(json.dumps(runs.ledger.settings))
-        write(runs.run_log().withColumns({**times, "global_params": settings}), "runs", "request_id")
+        write(runs.run_log().withColumns({**times, "global_params": settings}), "runs")
         runs.unknown_requests.select("request_id", *SNAPSHOT, "requested_at").write.mode("append").parquet(self.path("unknown_requests"))
         new.withColumn("pass", F.lit(pass_id)).write.mode("append").parquet(self.path("published_runs"))
 
@@ -355,9 +362,10 @@ class Warehouse:
         return reduce(DataFrame.unionByName, lines)
 
     # -- evaluations that resume ------------------------------------------------------
-    def resume(self, name: str, todo: DataFrame, schema: str, evaluate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def resume(self, name: str, todo: DataFrame, schema: str, evaluate: Callable[[DataFrame], DataFrame], folders: tuple[str, ...] = ()) -> DataFrame:
         """The rows of ``evaluate`` for all of ``todo``, of which only what no
-        completed pass holds is evaluated now, as one new pass.
+        completed pass holds is evaluated now, as one new pass with a folder
+        for each value of the columns ``folders``.
 
         The rows carry the columns of ``todo``.  A pass counts once its units
         are recorded after the write, so a restart neither loses nor doubles."""
@@ -366,21 +374,22 @@ class Warehouse:
         new = todo if done is None else todo.join(done, keys, "left_anti")
         if done is None or not new.isEmpty():
             pass_id = f"p{uuid.uuid4().hex}"
-            evaluate(new).write.parquet(self.path(f"{name}/pass={pass_id}"))
+            rows = spread(evaluate(new), *folders) if folders else evaluate(new)
+            rows.write.partitionBy(*folders).parquet(self.path(f"{name}/pass={pass_id}"))
             new.withColumn("pass", F.lit(pass_id)).write.mode("append").parquet(self.path(f"{name}_done"))
         done = self.read(f"{name}_done").groupBy(*keys).agg(F.min("pass").alias("pass"))
         rows = self.spark.read.schema(f"{schema}, pass string").parquet(self.path(name))
         return rows.join(done, [*keys, "pass"], "left_semi").select(*columns_of(schema))
 
     def backfill(self, book: RuleBook) -> DataFrame:
-        """The rule book's rows of every loaded snapshot."""
+        """The rule book's rows of every loaded snapshot, stored by snapshot and rule."""
         lg = book.ledger
 
         def evaluate(todo: DataFrame) -> DataFrame:
             docs = lg.documents.join(todo, SNAPSHOT, "left_semi")
             return book.violations(lg.stage(lg.scope_of(docs), "backfill_scope"))
 
-        return self.resume("backfill", lg.winners.select(*SNAPSHOT), VIOLATION_SCHEMA, evaluate)
+        return self.resume("backfill", lg.winners.select(*SNAPSHOT), VIOLATION_SCHEMA, evaluate, (*SNAPSHOT, "rule_code"))
 
 
 def purge_published_runs(warehouse: Warehouse, months: int = 6, now=None) -> None:

@@ -1,5 +1,7 @@
 """Sinks and streams: round trips, idempotence and resume on the smallest set."""
 
+import pyarrow.parquet as pq
+
 from duebook import jobs
 from duebook.feed import Feed, Ledger
 from duebook.plans.rulebook import RuleBook
@@ -36,6 +38,25 @@ def test_backfill_resumes_without_doubling(spark, tables_root, tmp_path):
     assert first == again == book.violations().count()
 
 
+def test_backfills_are_stored_by_snapshot_and_rule(spark, tables_root, tmp_path):
+    root = tmp_path / "wh"
+    found = jobs.backfill_rule_book(spark, str(tables_root / "sf0.001"), root=str(root))
+    keys = ["branch_code", "snapshot_date", "snapshot_type", "rule_code"]
+    folders = {tuple(part.split("=")[1] for part in file.parts[-5:-1]) for file in (root / "backfill").glob("pass=*/*/*/*/*/*.parquet")}
+    assert folders == {tuple(map(str, row)) for row in found.select(*keys).distinct().collect()}
+
+
+def test_documents_of_a_customer_lie_together(spark, tables_root, tmp_path):
+    root = tmp_path / "wh"
+    jobs.load_reports(spark, str(tables_root / "sf0.001"), root=str(root))
+    files = list((root / "documents").rglob("*.parquet"))
+    assert files
+    for file in files:
+        stored = pq.ParquetFile(file)
+        customers = stored.read(["customer_code"])["customer_code"].to_pylist()
+        assert customers == sorted(customers)
+
+
 def test_stream_loads_equal_batch_and_replay_is_idempotent(spark, tables_root, tmp_path):
     path = str(tables_root / "sf0.001")
     root = str(tmp_path / "stream")
