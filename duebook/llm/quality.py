@@ -22,8 +22,9 @@ from duebook.llm.staging import staged
 
 #: Labelled documents that the classifier is fitted to at most.
 TRAINING_DOCS = 20_000
-#: Documents of those that must hold a term for the classifier to learn it; all such terms count.
-LEAST_DOCS = 2
+#: Share of those that must hold a term for the classifier to learn it; all such terms count.
+#: A share bounds the vocabulary, which the driver holds, by the mean number of terms in a text.
+LEAST_SHARE = 0.0005
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -53,7 +54,7 @@ def fit(labelled: DataFrame, limit: int = TRAINING_DOCS) -> tuple[dict[str, floa
     share = seen.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         return {}, -math.inf if not share else math.inf
-    terms = CountVectorizer(inputCol="marks", outputCol="features", binary=True, vocabSize=2**31 - 1, minDF=LEAST_DOCS).fit(seen)
+    terms = CountVectorizer(inputCol="marks", outputCol="features", binary=True, vocabSize=2**31 - 1, minDF=LEAST_SHARE).fit(seen)
     model = LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.5).fit(terms.transform(seen))
     return dict(zip(terms.vocabulary, model.coefficients.toArray().tolist(), strict=True)), model.intercept
 
