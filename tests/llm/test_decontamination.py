@@ -1,4 +1,6 @@
-from duebook.llm.decontamination import contaminated
+from pyspark.sql import functions as F
+
+from duebook.llm.decontamination import NAME, _windows, contaminated
 
 ITEM = "A train leaves Oxford at 9 and travels 120 km in 2 hours before it stops; how fast did the train go on its way to Oxford?"
 AGAIN = "A train leaves Leeds at 7 and travels 300 km in 5 hours before it stops; how fast did the train go on its way to Leeds?"
@@ -55,6 +57,15 @@ def test_every_item_that_a_document_holds_word_for_word(spark, tables_root):
     assert len(got) < 0.2 * docs.count()
 
 
+def test_windows_of_several_widths(spark):
+    rows = [(1, ["ask", "for", NAME], ["ask", "for", "tom"]), (2, ["ask", "for"], ["ask", "for"]), (3, [], [])]
+    texts = spark.createDataFrame(rows, "id long, template array<string>, plain array<string>")
+    got = _windows(texts, F.array(F.lit(0), F.lit(2), F.lit(3)), "id").collect()
+    assert sorted((row["id"], row["at"], row["verbatim"]) for row in got) == [
+        (1, 0, False), (1, 0, False), (1, 0, True), (1, 1, False), (1, 1, True), (2, 0, False)]
+    assert len({row["window"] for row in got}) == 5
+
+
 def test_odd_rows(spark, odd_documents):
     items = spark.createDataFrame([("a", "A text without an id and some more words."), ("b", None), (None, "")], "item_id string, text string").selectExpr("*", "1 as template", "2 as words")
     whole = spark.createDataFrame([(None, None), (None, PLAIN), (None, PLAIN), (1, ITEM), (1, ITEM)], "doc_id long, text string")
